@@ -56,7 +56,7 @@ def retract_changelog(readings: DataFrame, key: str = "id", order_col: str = "se
     prev_n = F.col("__n") - F.col("__nn")
 
     def mean(s, n):
-        return F.when(n > 0, (s / n).cast("double"))
+        return F.when(n > 0, s.cast("double") / n)
 
     rows = F.array(
         F.struct(F.lit(True).alias("is_add"), F.col("__cnt").alias("cnt"), mean(F.col("__sum"), F.col("__n")).alias("avg_temp")),
@@ -98,7 +98,7 @@ class MeanAggregate:
 
     @staticmethod
     def result(name: str = "avg"):
-        return F.when(F.col("__acc_cnt") > 0, (F.col("__acc_sum") / F.col("__acc_cnt")).cast("double")).alias(name)
+        return F.when(F.col("__acc_cnt") > 0, F.col("__acc_sum").cast("double") / F.col("__acc_cnt")).alias(name)
 
     @classmethod
     def aggregate(cls, df: DataFrame, key: str, col: str, name: str = "avg") -> DataFrame:

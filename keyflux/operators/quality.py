@@ -41,5 +41,6 @@ def daily_health(readings: DataFrame, late_after_ms: int = 60_000, key: str = "i
         (F.sum("__c") - F.count(F.lit(1))).cast("bigint").alias("dup_cnt"),
         F.sum("__late").cast("bigint").alias("late_cnt"),
         F.min(temp_col).alias("min_temp"), F.max(temp_col).alias("max_temp"),
-        (F.sum(F.col(temp_col) * F.col("__c")) / F.sum(F.when(F.col(temp_col).isNotNull(), F.col("__c")))).alias("avg_temp"),
+        (F.sum(F.col(temp_col).cast("decimal(38,18)") * F.col("__c")).cast("double")
+         / F.sum(F.when(F.col(temp_col).isNotNull(), F.col("__c")))).alias("avg_temp"),
     )

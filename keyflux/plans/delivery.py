@@ -68,3 +68,13 @@ def order_messages(spark: SparkSession, base_dir: str, part_no: int = 0) -> Data
     o = order_msgs(spark, base_dir)
     return o.select("order_id", F.col("order_id").cast("string").alias("msg_key"), F.lit(part_no).alias("part_no"),
                     records.json_object(id=F.col("order_id"), orderType=F.col("order_type")).alias("value"))
+
+READINGS_INDEX_DOCUMENTS_SQL = """
+SELECT seq, id, CAST(temperature AS VARCHAR) AS temp, CAST(ts_ms AS VARCHAR) AS ts FROM readings
+"""
+
+ORDER_MESSAGES_SQL = """
+SELECT order_id, CAST(order_id AS VARCHAR) AS msg_key, 0 AS part_no,
+       '{"id":' || CAST(order_id AS VARCHAR) || coalesce(',"orderType":' || to_json(order_type)::VARCHAR, '') || '}' AS value
+FROM order_msgs
+"""

@@ -175,3 +175,44 @@ def dedupe_landed_messages(spark: SparkSession, base_dir: str) -> DataFrame:
 DEDUPE_LANDED_MESSAGES_SQL = """
 SELECT DISTINCT topic, part_no, msg_offset, msg_key, payload, broker_ts FROM sensor_messages
 """
+
+_CSV_FIELDS = """
+WITH recs AS (SELECT DISTINCT topic, part_no, msg_offset, payload FROM sensor_messages WHERE topic = 'sensor-csv'),
+f AS (SELECT topic, part_no, msg_offset, payload,
+             CASE WHEN payload IS NULL THEN NULL
+                  WHEN payload = '' THEN ['']
+                  WHEN regexp_replace(payload, ',+$', '') = '' THEN []::VARCHAR[]
+                  ELSE string_split(regexp_replace(payload, ',+$', ''), ',') END AS fl
+      FROM recs)
+"""
+
+FN_SPLIT_SQL = _CSV_FIELDS + """
+SELECT topic, part_no, msg_offset, fl AS fields, CAST(len(fl) AS INTEGER) AS n_fields FROM f WHERE payload IS NOT NULL
+"""
+
+FLATMAP_FIELDS_SQL = _CSV_FIELDS + """
+SELECT topic, part_no, msg_offset, CAST(i - 1 AS INTEGER) AS pos, fl[i] AS field
+FROM (SELECT *, unnest(range(1, len(fl) + 1)) AS i FROM f WHERE payload IS NOT NULL AND len(fl) > 0)
+"""
+
+PARSE_READINGS_LENIENT_SQL = _CSV_FIELDS + """
+SELECT topic, part_no, msg_offset, id, ts_ms, temperature,
+       id IS NOT NULL AND ts_ms IS NOT NULL AND temperature IS NOT NULL AS valid
+FROM (SELECT topic, part_no, msg_offset,
+             CASE WHEN payload <> '' AND len(fl) >= 1 THEN fl[1] END AS id,
+             CASE WHEN regexp_full_match(fl[2], '-?[0-9]+') THEN TRY_CAST(fl[2] AS BIGINT) END AS ts_ms,
+             CASE WHEN regexp_full_match(trim(fl[3], ' '), '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+                  THEN TRY_CAST(trim(fl[3], ' ') AS DOUBLE) END AS temperature
+      FROM f)
+"""
+
+SENSOR_FILE_TO_TOPIC_SQL = _DISTINCT_CSV + """
+SELECT topic, part_no, msg_offset,
+       'SensorReading{id=''' || id || ''', timestamp=' || CAST(ts_ms AS VARCHAR) || ', temperature='
+       || CAST(temperature AS VARCHAR) || '}' AS value
+FROM v
+"""
+
+TOPIC_CSV_FILTER_ETL_SQL = _DISTINCT_CSV + """
+SELECT topic, part_no, msg_offset, id || ',' || CAST(temperature AS VARCHAR) AS value FROM v WHERE id = 'sensor_3'
+"""

@@ -196,3 +196,25 @@ LATERAL_SPLIT_ID_SQL = """
 SELECT seq, id, substring(id, 1, 2) AS location_no, substring(id, 3) AS area_no
 FROM readings WHERE length(id) >= 2
 """
+
+FN_CAST_FORMAT_SQL = """
+SELECT seq, CAST(CAST(round_even(temperature, 2) AS DECIMAL(38, 2)) AS VARCHAR) AS temp_2dp,
+       CAST(temperature AS VARCHAR) AS temp_text, CAST(ts_ms AS VARCHAR) AS ts_text
+FROM readings
+"""
+
+FN_RECORD_TEXT_SQL = """
+SELECT seq, 'SensorReading{id=''' || id || ''', timestamp=' || CAST(ts_ms AS VARCHAR) || ', temperature='
+       || coalesce(CAST(temperature AS VARCHAR), 'null') || '}' AS text
+FROM readings
+"""
+
+FN_JSON_CSV_MAP_SQL = """
+SELECT seq,
+       '{"id":' || to_json(id)::VARCHAR || ',"timestamp":' || CAST(ts_ms AS VARCHAR)
+         || coalesce(',"temperature":' || CAST(temperature AS VARCHAR), '') || '}' AS as_json,
+       CASE WHEN regexp_matches(id, '[,"\r\n]') THEN '"' || replace(id, '"', '""') || '"' ELSE id END
+         || ',' || CAST(ts_ms AS VARCHAR) || ',' || coalesce(CAST(temperature AS VARCHAR), '') AS as_csv,
+       MAP {'id': id, 'temp': CAST(temperature AS VARCHAR), 'ts': CAST(ts_ms AS VARCHAR)} AS as_map
+FROM readings
+"""

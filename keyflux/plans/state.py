@@ -188,3 +188,14 @@ WHERE abs(temperature - prev_temp) >= 10.0
 def rising_alert(spark: SparkSession, base_dir: str, interval_ms: int = 15_000, as_of: int | None = None) -> DataFrame:
     return alerts.rising_alert(readings(spark, base_dir).select("seq", "id", "ts_ms", "temperature"),
                                interval_ms, as_of)
+
+RETRACT_CHANGELOG_SQL = """
+WITH r AS (
+  SELECT seq, id, count(*) OVER w AS cnt, avg(temperature) OVER w AS avg_temp
+  FROM readings WINDOW w AS (PARTITION BY id ORDER BY seq ROWS UNBOUNDED PRECEDING)),
+p AS (SELECT *, lag(cnt) OVER (PARTITION BY id ORDER BY seq) AS pcnt,
+             lag(avg_temp) OVER (PARTITION BY id ORDER BY seq) AS pavg FROM r)
+SELECT seq, true AS is_add, id, cnt, avg_temp FROM p
+UNION ALL
+SELECT seq, false AS is_add, id, pcnt AS cnt, pavg AS avg_temp FROM p WHERE pcnt IS NOT NULL
+"""

@@ -69,3 +69,45 @@ def member_sql_lookup(spark: SparkSession, base_dir: str, target: str = "103") -
 def member_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     parsed = parsing.parse_members(member_lines(spark, base_dir).select("line_no", "line"))
     return parsed.where(F.col("reason").isNotNull()).select("line_no", "line", "reason")
+
+_TOKENS = """
+WITH t AS (
+  SELECT line_id, arrived_at,
+         CASE WHEN line = '' THEN [''] WHEN regexp_replace(line, '[ \t]+$', '') = '' THEN []::VARCHAR[]
+              ELSE regexp_split_to_array(regexp_replace(line, '[ \t]+$', ''), '[ \t]') END AS toks
+  FROM text_lines),
+w AS (SELECT line_id, arrived_at, CAST(i - 1 AS INTEGER) AS pos, toks[i] AS word
+      FROM (SELECT *, unnest(range(1, len(toks) + 1)) AS i FROM t WHERE len(toks) > 0))
+"""
+
+TOKENIZE_SQL = _TOKENS + "SELECT line_id, pos, word FROM w"
+
+RUNNING_WORD_COUNT_SQL = _TOKENS + """
+SELECT line_id, pos, word, row_number() OVER (PARTITION BY word ORDER BY line_id, pos) AS cnt FROM w
+"""
+
+TUMBLE_WORD_COUNT_SQL = _TOKENS + """
+SELECT word, time_bucket(INTERVAL 5 SECOND, arrived_at) AS window_start,
+       time_bucket(INTERVAL 5 SECOND, arrived_at) + INTERVAL 5 SECOND AS window_end, count(*) AS cnt
+FROM w GROUP BY 1, 2, 3
+"""
+
+SLIDE_WORD_COUNT_SQL = """
+WITH t AS (
+  SELECT arrived_at,
+         CASE WHEN line = '' THEN [''] WHEN regexp_replace(line, '\t+$', '') = '' THEN []::VARCHAR[]
+              ELSE string_split(regexp_replace(line, '\t+$', ''), chr(9)) END AS toks
+  FROM text_lines),
+w AS (SELECT arrived_at, unnest(toks) AS word FROM t),
+s AS (SELECT word, time_bucket(INTERVAL 3 SECOND, arrived_at) - INTERVAL 3 SECOND * k AS window_start
+      FROM (SELECT *, unnest(range(0, 20)) AS k FROM w))
+SELECT word, window_start, window_start + INTERVAL 60 SECOND AS window_end, count(*) AS cnt FROM s GROUP BY 1, 2
+"""
+
+MEMBER_SQL_LOOKUP_SQL = """
+WITH t AS (
+  SELECT line_no, CASE WHEN line = '' THEN [''] WHEN regexp_replace(line, ' +$', '') = '' THEN []::VARCHAR[]
+                       ELSE string_split(regexp_replace(line, ' +$', ''), ' ') END AS toks
+  FROM member_lines)
+SELECT line_no, toks[1] AS id, toks[2] AS name, toks[3] AS dept FROM t WHERE len(toks) >= 3 AND toks[1] = '103'
+"""

@@ -223,3 +223,16 @@ SELECT id, window_start, window_start + 5000 AS window_end,
        max(temperature) AS temperature
 FROM c WHERE cls <> 'too_late' AND temperature IS NOT NULL GROUP BY id, window_start
 """
+
+TUMBLE_FULL_WINDOW_SQL = """
+SELECT id, ts_ms - ((ts_ms % 10000) + 10000) % 10000 + 10000 AS window_end, count(*) AS cnt,
+       list(temperature ORDER BY seq) AS temps
+FROM readings GROUP BY 1, 2
+"""
+
+FN_ARRAY_SQL = """
+SELECT id, window_start, vals, CAST(len(vals) AS INTEGER) AS n_vals, vals[1] AS min_val FROM (
+  SELECT id, ts_ms - ((ts_ms % 10000) + 10000) % 10000 AS window_start,
+         list(DISTINCT temperature ORDER BY temperature) AS vals
+  FROM readings WHERE temperature IS NOT NULL GROUP BY 1, 2)
+"""
