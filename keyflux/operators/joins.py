@@ -72,7 +72,7 @@ def apply_rules(readings: DataFrame, rules: DataFrame, key: str = "id", value: s
 
 def latest_control(readings: DataFrame, controls: DataFrame, value: str = "setpoint", key: str = "id",
                    ts_col: str = "ts_ms", order_col: str = "seq",
-                   bucket_ms: int = scan.DEFAULT_TIME_BUCKET_MS * 24) -> DataFrame:
+                   bucket_ms: int | None = None) -> DataFrame:
     """Each reading with ``value`` and ``{value}_ts_ms`` of the latest control at or before its time.
 
     Ties on time go to the control with the largest ``order_col``.  Both are
@@ -84,7 +84,7 @@ def latest_control(readings: DataFrame, controls: DataFrame, value: str = "setpo
                         F.struct(F.col(value).cast("double").alias("v"), F.col(ts_col).alias("t")).alias("__ctl"))
     both = r.unionByName(c, allowMissingColumns=True)
     out = scan.running(both, [key], [ts_col, "__side", order_col], {"__last": scan.last("__ctl")},
-                       bucket=F.floor(F.col(ts_col) / bucket_ms).cast("bigint"))
+                       bucket=scan.time_bucket(ts_col, bucket_ms))
     return out.where(F.col("__side") == 1).select(
         *readings.columns, F.col("__last.v").alias(value), F.col("__last.t").alias(f"{value}_ts_ms"))
 

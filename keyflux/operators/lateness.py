@@ -25,7 +25,7 @@ TOO_LATE = "too_late"
 
 
 def max_earlier_time(df: DataFrame, ts_col: str = "ts_ms", order_col: str = "seq", name: str = "max_before",
-                     bucket_width: int = scan.DEFAULT_ORDER_BUCKET) -> DataFrame:
+                     bucket_width: int | None = None) -> DataFrame:
     """The largest ``ts_col`` over rows with a smaller ``order_col`` (null for the first row)."""
     return scan.running(df, [], [order_col], {name: scan.maximum(ts_col)},
                         bucket=scan.order_bucket(order_col, bucket_width), exclusive=True)

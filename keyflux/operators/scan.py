@@ -29,8 +29,8 @@ from pyspark.sql import functions as F
 
 # Default bucket width along an integral order column (``seq`` units).
 DEFAULT_ORDER_BUCKET = 1 << 22
-# Default bucket width along an epoch-millisecond time column: one hour.
-DEFAULT_TIME_BUCKET_MS = 3_600_000
+# Default bucket width along an epoch-millisecond time column: ten minutes.
+DEFAULT_TIME_BUCKET_MS = 600_000
 
 
 @dataclass(frozen=True)
@@ -111,9 +111,14 @@ def last(col: Column | str) -> Agg:
     return Agg("last", F.col(col) if isinstance(col, str) else col)
 
 
-def order_bucket(order_col: str, width: int = DEFAULT_ORDER_BUCKET) -> Column:
+def order_bucket(order_col: str, width: int | None = None) -> Column:
     """Bucket of an integral order column (rows per key and bucket <= width if it is unique)."""
-    return F.floor(F.col(order_col) / F.lit(width)).cast("bigint")
+    return F.floor(F.col(order_col) / F.lit(width or DEFAULT_ORDER_BUCKET)).cast("bigint")
+
+
+def time_bucket(ts_col: str, width_ms: int | None = None) -> Column:
+    """Bucket of an epoch-millisecond column, ``width_ms`` wide (default ten minutes)."""
+    return F.floor(F.col(ts_col) / F.lit(width_ms or DEFAULT_TIME_BUCKET_MS)).cast("bigint")
 
 
 def running(

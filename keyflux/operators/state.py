@@ -88,7 +88,7 @@ def threshold_alert_ttl(kv: DataFrame, threshold: float = 100, n: int = 3, ttl_m
 
 
 def keyed_history(kv: DataFrame, max_len: int | None = None, key: str = "pair_key", value: str = "pair_value",
-                  order_col: str = "seq", bucket_width: int = scan.DEFAULT_ORDER_BUCKET) -> DataFrame:
+                  order_col: str = "seq", bucket_width: int | None = None) -> DataFrame:
     """Per row, the key's values so far in order (the last ``max_len`` if given); nulls are kept.
 
     Values of earlier buckets are carried over as arrays, so a busy key is

@@ -137,14 +137,14 @@ def count_window_sliding(readings: DataFrame, size: int = 10, slide: int = 2, ke
 
 def rows_frame_count_avg(readings: DataFrame, preceding: int = 2, key: str = "id", ts_col: str = "ts_ms",
                          order_col: str = "seq", temp_col: str = "temperature",
-                         bucket_ms: int = scan.DEFAULT_TIME_BUCKET_MS) -> DataFrame:
+                         bucket_ms: int | None = None) -> DataFrame:
     """Per row, count and mean over the row and up to ``preceding`` rows before it in event-time order.
 
     The same as ``ROWS BETWEEN preceding PRECEDING AND CURRENT ROW`` over
     ``(ts, seq)``, computed without putting a whole key into one task.
     """
     numbered = number_rows(readings, [key], [ts_col, order_col], "n",
-                           bucket=F.floor(F.col(ts_col) / bucket_ms).cast("bigint"))
+                           bucket=scan.time_bucket(ts_col, bucket_ms))
     spread = numbered.select(key, order_col, ts_col, temp_col, "n",
                              F.explode(F.sequence(F.col("n"), F.col("n") + F.lit(preceding))).alias("m"))
     g = spread.groupBy(key, "m").agg(
@@ -158,14 +158,14 @@ def rows_frame_count_avg(readings: DataFrame, preceding: int = 2, key: str = "id
 
 def sessions(readings: DataFrame, gap_ms: int = 60_000, key: str = "id", ts_col: str = "ts_ms",
              order_col: str = "seq", temp_col: str = "temperature",
-             bucket_ms: int = scan.DEFAULT_TIME_BUCKET_MS) -> DataFrame:
+             bucket_ms: int | None = None) -> DataFrame:
     """Event-time sessions per key: a row joins the session if ts <= last ts + gap.
 
     Session starts are found with a bucketed running maximum of earlier
     times, and each row's session start with a second running maximum, so
     a busy key is processed in parallel over its time buckets.
     """
-    bucket = F.floor(F.col(ts_col) / bucket_ms).cast("bigint")
+    bucket = scan.time_bucket(ts_col, bucket_ms)
     prev = scan.running(readings, [key], [ts_col, order_col], {"__prev": scan.maximum(ts_col)},
                         bucket=bucket, exclusive=True)
     flagged = prev.withColumn(
@@ -178,11 +178,11 @@ def sessions(readings: DataFrame, gap_ms: int = 60_000, key: str = "id", ts_col:
 
 
 def silence_gaps(readings: DataFrame, gap_ms: int = 1_800_000, key: str = "id", ts_col: str = "ts_ms",
-                 bucket_ms: int = scan.DEFAULT_TIME_BUCKET_MS * 24) -> DataFrame:
+                 bucket_ms: int | None = None) -> DataFrame:
     """Neighbouring distinct event times a < b of a key with b - a > gap."""
     times = readings.select(key, ts_col).distinct()
     prev = scan.running(times, [key], [ts_col], {"__prev": scan.maximum(ts_col)},
-                        bucket=F.floor(F.col(ts_col) / bucket_ms).cast("bigint"), exclusive=True)
+                        bucket=scan.time_bucket(ts_col, bucket_ms), exclusive=True)
     return prev.where(F.col(ts_col) - F.col("__prev") > gap_ms).select(
         key, F.col("__prev").alias("gap_start_ms"), F.col(ts_col).alias("gap_end_ms"),
         (F.col(ts_col) - F.col("__prev")).alias("gap_ms"))
