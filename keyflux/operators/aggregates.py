@@ -8,6 +8,7 @@ depend on partitioning or merge order.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -111,7 +112,6 @@ def register_mean_udaf(spark, name: str = "mean_udaf") -> str:
     For SQL convenience on modest groups; ``MeanAggregate`` is the scalable
     form, because pandas aggregates receive whole groups.
     """
-    import pandas as pd
     from pyspark.sql.functions import pandas_udf
 
     @pandas_udf("double")
