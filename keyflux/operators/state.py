@@ -87,6 +87,11 @@ def threshold_alert_ttl(kv: DataFrame, threshold: float = 100, n: int = 3, ttl_m
                             f"{key} string, first_seq bigint, last_seq bigint, vals array<bigint>")
 
 
+def _tail(arr, n: int):
+    """The last ``n`` elements of an array (all of them if it is shorter)."""
+    return F.slice(arr, F.greatest(F.size(arr) - F.lit(n - 1), F.lit(1)), F.lit(n))
+
+
 def keyed_history(kv: DataFrame, max_len: int | None = None, key: str = "pair_key", value: str = "pair_value",
                   order_col: str = "seq", bucket_width: int | None = None) -> DataFrame:
     """Per row, the key's values so far in order (the last ``max_len`` if given); nulls are kept.
@@ -110,16 +115,16 @@ def keyed_history(kv: DataFrame, max_len: int | None = None, key: str = "pair_ke
     summary = src.groupBy(key, b).agg(F.array_sort(F.collect_list(item)).alias("__items"),
                                       F.count(F.lit(1)).alias("__size"))
     if max_len:
-        summary = summary.withColumn("__items", F.slice("__items", -max_len, max_len))
+        summary = summary.withColumn("__items", _tail(F.col("__items"), max_len))
     w_c = Window.partitionBy(key).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
     carry_items = F.flatten(F.collect_list("__items").over(w_c))
     if max_len:
-        carry_items = F.slice(carry_items, -max_len, max_len)
+        carry_items = _tail(carry_items, max_len)
     carry = summary.select(key, b, carry_items.alias("__carry"), F.sum("__size").over(w_c).alias("__ncarry"))
     joined = inner.join(carry, on=[key, b], how="inner")
     allv = F.concat(F.coalesce(F.col("__carry"), F.array().cast(joined.schema["__in"].dataType)), F.col("__in"))
     if max_len:
-        allv = F.slice(allv, -max_len, max_len)
+        allv = _tail(allv, max_len)
     return joined.select(order_col, key, (F.coalesce(F.col("__ncarry"), F.lit(0)) + F.col("__nin")).alias("n"),
                          F.transform(allv, lambda x: x["v"]).alias("vals"))
 
