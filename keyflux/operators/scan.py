@@ -5,11 +5,14 @@ into one task.  One sensor may hold a third of all rows, so the running
 aggregates here are computed as a two-level scan instead:
 
 1. Rows are cut into buckets along the order (``bucket`` column, for example
-   ``seq div 2^22`` or ``ts_ms div 1 hour``).  Within each ``(key, bucket)``
-   a window computes the running value.  A bucket is bounded by the order
-   range it covers, not by the size of the key.
-2. Each ``(key, bucket)`` is summarised by an ordinary grouped aggregate,
-   which Spark pre-aggregates before the shuffle.
+   ``seq div 2^22`` or ``ts_ms div 10 minutes``) and shuffled once by
+   ``(key, bucket)``.  Within each ``(key, bucket)`` a window computes the
+   running value.  A bucket is bounded by the order range it covers, not by
+   the size of the key.
+2. Each ``(key, bucket)`` is summarised by a grouped aggregate over a
+   second, column-pruned read of the input.  Spark pre-aggregates it before
+   its shuffle, so that shuffle moves one row per task and bucket, not the
+   rows themselves (cheaper than sorting the shuffled rows twice).
 3. A window over the small summary table gives, for each bucket, the value
    of all earlier buckets of the key (the carry).
 4. The carry is joined back on ``(key, bucket)`` and combined with the
