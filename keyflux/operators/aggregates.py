@@ -83,6 +83,23 @@ def top_n_distinct(readings: DataFrame, n: int = 5, key: str = "id", value: str
             .select(key, F.col("rnk").cast("int").alias("rnk"), value))
 
 
+def top_n_table_aggregate(readings: DataFrame, n: int = 5, key: str = "id", value: str = "temperature") -> DataFrame:
+    """Distinct top-N as a user-defined aggregate returning many rows per group.
+
+    Each group reaches the function as its distinct values only (distinct is
+    taken first and pre-aggregated), so a group is bounded by the value
+    domain, not by the key's row count.
+    """
+    distinct = readings.where(F.col(value).isNotNull()).select(key, value).distinct()
+
+    def top(pdf: pd.DataFrame) -> pd.DataFrame:
+        vals = sorted(set(pdf[value].tolist()), reverse=True)[:n]
+        return pd.DataFrame({key: [pdf[key].iloc[0]] * len(vals), "rnk": list(range(1, len(vals) + 1)),
+                             value: vals})
+
+    return distinct.groupBy(key).applyInPandas(top, f"{key} string, rnk int, {value} double")
+
+
 class MeanAggregate:
     """A user-defined mean with a ``(sum, count)`` accumulator.
 

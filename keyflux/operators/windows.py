@@ -46,7 +46,7 @@ def exact_mean(col) -> Column:
 def tumble_count_avg(readings: DataFrame, size_ms: int = 10_000, key: str = "id", ts_col: str = "ts_ms",
                      temp_col: str = "temperature") -> DataFrame:
     """Per key and window: rows (nulls included), mean of non-null values, exclusive end."""
-    w = with_window(readings, ts_col, size_ms)
+    w = with_window(readings.select(key, ts_col, temp_col), ts_col, size_ms)
     return (w.groupBy(key, "window_start")
             .agg(F.count(F.lit(1)).alias("cnt"), F.avg(temp_col).alias("avg_temp"))
             .select(key, "cnt", "avg_temp", (F.col("window_start") + F.lit(size_ms)).alias("window_end")))

@@ -16,7 +16,9 @@ def _r(spark, base_dir, *cols):
 
 def event_time_window(spark: SparkSession, base_dir: str, size_ms: int = 10_000, use_sql: bool = False) -> DataFrame:
     """Count and mean per sensor and 10 s event-time window, by table operations or by SQL."""
-    r = _r(spark, base_dir, "id", "ts_ms", "temperature")
+    # Event-time attribute with a 2 s watermark; on a batch the watermark drops nothing.
+    r = (_r(spark, base_dir, "id", "ts_ms", "temperature")
+         .withColumn("rt", F.timestamp_millis("ts_ms")).withWatermark("rt", "2 seconds"))
     if use_sql:
         r.createOrReplaceTempView("readings_rt")
         return spark.sql(f"""
@@ -91,9 +93,20 @@ WHERE n % 2 = 0
 """
 
 
-def over_rows_last_three(spark: SparkSession, base_dir: str, preceding: int = 2) -> DataFrame:
-    """Per reading, count and mean over it and the sensor's 2 previous readings in event-time order."""
-    return windows.rows_frame_count_avg(_r(spark, base_dir, "seq", "id", "ts_ms", "temperature"), preceding)
+def over_rows_last_three(spark: SparkSession, base_dir: str, preceding: int = 2, use_sql: bool = False) -> DataFrame:
+    """Per reading, count and mean over it and the sensor's 2 previous readings in event-time order.
+
+    ``use_sql`` states the same frame as SQL with a named window clause; the
+    table form splits a busy sensor over time buckets instead of one task.
+    """
+    r = _r(spark, base_dir, "seq", "id", "ts_ms", "temperature")
+    if use_sql:
+        r.createOrReplaceTempView("readings_frames")
+        return spark.sql(f"""
+            SELECT seq, id, ts_ms, count(*) OVER w AS cnt, avg(temperature) OVER w AS avg_temp
+            FROM readings_frames
+            WINDOW w AS (PARTITION BY id ORDER BY ts_ms, seq ROWS BETWEEN {int(preceding)} PRECEDING AND CURRENT ROW)""")
+    return windows.rows_frame_count_avg(r, preceding)
 
 
 OVER_ROWS_LAST_THREE_SQL = """

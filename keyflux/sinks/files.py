@@ -53,3 +53,23 @@ def partitioned_stream(df: DataFrame, path: str, partition_col: str, checkpoint:
     """Exactly-once append into a Parquet table partitioned by ``partition_col``."""
     return (df.writeStream.format("parquet").outputMode("append").partitionBy(partition_col)
             .option("path", path).option("checkpointLocation", checkpoint))
+
+
+def merge_new_records(df: DataFrame, path: str, key: Sequence[str]) -> int:
+    """Append to the Parquet table at ``path`` only records whose ``key`` is not there yet.
+
+    Records are de-duplicated on ``key`` first, so running the merge again on
+    the same input adds nothing.  Returns the number of records appended.
+    """
+    spark = df.sparkSession
+    fresh = df.dropDuplicates(list(key))
+    try:
+        existing = spark.read.parquet(path).select(*key)
+        fresh = fresh.join(existing, on=list(key), how="left_anti")
+    except Exception as e:  # the table does not exist yet
+        if "PATH_NOT_FOUND" not in str(e) and "does not exist" not in str(e):
+            raise
+    n = fresh.count()
+    if n:
+        fresh.write.mode("append").parquet(path)
+    return n

@@ -200,3 +200,41 @@ def rules_writer(readings: DataFrame, rules_path: str, out_path: str, checkpoint
             .write.mode("append").parquet(out_path)
 
     return readings.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint)
+
+
+# Changelogs and joins --------------------------------------------------------
+
+def retract_changelog_stream(readings: DataFrame, key: str = "id", order_col: str = "seq",
+                             value: str = "temperature") -> DataFrame:
+    """Running count and mean per key as add and retract rows, across micro-batches."""
+    from keyflux.streaming.processors import RetractAggregate
+
+    prepare(readings.sparkSession)
+    return readings.select(key, order_col, value).groupBy(key).transformWithStateInPandas(
+        RetractAggregate(order_col, value, key),
+        f"{order_col} long, is_add boolean, {key} string, cnt long, avg_temp double", "Append", "None")
+
+
+def csv_count_avg_changelog_stream(messages: DataFrame) -> DataFrame:
+    """Per-sensor count and mean of valid CSV records as a retract changelog, ordered by record offset."""
+    checked = parsing.parse_readings_checked(parsing.distinct_records(messages.where(F.col("topic") == "sensor-csv")))
+    valid = parsing.valid_readings(checked).select(
+        "id", (F.col("part_no").cast("bigint") * F.lit(1 << 40) + F.col("msg_offset")).alias("seq"), "temperature")
+    return retract_changelog_stream(valid)
+
+
+def interval_join_stream(readings: DataFrame, controls: DataFrame, lower_ms: int = 60_000, upper_ms: int = 60_000,
+                         delay: str = "1 minute") -> DataFrame:
+    """Stream-stream interval join; watermarks on both inputs bound the buffered join state."""
+    r = (readings.select(F.col("seq").alias("reading_seq"), F.col("id").alias("r_id"), F.col("ts_ms").alias("reading_ts_ms"),
+                         "temperature", F.timestamp_millis("ts_ms").alias("r_time"))
+         .withWatermark("r_time", delay))
+    c = (controls.select(F.col("seq").alias("control_seq"), F.col("id").alias("c_id"), F.col("ts_ms").alias("control_ts_ms"),
+                         "kind", F.timestamp_millis("ts_ms").alias("c_time"))
+         .withWatermark("c_time", delay))
+    cond = ((F.col("r_id") == F.col("c_id"))
+            & (F.col("c_time") >= F.col("r_time") - F.expr(f"INTERVAL {int(lower_ms)} MILLISECONDS"))
+            & (F.col("c_time") <= F.col("r_time") + F.expr(f"INTERVAL {int(upper_ms)} MILLISECONDS")))
+    j = r.join(c, cond, "inner")
+    return j.select("reading_seq", "control_seq", F.col("r_id").alias("id"), "reading_ts_ms", "control_ts_ms", "kind",
+                    "temperature")

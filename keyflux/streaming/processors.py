@@ -103,3 +103,43 @@ class FirstArrival(StatefulProcessor):
 
     def close(self) -> None:
         pass
+
+
+class RetractAggregate(StatefulProcessor):
+    """Per key count and mean emitted as a retract changelog across micro-batches.
+
+    Each row of the key retracts the previous result (if any) and adds the
+    new one.  State is the running count, non-null count and exact sum.
+    """
+
+    def __init__(self, order_col: str, value_col: str, key_name: str):
+        self.order_col = order_col
+        self.value_col = value_col
+        self.key_name = key_name
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.acc = handle.getValueState("acc", "cnt long, n long, total string")
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        from decimal import Decimal
+
+        batch = pd.concat(list(rows), ignore_index=True).sort_values(self.order_col, kind="stable")
+        cnt, n, total = (0, 0, Decimal(0))
+        if self.acc.exists():
+            c, k, t = self.acc.get()
+            cnt, n, total = c, k, Decimal(t)
+        out = []
+        for seq, v in batch[[self.order_col, self.value_col]].itertuples(index=False, name=None):
+            prev = (cnt, float(total) / n if n else None)
+            cnt += 1
+            if not pd.isna(v):
+                n += 1
+                total += Decimal(repr(float(v)))
+            if cnt > 1:
+                out.append((int(seq), False, key[0], prev[0], prev[1]))
+            out.append((int(seq), True, key[0], cnt, float(total) / n if n else None))
+        self.acc.update((cnt, n, str(total)))
+        yield pd.DataFrame(out, columns=[self.order_col, "is_add", self.key_name, "cnt", "avg_temp"])
+
+    def close(self) -> None:
+        pass
