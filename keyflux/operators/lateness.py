@@ -25,15 +25,23 @@ TOO_LATE = "too_late"
 
 
 def max_earlier_time(df: DataFrame, ts_col: str = "ts_ms", order_col: str = "seq", name: str = "max_before",
-                     bucket_width: int | None = None) -> DataFrame:
-    """The largest ``ts_col`` over rows with a smaller ``order_col`` (null for the first row)."""
-    return scan.running(df, [], [order_col], {name: scan.maximum(ts_col)},
-                        bucket=scan.order_bucket(order_col, bucket_width), exclusive=True)
+                     bucket_width: int | None = None, initial_max: int | None = None) -> DataFrame:
+    """The largest ``ts_col`` over rows with a smaller ``order_col`` (null for the first row).
+
+    ``initial_max`` is the largest time seen before this input (a stream's
+    earlier micro-batches); it counts as an earlier row.
+    """
+    out = scan.running(df, [], [order_col], {name: scan.maximum(ts_col)},
+                       bucket=scan.order_bucket(order_col, bucket_width), exclusive=True)
+    if initial_max is not None:
+        out = out.withColumn(name, F.greatest(F.col(name), F.lit(int(initial_max))))
+    return out
 
 
-def bounded_watermark(df: DataFrame, delay_ms: int = 1000, ts_col: str = "ts_ms", order_col: str = "seq") -> DataFrame:
+def bounded_watermark(df: DataFrame, delay_ms: int = 1000, ts_col: str = "ts_ms", order_col: str = "seq",
+                      initial_max: int | None = None) -> DataFrame:
     """Adds ``wm`` (largest earlier event time minus delay) and ``behind`` (ts <= wm)."""
-    out = max_earlier_time(df, ts_col, order_col, "__max")
+    out = max_earlier_time(df, ts_col, order_col, "__max", initial_max=initial_max)
     return (out.withColumn("wm", F.col("__max") - F.lit(delay_ms))
             .withColumn("behind", F.col("wm").isNotNull() & (F.col(ts_col) <= F.col("wm")))
             .drop("__max"))
@@ -46,9 +54,10 @@ def ascending_watermark(df: DataFrame, ts_col: str = "ts_ms", order_col: str = "
 
 
 def classify_lateness(df: DataFrame, window_ms: int = 5000, delay_ms: int = 1000, grace_ms: int = 60_000,
-                      ts_col: str = "ts_ms", order_col: str = "seq") -> DataFrame:
+                      ts_col: str = "ts_ms", order_col: str = "seq", initial_max: int | None = None) -> DataFrame:
     """Adds ``window_start``, ``wm`` and ``cls`` (on_time, late_ok or too_late)."""
-    out = bounded_watermark(df, delay_ms, ts_col, order_col).withColumn("window_start", window_start(ts_col, window_ms))
+    out = bounded_watermark(df, delay_ms, ts_col, order_col, initial_max).withColumn(
+        "window_start", window_start(ts_col, window_ms))
     last = F.col("window_start") + F.lit(window_ms - 1)
     cls = (F.when(F.col("wm").isNull() | (last > F.col("wm")), F.lit(ON_TIME))
            .when(last + F.lit(grace_ms) > F.col("wm"), F.lit(LATE_OK))

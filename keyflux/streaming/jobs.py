@@ -238,3 +238,74 @@ def interval_join_stream(readings: DataFrame, controls: DataFrame, lower_ms: int
     j = r.join(c, cond, "inner")
     return j.select("reading_seq", "control_seq", F.col("r_id").alias("id"), "reading_ts_ms", "control_ts_ms", "kind",
                     "temperature")
+
+
+# Event-time timers and late data ----------------------------------------------
+
+def keyed_timers_stream(readings: DataFrame, delay_ms: int = 10, watermark_delay: str = "8 hours") -> DataFrame:
+    """Per reading, the id's length; per distinct ``(id, ts + delay)``, one timer firing.
+
+    Timers fire when the event-time watermark passes them; to flush the last
+    ones at the end of a bounded input, append a row far in the future.
+    Spark drops rows that arrive behind the watermark before they reach the
+    processor, so ``watermark_delay`` must cover the input's lateness
+    (readings arrive hours late, a few of them days behind the newest
+    event time); a longer delay fires timers later.
+    """
+    from keyflux.streaming.processors import KeyedTimers
+
+    prepare(readings.sparkSession)
+    rows = (readings.select("id", "ts_ms", F.timestamp_millis("ts_ms").alias("event_time"))
+            .withWatermark("event_time", watermark_delay))
+    return rows.groupBy("id").transformWithStateInPandas(
+        KeyedTimers(delay_ms), "kind string, id string, value long", "Append", "EventTime")
+
+
+def _carry_path(state_path: str, batch_id: int) -> str:
+    return f"{state_path.rstrip('/')}/batch={batch_id}"
+
+
+def lateness_writer(readings: DataFrame, out_path: str, late_path: str, state_path: str, checkpoint: str,
+                    window_ms: int = 5000, delay_ms: int = 1000, grace_ms: int = 60_000, key: str = "id",
+                    temp_col: str = "temperature"):
+    """Event-time windows with a bounded-delay watermark, allowed lateness and a late output.
+
+    Every micro-batch classifies its rows in arrival order against the
+    watermark carried from earlier batches (stored per batch id under
+    ``state_path``, so a replayed batch sees the same carry).  Rows that
+    still count update their window: the batch's best row per window is
+    appended to ``out_path/batch=N`` (rewritten on replay), and the current
+    result of a window is the best row over all batches
+    (``window_results``).  Too-late rows go to ``late_path/batch=N``.
+    """
+    from keyflux.operators import lateness
+
+    def batch(df, batch_id):
+        spark = df.sparkSession
+        carry = None
+        if batch_id > 0:
+            prev = spark.read.parquet(_carry_path(state_path, batch_id - 1)).first()
+            carry = prev["max_ts"] if prev else None
+        classified = lateness.classify_lateness(df, window_ms, delay_ms, grace_ms, initial_max=carry)
+        counted = classified.where((F.col("cls") != lateness.TOO_LATE) & F.col(temp_col).isNotNull())
+        best = counted.groupBy(key, "window_start").agg(
+            F.max(F.struct(F.col(temp_col).alias("v"), (-F.col("seq")).alias("neg"), F.col("ts_ms").alias("t")))
+            .alias("best"))
+        best.write.mode("overwrite").parquet(f"{out_path.rstrip('/')}/batch={batch_id}")
+        classified.where(F.col("cls") == lateness.TOO_LATE).drop("wm").write.mode("overwrite").parquet(
+            f"{late_path.rstrip('/')}/batch={batch_id}")
+        top = df.agg(F.max("ts_ms").alias("m")).first()["m"]
+        new = max(x for x in (carry, top) if x is not None) if (carry is not None or top is not None) else None
+        spark.createDataFrame([(new,)], "max_ts long").coalesce(1).write.mode("overwrite").parquet(
+            _carry_path(state_path, batch_id))
+
+    return readings.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint)
+
+
+def window_results(spark: SparkSession, out_path: str, window_ms: int = 5000, key: str = "id") -> DataFrame:
+    """Current result per window from the update log written by ``lateness_writer``."""
+    log = spark.read.parquet(out_path)
+    g = log.groupBy(key, "window_start").agg(F.max("best").alias("best"))
+    return g.select(key, "window_start", (F.col("window_start") + F.lit(window_ms)).alias("window_end"),
+                    (-F.col("best.neg")).alias("seq"), F.col("best.t").alias("ts_ms"),
+                    F.col("best.v").alias("temperature"))

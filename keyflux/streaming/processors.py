@@ -143,3 +143,35 @@ class RetractAggregate(StatefulProcessor):
 
     def close(self) -> None:
         pass
+
+
+class KeyedTimers(StatefulProcessor):
+    """Per key: emit the key's length for every row and fire one timer per ``ts + delay``.
+
+    Timers are event-time timers: they fire once the watermark passes them.
+    Registering the same time twice keeps one timer.  Output rows are
+    ``(kind, id, value)`` with kind ``length`` or ``timer``.
+    """
+
+    def __init__(self, delay_ms: int, ts_col: str = "ts_ms"):
+        self.delay_ms = delay_ms
+        self.ts_col = ts_col
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        batch = pd.concat(list(rows), ignore_index=True)
+        registered = set(self.handle.listTimers())
+        for t in sorted(set(int(x) + self.delay_ms for x in batch[self.ts_col])):
+            if t not in registered:
+                self.handle.registerTimer(t)
+                registered.add(t)
+        yield pd.DataFrame({"kind": ["length"] * len(batch), "id": [key[0]] * len(batch),
+                            "value": [len(key[0])] * len(batch)})
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        yield pd.DataFrame({"kind": ["timer"], "id": [key[0]], "value": [expiredTimerInfo.getExpiryTimeInMs()]})
+
+    def close(self) -> None:
+        pass

@@ -181,3 +181,32 @@ def test_keyed_stream_sinks(spark, sf001):
     docs, _ = recording.index_state(calls)
     want = {r["id"]: r["cnt"] for r in messages.topic_count_avg_upsert(spark, sf001).collect()}
     assert {k: v["cnt"] for k, v in docs["sensortemp"].items()} == want
+
+
+def test_keyed_timers_stream(spark, sf001):
+    root = tempfile.mkdtemp(prefix="timers-")
+    src = os.path.join(root, "src")
+    r = spark.read.parquet(f"{sf001}/readings.parquet")
+    write_replay_files(r, src, "seq", 3)
+    # A far-future row, made up for the test, moves the watermark past every real timer.
+    end = spark.createDataFrame([(10**9, "~end", 4 * 10**12, None, None)], r.schema)
+    end.coalesce(1).write.mode("append").parquet(src)
+    out = jobs.keyed_timers_stream(jobs.source(spark, src, "readings"), 10, watermark_delay="400 hours")
+    jobs.run_available(out.writeStream.format("memory").queryName("timers").outputMode("append")
+                       .option("checkpointLocation", os.path.join(root, "ckpt")))
+    t = spark.table("timers").where("id <> '~end'")
+    assert t.where("kind = 'length'").count() == r.count()
+    fired = _rows(t.where("kind = 'timer'").select("id", F.col("value").alias("fire_ms")))
+    assert fired == _rows(state.keyed_timers(spark, sf001))
+
+
+def test_lateness_stream_equals_batch(spark, sf001):
+    root, src = _stream_source(spark, sf001, "readings", "seq", chunks=4)
+    paths = {n: os.path.join(root, n) for n in ("out", "late", "carry", "ckpt")}
+    jobs.run_available(jobs.lateness_writer(jobs.source(spark, src, "readings"), paths["out"], paths["late"],
+                                            paths["carry"], paths["ckpt"]))
+    got = jobs.window_results(spark, paths["out"])
+    assert _rows(got) == _rows(windows.event_time_max_late(spark, sf001))
+    late = spark.read.parquet(paths["late"]).select("seq")
+    want = windows.late_side_output(spark, sf001).where("cls = 'too_late'").select("seq")
+    assert _rows(late) == _rows(want)
