@@ -186,3 +186,20 @@ def silence_gaps(readings: DataFrame, gap_ms: int = 1_800_000, key: str = "id",
     return prev.where(F.col(ts_col) - F.col("__prev") > gap_ms).select(
         key, F.col("__prev").alias("gap_start_ms"), F.col(ts_col).alias("gap_end_ms"),
         (F.col(ts_col) - F.col("__prev")).alias("gap_ms"))
+
+
+def with_processing_time(df: DataFrame, name: str = "proc_time") -> DataFrame:
+    """Adds the wall-clock time as a column (constant within one micro-batch or batch query)."""
+    return df.withColumn(name, F.current_timestamp())
+
+
+def tumble_max_by(readings: DataFrame, size_ms: int = 5000, key: str = "id", ts_col: str = "ts_ms",
+                  temp_col: str = "temperature", order_col: str = "seq") -> DataFrame:
+    """The hottest whole row per key and window; ties go to the smallest ``order_col``."""
+    w = with_window(readings.where(F.col(temp_col).isNotNull()), ts_col, size_ms)
+    best = w.groupBy(key, "window_start").agg(
+        F.max(F.struct(F.col(temp_col).alias("v"), (-F.col(order_col)).alias("neg"), F.col(ts_col).alias("t")))
+        .alias("best"))
+    return best.select(key, "window_start", (F.col("window_start") + F.lit(size_ms)).alias("window_end"),
+                       (-F.col("best.neg")).alias(order_col), F.col("best.t").alias(ts_col),
+                       F.col("best.v").alias(temp_col))

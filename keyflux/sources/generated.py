@@ -1,0 +1,48 @@
+"""A seeded, distributed stream of simulated readings.
+
+``keys`` sensors each report once per tick.  A sensor starts at
+``base + spread * N(0, 1)`` and then moves by ``N(0, 1)`` per tick: a random
+walk.  The noise comes from a hash of ``(seed, sensor, tick)``, so the table
+is the same on every run and every task computes its own rows; the walk is
+a bucketed running sum (``keyflux.operators.scan``), so a long series is not
+one task either.  Written as files, it replays as a stream.
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from keyflux.operators import scan
+
+
+def _uniform(seed: int, *cols: Column) -> Column:
+    """A value in (0, 1) from a 64-bit hash of the seed and the columns."""
+    h = F.xxhash64(F.lit(seed), *cols)
+    return (F.pmod(h, F.lit(1 << 52)).cast("double") + F.lit(0.5)) / F.lit(float(1 << 52))
+
+
+def _normal(seed: int, *cols: Column) -> Column:
+    """A standard normal value (Box-Muller over two hashed uniforms)."""
+    u1 = _uniform(seed, *cols, F.lit(1))
+    u2 = _uniform(seed, *cols, F.lit(2))
+    return F.sqrt(F.lit(-2.0) * F.log(u1)) * F.cos(F.lit(2 * math.pi) * u2)
+
+
+def generated_readings(spark: SparkSession, keys: int = 10, ticks: int = 100, seed: int = 42,
+                       start_ms: int = 0, step_ms: int = 1000, base: float = 60.0, spread: float = 20.0,
+                       id_prefix: str = "sensor_") -> DataFrame:
+    """``seq, id, ts_ms, temperature`` for ``keys * ticks`` readings."""
+    rows = spark.range(keys * ticks).select(
+        F.col("id").alias("seq"),
+        (F.col("id") % keys).alias("k"),
+        (F.col("id") / keys).cast("bigint").alias("tick"))
+    step = F.when(F.col("tick") == 0, F.lit(base) + F.lit(spread) * _normal(seed, F.col("k"), F.lit(-1))) \
+        .otherwise(_normal(seed, F.col("k"), F.col("tick")))
+    walked = scan.running(rows.withColumn("__step", step), ["k"], ["tick"], {"temperature": scan.total("__step")},
+                          bucket=scan.order_bucket("tick", 4096))
+    return walked.select("seq", F.concat(F.lit(id_prefix), F.col("k").cast("string")).alias("id"),
+                         (F.lit(start_ms) + F.col("tick") * F.lit(step_ms)).alias("ts_ms"),
+                         F.round("temperature", 2).alias("temperature"))

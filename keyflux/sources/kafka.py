@@ -1,0 +1,10 @@
+"""Topic sources: landed or live topic records as ``sensor_messages``-shaped rows.
+
+``read`` wraps Spark's Kafka source (subscribe to topics, or assign one
+partition, from the earliest or latest offsets; consumed offsets live in the
+query checkpoint).  It needs the Spark Kafka connector on the classpath.
+"""
+
+from keyflux.sinks.kafka import KafkaConnectorMissing, read
+
+__all__ = ["KafkaConnectorMissing", "read"]

@@ -147,3 +147,11 @@ def test_alert_fanout_holds_every_branch(spark, sf001):
 
     assert counts.get("rule", 0) == joins.broadcast_rules(spark, sf001).count()
     assert counts.get("late", 0) == windows.late_side_output(spark, sf001).where("cls = 'too_late'").count()
+
+
+def test_quarantine_summary_accounts_for_every_record(spark, sf01):
+    from keyflux.plans import insights, messages
+
+    rejected = sum(r["records"] for r in insights.quarantine_summary(spark, sf01).collect())
+    distinct = messages.topic_records(spark, sf01).count()
+    assert rejected + messages.parse_readings_strict(spark, sf01).count() == distinct

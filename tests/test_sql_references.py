@@ -6,7 +6,7 @@ so the cross-bucket carry of every running aggregate is exercised.
 
 import pytest
 
-from keyflux.plans import delivery, joins, messages, quality, readings, state, text, windows
+from keyflux.plans import delivery, insights, joins, messages, quality, readings, state, text, windows
 from tests import sqlcheck
 
 PAIRS = [
@@ -87,6 +87,8 @@ PAIRS = [
     (joins.setpoint_deviation_hourly, joins.SETPOINT_DEVIATION_HOURLY_SQL),
     (quality.dedupe_redelivered, quality.DEDUPE_REDELIVERED_SQL),
     (quality.sensor_daily_health, quality.SENSOR_DAILY_HEALTH_SQL),
+    (insights.rule_breach_episodes, insights.RULE_BREACH_EPISODES_SQL),
+    (insights.topic_partition_health, insights.TOPIC_PARTITION_HEALTH_SQL),
 ]
 
 IDS = [f.__name__ for f, _ in PAIRS]
@@ -107,7 +109,8 @@ SCANNED = [(f, s) for f, s in PAIRS if f.__name__ in {
     "threshold_alert_global", "buffer_batches", "running_max_by", "running_reduce", "retract_changelog",
     "keyed_counter", "global_counter", "keyed_history", "count_window_avg", "count_window_tumbling",
     "over_rows_last_three", "session_window", "sensor_silence_gaps", "watermark_bounded", "watermark_ascending",
-    "late_side_output", "allowed_lateness", "event_time_max_late", "coprocess_latest", "setpoint_deviation_hourly"}]
+    "late_side_output", "allowed_lateness", "event_time_max_late", "coprocess_latest", "setpoint_deviation_hourly",
+    "rule_breach_episodes"}]
 
 
 @pytest.mark.parametrize("job,sql", SCANNED, ids=[f.__name__ for f, _ in SCANNED])
