@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyflux.operators import fold, scan
+from keyflux.operators import fold, scan, steps
 
 
 def jump_alert(readings: DataFrame, threshold: float = 10.0, key: str = "id", order_col: str = "seq",
@@ -36,31 +36,5 @@ def rising_alert(readings: DataFrame, interval_ms: int = 15_000, as_of: int | No
     if as_of is None:
         top = base.agg(F.max(ts_col)).first()[0]
         as_of = int(top) if top is not None else 0
-    limit = int(as_of)
-
-    def init():
-        return [None, None, None]  # key, last value, deadline
-
-    def step(state, row):
-        k, last, deadline = state
-        k = row[key]
-        ts = int(row[ts_col])
-        v = float(row[value])
-        out = []
-        if deadline is not None and deadline <= ts:
-            out.append((k, deadline))
-            deadline = None
-        if last is not None:
-            if v > last and deadline is None:
-                deadline = ts + interval_ms
-            elif v < last:
-                deadline = None
-        return [k, v, deadline], out
-
-    def finish(k, state):
-        _, _, deadline = state
-        if deadline is not None and deadline <= limit:
-            return [(k[0], deadline)]
-        return []
-
-    return fold.fold_by_key(base, [key], [ts_col, order_col], init, step, f"{key} string, fire_ms bigint", finish)
+    s = steps.rising(interval_ms, int(as_of), key, ts_col, value)
+    return fold.fold_by_key(base, [key], [ts_col, order_col], s.init, s.step, f"{key} string, fire_ms bigint", s.finish)

@@ -14,7 +14,7 @@ from typing import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyflux.operators import fold, scan
+from keyflux.operators import fold, scan, steps
 
 
 def keyed_counter(df: DataFrame, key: str = "id", order_col: str = "seq", name: str = "n") -> DataFrame:
@@ -74,16 +74,8 @@ def threshold_alert_ttl(kv: DataFrame, threshold: float = 100, n: int = 3, ttl_m
     first; then it is added, and a full buffer is emitted and emptied.
     """
     base = breaches(kv, value, threshold, inclusive).where(F.col(ts_col).isNotNull()).select(key, order_col, ts_col, value)
-
-    def step(buf, row):
-        now = int(row[ts_col])
-        buf = [it for it in buf if it[1] + ttl_ms > now]
-        buf.append((int(row[order_col]), now, int(row[value])))
-        if len(buf) == n:
-            return [], [(row[key], buf[0][0], buf[-1][0], [it[2] for it in buf])]
-        return buf, []
-
-    return fold.fold_by_key(base, [key], [order_col], list, step,
+    s = steps.expiring_buffer(threshold, n, ttl_ms, inclusive, key, value, order_col, ts_col)
+    return fold.fold_by_key(base, [key], [order_col], s.init, s.step,
                             f"{key} string, first_seq bigint, last_seq bigint, vals array<bigint>")
 
 

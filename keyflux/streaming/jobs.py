@@ -309,3 +309,55 @@ def window_results(spark: SparkSession, out_path: str, window_ms: int = 5000, ke
     return g.select(key, "window_start", (F.col("window_start") + F.lit(window_ms)).alias("window_end"),
                     (-F.col("best.neg")).alias("seq"), F.col("best.t").alias("ts_ms"),
                     F.col("best.v").alias("temperature"))
+
+
+# Sequential per-key operators -------------------------------------------------
+
+def stepped_stream(rows: DataFrame, key: str, order_cols: list[str], steps, out_schema: str) -> DataFrame:
+    """Apply per-key steps across micro-batches (see ``keyflux.operators.steps``)."""
+    from keyflux.streaming.processors import StepProcessor
+
+    prepare(rows.sparkSession)
+    out_cols = [f.strip().split(" ")[0] for f in out_schema.split(", ")]
+    return rows.groupBy(key).transformWithStateInPandas(
+        StepProcessor(steps, order_cols, out_cols), out_schema, "Append", "None")
+
+
+def jump_alert_stream(readings: DataFrame, threshold: float = 10.0) -> DataFrame:
+    from keyflux.operators import steps
+
+    base = readings.where(F.col("temperature").isNotNull()).select("id", "seq", "temperature")
+    return stepped_stream(base, "id", ["seq"], steps.jump(threshold),
+                          "id string, seq long, prev_temp double, temperature double")
+
+
+def rising_alert_stream(readings: DataFrame, interval_ms: int = 15_000) -> DataFrame:
+    """Rising alerts as later readings pass each deadline (rows ordered by time within a batch)."""
+    from keyflux.operators import steps
+
+    base = readings.where(F.col("temperature").isNotNull()).select("id", "ts_ms", "seq", "temperature")
+    return stepped_stream(base, "id", ["ts_ms", "seq"], steps.rising(interval_ms), "id string, fire_ms long")
+
+
+def expiring_alert_stream(kv: DataFrame, threshold: float = 100, n: int = 3, ttl_ms: int = 10_000) -> DataFrame:
+    from keyflux.operators import steps
+
+    base = kv.where(F.col("pair_value").isNotNull()).select("pair_key", "seq", "ts_ms", "pair_value")
+    return stepped_stream(base, "pair_key", ["seq"], steps.expiring_buffer(threshold, n, ttl_ms),
+                          "pair_key string, first_seq long, last_seq long, vals array<long>")
+
+
+def running_max_by_stream(readings: DataFrame) -> DataFrame:
+    from keyflux.operators import steps
+
+    base = readings.where(F.col("temperature").isNotNull()).select("id", "seq", "ts_ms", "temperature")
+    return stepped_stream(base, "id", ["seq"], steps.running_max_by(),
+                          "seq long, id string, max_seq long, max_ts_ms long, max_temp double")
+
+
+def count_window_stream(readings: DataFrame, size: int = 10, slide: int = 2) -> DataFrame:
+    from keyflux.operators import steps
+
+    base = readings.where(F.col("temperature").isNotNull()).select("id", "seq", "temperature")
+    return stepped_stream(base, "id", ["seq"], steps.count_window(size, slide),
+                          "id string, seq long, n int, avg_temp double")

@@ -175,3 +175,37 @@ class KeyedTimers(StatefulProcessor):
 
     def close(self) -> None:
         pass
+
+
+class StepProcessor(StatefulProcessor):
+    """Run a per-row step function (``keyflux.operators.steps``) per key across micro-batches.
+
+    Rows of a key in one micro-batch are sorted by ``order_cols`` and fed to
+    the step; the key's state is kept as JSON in a value state between
+    batches.  The state is whatever the step keeps (a last value, a deadline,
+    a bounded buffer), never the key's rows.
+    """
+
+    def __init__(self, steps, order_cols: list[str], out_cols: list[str]):
+        self.steps = steps
+        self.order_cols = order_cols
+        self.out_cols = out_cols
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.state = handle.getValueState("state", "json string")
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        import json
+
+        batch = pd.concat(list(rows), ignore_index=True).sort_values(self.order_cols, kind="stable")
+        st = json.loads(self.state.get()[0]) if self.state.exists() else self.steps.init()
+        out = []
+        for row in batch.to_dict("records"):
+            row = {k: (None if (not isinstance(v, (list, dict)) and pd.isna(v)) else v) for k, v in row.items()}
+            st, emitted = self.steps.step(st, row)
+            out.extend(emitted)
+        self.state.update((json.dumps(st),))
+        yield pd.DataFrame(out, columns=self.out_cols)
+
+    def close(self) -> None:
+        pass
