@@ -83,8 +83,12 @@ def latest_control(readings: DataFrame, controls: DataFrame, value: str = "setpo
     c = controls.select(F.col(key), F.col(ts_col), F.col(order_col), F.lit(0).alias("__side"),
                         F.struct(F.col(value).cast("double").alias("v"), F.col(ts_col).alias("t")).alias("__ctl"))
     both = r.unionByName(c, allowMissingColumns=True)
-    out = scan.running(both, [key], [ts_col, "__side", order_col], {"__last": scan.last("__ctl")},
-                       bucket=scan.time_bucket(ts_col, bucket_ms))
+    if bucket_ms:
+        bucket = scan.time_bucket(ts_col, bucket_ms)
+    else:
+        both = scan.with_adaptive_time_bucket(both, [key], ts_col)
+        bucket = F.col("__tb")
+    out = scan.running(both, [key], [ts_col, "__side", order_col], {"__last": scan.last("__ctl")}, bucket=bucket)
     return out.where(F.col("__side") == 1).select(
         *readings.columns, F.col("__last.v").alias(value), F.col("__last.t").alias(f"{value}_ts_ms"))
 

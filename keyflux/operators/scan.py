@@ -34,6 +34,8 @@ from pyspark.sql import functions as F
 DEFAULT_ORDER_BUCKET = 1 << 22
 # Default bucket width along an epoch-millisecond time column: ten minutes.
 DEFAULT_TIME_BUCKET_MS = 600_000
+# Rows per bucket that adaptive time buckets aim at.
+DEFAULT_TARGET_ROWS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -124,6 +126,25 @@ def time_bucket(ts_col: str, width_ms: int | None = None) -> Column:
     return F.floor(F.col(ts_col) / F.lit(width_ms or DEFAULT_TIME_BUCKET_MS)).cast("bigint")
 
 
+def with_adaptive_time_bucket(df: DataFrame, keys: Sequence[str], ts_col: str, name: str = "__tb",
+                              target_rows: int | None = None, min_width_ms: int = 1) -> DataFrame:
+    """Adds a time bucket whose width is chosen per key from the key's rate.
+
+    A key with ``c`` rows over a time span ``s`` gets buckets ``s * target / c``
+    wide, so a busy key is cut into about ``c / target`` buckets of about
+    ``target`` rows and a quiet key stays in one.  The per-key widths come from
+    one pre-aggregated pass and are joined back on the key.
+    """
+    target = target_rows or DEFAULT_TARGET_ROWS
+    stats = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__c"), F.min(ts_col).alias("__lo"),
+                                  F.max(ts_col).alias("__hi"))
+    width = F.greatest(F.lit(min_width_ms).cast("bigint"),
+                       F.ceil((F.col("__hi") - F.col("__lo") + F.lit(1)) * F.lit(target) / F.col("__c")).cast("bigint"))
+    widths = stats.select(*keys, width.alias("__w"))
+    out = df.join(widths, on=list(keys), how="inner")
+    return out.withColumn(name, F.floor(F.col(ts_col) / F.col("__w")).cast("bigint")).drop("__w")
+
+
 def running(
     df: DataFrame,
     keys: Sequence[str],

@@ -143,8 +143,11 @@ def rows_frame_count_avg(readings: DataFrame, preceding: int = 2, key: str = "id
     The same as ``ROWS BETWEEN preceding PRECEDING AND CURRENT ROW`` over
     ``(ts, seq)``, computed without putting a whole key into one task.
     """
-    numbered = number_rows(readings, [key], [ts_col, order_col], "n",
-                           bucket=scan.time_bucket(ts_col, bucket_ms))
+    if bucket_ms:
+        numbered = number_rows(readings, [key], [ts_col, order_col], "n", bucket=scan.time_bucket(ts_col, bucket_ms))
+    else:
+        tb = scan.with_adaptive_time_bucket(readings, [key], ts_col)
+        numbered = number_rows(tb, [key], [ts_col, order_col], "n", bucket=F.col("__tb"))
     spread = numbered.select(key, order_col, ts_col, temp_col, "n",
                              F.explode(F.sequence(F.col("n"), F.col("n") + F.lit(preceding))).alias("m"))
     g = spread.groupBy(key, "m").agg(
@@ -165,7 +168,11 @@ def sessions(readings: DataFrame, gap_ms: int = 60_000, key: str = "id", ts_col:
     times, and each row's session start with a second running maximum, so
     a busy key is processed in parallel over its time buckets.
     """
-    bucket = scan.time_bucket(ts_col, bucket_ms)
+    if bucket_ms:
+        bucket = scan.time_bucket(ts_col, bucket_ms)
+    else:
+        readings = scan.with_adaptive_time_bucket(readings, [key], ts_col)
+        bucket = F.col("__tb")
     prev = scan.running(readings, [key], [ts_col, order_col], {"__prev": scan.maximum(ts_col)},
                         bucket=bucket, exclusive=True)
     flagged = prev.withColumn(
@@ -181,8 +188,12 @@ def silence_gaps(readings: DataFrame, gap_ms: int = 1_800_000, key: str = "id",
                  bucket_ms: int | None = None) -> DataFrame:
     """Neighbouring distinct event times a < b of a key with b - a > gap."""
     times = readings.select(key, ts_col).distinct()
-    prev = scan.running(times, [key], [ts_col], {"__prev": scan.maximum(ts_col)},
-                        bucket=scan.time_bucket(ts_col, bucket_ms), exclusive=True)
+    if bucket_ms:
+        bucket = scan.time_bucket(ts_col, bucket_ms)
+    else:
+        times = scan.with_adaptive_time_bucket(times, [key], ts_col)
+        bucket = F.col("__tb")
+    prev = scan.running(times, [key], [ts_col], {"__prev": scan.maximum(ts_col)}, bucket=bucket, exclusive=True)
     return prev.where(F.col(ts_col) - F.col("__prev") > gap_ms).select(
         key, F.col("__prev").alias("gap_start_ms"), F.col(ts_col).alias("gap_end_ms"),
         (F.col(ts_col) - F.col("__prev")).alias("gap_ms"))
