@@ -31,8 +31,8 @@ def max_earlier_time(df: DataFrame, ts_col: str = "ts_ms", order_col: str = "seq
     ``initial_max`` is the largest time seen before this input (a stream's
     earlier micro-batches); it counts as an earlier row.
     """
-    out = scan.running(df, [], [order_col], {name: scan.maximum(ts_col)},
-                       bucket=scan.order_bucket(order_col, bucket_width), exclusive=True)
+    bucket = scan.order_bucket(order_col, bucket_width) if bucket_width else None
+    out = scan.running(df, [], [order_col], {name: scan.maximum(ts_col)}, bucket=bucket, exclusive=True)
     if initial_max is not None:
         out = out.withColumn(name, F.greatest(F.col(name), F.lit(int(initial_max))))
     return out

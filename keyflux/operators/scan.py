@@ -145,6 +145,29 @@ def with_adaptive_time_bucket(df: DataFrame, keys: Sequence[str], ts_col: str, n
     return out.withColumn(name, F.floor(F.col(ts_col) / F.col("__w")).cast("bigint")).drop("__w")
 
 
+def global_order_bucket(df: DataFrame, order_col: str, target_rows: int | None = None) -> Column:
+    """Order bucket for a scan with no key, about ``target_rows`` rows wide.
+
+    The width comes from the input's row count and order range (one
+    pre-aggregated scalar pass), so the number of buckets - and the one-task
+    carry over them - stays near ``rows / target_rows`` at any scale.
+    """
+    stats = df.agg(F.count(F.lit(1)).alias("c"), F.min(order_col).alias("lo"), F.max(order_col).alias("hi")).first()
+    if not stats["c"]:
+        return order_bucket(order_col)
+    target = target_rows or DEFAULT_TARGET_ROWS
+    if not target_rows:
+        # Small inputs still get about four buckets per core.
+        try:
+            cores = df.sparkSession.sparkContext.defaultParallelism
+        except Exception:
+            cores = 8
+        target = max(1, min(target, int(stats["c"]) // (4 * cores)))
+    span = int(stats["hi"]) - int(stats["lo"]) + 1
+    width = max(1, -(-span * target // int(stats["c"])))
+    return F.floor(F.col(order_col) / F.lit(width)).cast("bigint")
+
+
 def running(
     df: DataFrame,
     keys: Sequence[str],
@@ -158,12 +181,14 @@ def running(
     The value covers the key's rows up to and including the current one in
     ``order`` (``exclusive=True``: strictly before it).  ``order`` must give
     a total order within a key.  ``bucket`` must not decrease along
-    ``order``; by default it is ``order_bucket(order[0])``.
+    ``order``; by default it is ``order_bucket(order[0])`` with keys and
+    ``global_order_bucket`` without.
     """
     keys = list(keys)
     order = list(order)
     b = "__bucket"
-    bucket = bucket if bucket is not None else order_bucket(order[0])
+    if bucket is None:
+        bucket = order_bucket(order[0]) if keys else global_order_bucket(df, order[0])
     src = df.withColumn(b, bucket)
     order_key = F.struct(*[F.col(o) for o in order])
 
