@@ -128,18 +128,30 @@ def time_bucket(ts_col: str, width_ms: int | None = None) -> Column:
 
 def with_adaptive_time_bucket(df: DataFrame, keys: Sequence[str], ts_col: str, name: str = "__tb",
                               target_rows: int | None = None, min_width_ms: int = 1) -> DataFrame:
-    """Adds a time bucket whose width is chosen per key from the key's rate.
-
-    A key with ``c`` rows over a time span ``s`` gets buckets ``s * target / c``
-    wide, so a busy key is cut into about ``c / target`` buckets of about
-    ``target`` rows and a quiet key stays in one.  The per-key widths come from
-    one pre-aggregated pass and are joined back on the key.
+    """Adds a bucket of ``ts_col`` whose width is chosen per key from the key's rate.
+
+    A key with ``c`` rows over a span ``s`` of the column gets buckets
+    ``s * target / c`` wide, so a busy key is cut into about ``c / target``
+    buckets of about ``target`` rows and a quiet key stays in one.  The
+    per-key widths come from one pre-aggregated pass and are joined back on
+    the key (broadcast by adaptive execution when the key table is small).
+    Works for any integral order column, not only times.
     """
-    target = target_rows or DEFAULT_TARGET_ROWS
     stats = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__c"), F.min(ts_col).alias("__lo"),
                                   F.max(ts_col).alias("__hi"))
+    if target_rows:
+        target = F.lit(target_rows)
+    else:
+        # At most DEFAULT_TARGET_ROWS, and small inputs still get about four
+        # buckets per core: the total comes from the (small) per-key table.
+        try:
+            cores = df.sparkSession.sparkContext.defaultParallelism
+        except Exception:
+            cores = 8
+        total = F.sum("__c").over(Window.partitionBy())
+        target = F.greatest(F.lit(1), F.least(F.lit(DEFAULT_TARGET_ROWS), F.floor(total / F.lit(4 * cores))))
     width = F.greatest(F.lit(min_width_ms).cast("bigint"),
-                       F.ceil((F.col("__hi") - F.col("__lo") + F.lit(1)) * F.lit(target) / F.col("__c")).cast("bigint"))
+                       F.ceil((F.col("__hi") - F.col("__lo") + F.lit(1)) * target / F.col("__c")).cast("bigint"))
     widths = stats.select(*keys, width.alias("__w"))
     out = df.join(widths, on=list(keys), how="inner")
     return out.withColumn(name, F.floor(F.col(ts_col) / F.col("__w")).cast("bigint")).drop("__w")
@@ -181,15 +193,17 @@ def running(
     The value covers the key's rows up to and including the current one in
     ``order`` (``exclusive=True``: strictly before it).  ``order`` must give
     a total order within a key.  ``bucket`` must not decrease along
-    ``order``; by default it is ``order_bucket(order[0])`` with keys and
-    ``global_order_bucket`` without.
+    ``order``; by default it is sized per key from the key's row count and
+    order range (``with_adaptive_time_bucket``), or from the whole input when
+    there is no key (``global_order_bucket``).
     """
     keys = list(keys)
     order = list(order)
     b = "__bucket"
-    if bucket is None:
-        bucket = order_bucket(order[0]) if keys else global_order_bucket(df, order[0])
-    src = df.withColumn(b, bucket)
+    if bucket is None and keys:
+        src = with_adaptive_time_bucket(df, keys, order[0], name=b)
+    else:
+        src = df.withColumn(b, bucket if bucket is not None else global_order_bucket(df, order[0]))
     order_key = F.struct(*[F.col(o) for o in order])
 
     hi = -1 if exclusive else 0

@@ -40,8 +40,8 @@ def rank_by_count(counts: DataFrame, word_col: str = "word", cnt_col: str = "cnt
 def running_word_count(words: DataFrame, word_col: str = "word", order: tuple[str, str] = ("line_id", "pos"),
                        bucket_width: int | None = None) -> DataFrame:
     """For every occurrence, the word's count so far in ``order`` (one row per occurrence)."""
-    return scan.running(words, [word_col], list(order), {"cnt": scan.count()},
-                        bucket=scan.order_bucket(order[0], bucket_width))
+    bucket = scan.order_bucket(order[0], bucket_width) if bucket_width else None
+    return scan.running(words, [word_col], list(order), {"cnt": scan.count()}, bucket=bucket)
 
 
 def tumbling_word_count(words: DataFrame, time_col: str, size: str = "5 seconds", word_col: str = "word") -> DataFrame:
