@@ -14,6 +14,8 @@
 
 from __future__ import annotations
 
+from typing import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,11 +23,16 @@ from keyflux.operators import scan
 
 
 def jump_alert(readings: DataFrame, threshold: float = 10.0, key: str = "id", order_col: str = "seq",
-               value: str = "temperature") -> DataFrame:
+               value: str = "temperature", keep: Sequence[str] = ()) -> DataFrame:
+    """Rows whose value moved by at least ``threshold`` from the key's previous value.
+
+    ``keep`` names further input columns to carry into the output, so callers
+    need no join back to the input.
+    """
     base = readings.where(F.col(value).isNotNull())
     prev = scan.running(base, [key], [order_col], {"prev_temp": scan.last(value)}, exclusive=True)
     return prev.where(F.abs(F.col(value) - F.col("prev_temp")) >= threshold).select(
-        key, order_col, "prev_temp", value)
+        key, order_col, "prev_temp", value, *keep)
 
 
 def rising_alert(readings: DataFrame, interval_ms: int = 15_000, as_of: int | None = None, key: str = "id",
@@ -53,11 +60,12 @@ def rising_alert(readings: DataFrame, interval_ms: int = 15_000, as_of: int | No
         top = base.agg(F.max(ts_col)).first()[0]
         as_of = int(top) if top is not None else 0
     order = [ts_col, order_col]
-    prev = scan.running(base, [key], order, {"__prev": scan.last(value)}, exclusive=True)
-    marked = prev.select(key, ts_col, order_col,
+    prev = scan.running(base, [key], order, {"__prev": scan.last(value)}, exclusive=True, keep_bucket="__bk")
+    marked = prev.select(key, ts_col, order_col, "__bk",
                          (F.col(value) > F.col("__prev")).alias("__rise"),
                          F.when(F.col(value) < F.col("__prev"), F.lit(1)).otherwise(F.lit(0)).alias("__fall"))
-    numbered = scan.running(marked, [key], order, {"__stretch": scan.total("__fall")})
+    # Same keys and order as the first scan: its buckets are reused.
+    numbered = scan.running(marked, [key], order, {"__stretch": scan.total("__fall")}, bucket=F.col("__bk"))
     stretches = numbered.groupBy(key, "__stretch").agg(
         F.min(ts_col).alias("__start"), F.max(ts_col).alias("__last"),
         F.collect_list(F.when(F.col("__rise"), F.col(ts_col))).alias("__rises"))

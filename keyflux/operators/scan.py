@@ -187,6 +187,7 @@ def running(
     aggs: dict[str, Agg],
     bucket: Column | None = None,
     exclusive: bool = False,
+    keep_bucket: str | None = None,
 ) -> DataFrame:
     """Add one column per entry of ``aggs`` holding its running value.
 
@@ -196,6 +197,10 @@ def running(
     ``order``; by default it is sized per key from the key's row count and
     order range (``with_adaptive_time_bucket``), or from the whole input when
     there is no key (``global_order_bucket``).
+
+    ``keep_bucket`` names an output column that keeps the bucket, so a later
+    scan over the same keys and order can pass ``bucket=F.col(name)`` and
+    skip sizing its buckets again.
     """
     keys = list(keys)
     order = list(order)
@@ -221,5 +226,6 @@ def running(
     out = joined.select(
         *[F.col(c) for c in df.columns],
         *[a.combine(F.col(f"__c_{n}"), F.col(f"__in_{n}")).alias(n) for n, a in aggs.items()],
+        *([F.col(b).alias(keep_bucket)] if keep_bucket else []),
     )
     return out

@@ -21,12 +21,10 @@ ALERT_COLUMNS = ["alert_type", "id", "seq", "event_ms", "value", "detail"]
 
 def alert_table(r: DataFrame, rules: DataFrame, jump_threshold: float = 10.0, rise_interval_ms: int = 15_000,
                 window_ms: int = 5000, delay_ms: int = 1000, grace_ms: int = 60_000) -> DataFrame:
-    jumps = alerts.jump_alert(r, jump_threshold).select(
-        F.lit("jump").alias("alert_type"), "id", "seq", F.lit(None).cast("bigint").alias("event_ms"),
+    jumps = alerts.jump_alert(r, jump_threshold, keep=["ts_ms"]).select(
+        F.lit("jump").alias("alert_type"), "id", "seq", F.col("ts_ms").alias("event_ms"),
         F.col("temperature").alias("value"),
         F.concat(F.lit("previous "), F.col("prev_temp").cast("string")).alias("detail"))
-    jumps = jumps.join(r.select("seq", F.col("ts_ms").alias("__t")), on="seq").withColumn(
-        "event_ms", F.col("__t")).drop("__t")
     rises = alerts.rising_alert(r, rise_interval_ms).select(
         F.lit("rising").alias("alert_type"), "id", F.lit(None).cast("bigint").alias("seq"),
         F.col("fire_ms").alias("event_ms"), F.lit(None).cast("double").alias("value"),
