@@ -118,3 +118,52 @@ def register_split_id(spark, name: str = "split_id") -> str:
     """Register the split as a SQL table function for ``LATERAL`` joins."""
     spark.sql(SPLIT_ID_FUNCTION_SQL.format(name=name))
     return name
+
+
+EXACT_SUM = "decimal(38,18)"
+
+
+def means_around(events: DataFrame, readings: DataFrame, before_ms: int = 1_800_000, after_ms: int = 1_800_000,
+                 key: str = "id", ts_col: str = "ts_ms", value: str = "temperature",
+                 bucket_ms: int | None = None) -> DataFrame:
+    """Per event: count and mean of the key's readings in ``[t - before, t)`` and ``[t, t + after)``.
+
+    Pairs of events and readings are never formed.  Every event adds three
+    probes (window start, event time, window end) to the key's readings; a
+    bucketed running count and exact decimal sum of the readings strictly
+    before each probe gives both windows as differences.  Work is linear in
+    readings plus events, and a busy key is split over its time buckets.
+    Readings with a null value are left out.  Returns the event columns plus
+    ``n_before, mean_before, n_after, mean_after``.
+    """
+    ev_cols = events.columns
+    ev = events.select(F.struct(*[F.col(c) for c in ev_cols]).alias("__ev"), F.col(key), F.col(ts_col).alias("__et"))
+    probes = ev.select("__ev", F.col(key), F.posexplode(F.array(
+        F.col("__et") - F.lit(before_ms), F.col("__et"), F.col("__et") + F.lit(after_ms))).alias("__p", "__t")).select(
+        key, "__t", F.lit(0).alias("__side"), F.lit(0).alias("__c"), F.lit(0).cast(EXACT_SUM).alias("__v"), "__ev", "__p")
+    r = readings.where(F.col(value).isNotNull()).select(
+        key, F.col(ts_col).alias("__t"), F.lit(1).alias("__side"), F.lit(1).alias("__c"),
+        F.col(value).cast(EXACT_SUM).alias("__v"),
+        F.lit(None).cast(ev.schema["__ev"].dataType).alias("__ev"), F.lit(None).cast("int").alias("__p"))
+    both = r.unionByName(probes)
+    if bucket_ms:
+        bucket = scan.time_bucket("__t", bucket_ms)
+    else:
+        both = scan.with_adaptive_time_bucket(both, [key], "__t")
+        bucket = F.col("__tb")
+    # Probes sort before readings at the same time, so each sees the readings strictly before it.
+    run = scan.running(both, [key], ["__t", "__side"], {"__n": scan.total("__c"), "__s": scan.total("__v")},
+                       bucket=bucket)
+    at = run.where(F.col("__side") == 0).groupBy("__ev").agg(
+        *[F.max(F.when(F.col("__p") == i, F.coalesce(F.col("__n"), F.lit(0)))).alias(f"__n{i}") for i in range(3)],
+        *[F.max(F.when(F.col("__p") == i, F.coalesce(F.col("__s"), F.lit(0).cast(EXACT_SUM)))).alias(f"__s{i}")
+          for i in range(3)])
+
+    def mean(s, n):
+        return F.when(n > 0, (s / n).cast("double"))
+
+    n_before = (F.col("__n1") - F.col("__n0")).cast("bigint")
+    n_after = (F.col("__n2") - F.col("__n1")).cast("bigint")
+    return at.select(*[F.col(f"__ev.{c}").alias(c) for c in ev_cols],
+                     n_before.alias("n_before"), mean(F.col("__s1") - F.col("__s0"), n_before).alias("mean_before"),
+                     n_after.alias("n_after"), mean(F.col("__s2") - F.col("__s1"), n_after).alias("mean_after"))

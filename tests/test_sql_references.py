@@ -89,6 +89,8 @@ PAIRS = [
     (quality.sensor_daily_health, quality.SENSOR_DAILY_HEALTH_SQL),
     (insights.rule_breach_episodes, insights.RULE_BREACH_EPISODES_SQL),
     (insights.topic_partition_health, insights.TOPIC_PARTITION_HEALTH_SQL),
+    (insights.sensor_rate_anomaly, insights.SENSOR_RATE_ANOMALY_SQL),
+    (insights.control_effect_window, insights.CONTROL_EFFECT_WINDOW_SQL),
 ]
 
 IDS = [f.__name__ for f, _ in PAIRS]
@@ -110,7 +112,7 @@ SCANNED = [(f, s) for f, s in PAIRS if f.__name__ in {
     "keyed_counter", "global_counter", "keyed_history", "count_window_avg", "count_window_tumbling",
     "over_rows_last_three", "session_window", "sensor_silence_gaps", "watermark_bounded", "watermark_ascending",
     "late_side_output", "allowed_lateness", "event_time_max_late", "coprocess_latest", "setpoint_deviation_hourly",
-    "rule_breach_episodes"}]
+    "rule_breach_episodes", "control_effect_window"}]
 
 
 @pytest.mark.parametrize("job,sql", SCANNED, ids=[f.__name__ for f, _ in SCANNED])
