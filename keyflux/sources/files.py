@@ -37,7 +37,7 @@ def read_csv_table(spark: SparkSession, path: str, schema: str, view: str | None
                    stream: bool = False) -> DataFrame:
     """Headerless CSV with a fixed schema, optionally registered as a temporary view.
 
-    ``strict`` fails on a malformed row (the schema is the contract); use the
+    ``strict`` fails on a malformed row (the schema is binding); use the
     parsers in ``keyflux.operators.parsing`` to quarantine bad rows instead.
     """
     r = (spark.readStream if stream else spark.read).schema(schema).option("header", "false")
