@@ -4,7 +4,8 @@ Counters, histories, per-key maps and threshold buffers are running
 aggregates in arrival order (``seq``).  Buffers that empty every ``n``
 items are blocks of the running count of qualifying rows, so they are
 grouped by ``(key, (n - 1) div size)`` and no group exceeds ``size`` rows.
-Only the expiring buffer is a sequential fold (``keyflux.operators.fold``).
+Only the expiring buffer is a sequential fold (``keyflux.operators.fold``),
+run per segment between the points where the whole buffer expires.
 """
 
 from __future__ import annotations
@@ -72,11 +73,23 @@ def threshold_alert_ttl(kv: DataFrame, threshold: float = 100, n: int = 3, ttl_m
 
     When a breach arrives, items with ``ts + ttl <= its ts`` are dropped
     first; then it is added, and a full buffer is emitted and emptied.
+
+    A breach at least ``ttl_ms`` later than every earlier breach of its key
+    expires the whole buffer, so the buffer restarts from empty there,
+    whatever came before.  Such reset points (found with a bucketed running
+    maximum of earlier times) cut each key into independent segments, and
+    the sequential fold runs per ``(key, segment)``: a busy key is spread
+    over as many tasks as it has pauses of ``ttl_ms``.
     """
     base = breaches(kv, value, threshold, inclusive).where(F.col(ts_col).isNotNull()).select(key, order_col, ts_col, value)
+    before = scan.running(base, [key], [order_col], {"__pmax": scan.maximum(ts_col)}, exclusive=True,
+                          keep_bucket="__bk")
+    marked = before.withColumn("__reset", F.when(F.col("__pmax").isNull()
+                                                 | (F.col(ts_col) >= F.col("__pmax") + F.lit(ttl_ms)), 1).otherwise(0))
+    segmented = scan.running(marked, [key], [order_col], {"__seg": scan.total("__reset")}, bucket=F.col("__bk"))
     s = steps.expiring_buffer(threshold, n, ttl_ms, inclusive, key, value, order_col, ts_col)
-    return fold.fold_by_key(base, [key], [order_col], s.init, s.step,
-                            f"{key} string, first_seq bigint, last_seq bigint, vals array<bigint>")
+    return fold.fold_by_key(segmented.select(key, "__seg", order_col, ts_col, value), [key, "__seg"], [order_col],
+                            s.init, s.step, f"{key} string, first_seq bigint, last_seq bigint, vals array<bigint>")
 
 
 def _tail(arr, n: int):
