@@ -143,12 +143,14 @@ def with_adaptive_time_bucket(df: DataFrame, keys: Sequence[str], ts_col: str, n
         target = F.lit(target_rows)
     else:
         # At most DEFAULT_TARGET_ROWS, and small inputs still get about four
-        # buckets per core: the total comes from the (small) per-key table.
+        # buckets per core.  The total row count is a scalar subquery over the
+        # per-key table (aggregated in parallel, then used as a constant), so
+        # the per-key table never meets in one partition.
         try:
             cores = df.sparkSession.sparkContext.defaultParallelism
         except Exception:
             cores = 8
-        total = F.sum("__c").over(Window.partitionBy())
+        total = stats.agg(F.sum("__c")).scalar()
         target = F.greatest(F.lit(1), F.least(F.lit(DEFAULT_TARGET_ROWS), F.floor(total / F.lit(4 * cores))))
     width = F.greatest(F.lit(min_width_ms).cast("bigint"),
                        F.ceil((F.col("__hi") - F.col("__lo") + F.lit(1)) * target / F.col("__c")).cast("bigint"))
