@@ -20,6 +20,26 @@ def test_read_lines_keeps_file_order(spark):
     assert got == list(enumerate(lines))
 
 
+def test_read_lines_numbers_across_partitions(spark):
+    folder = tempfile.mkdtemp(prefix="lines-")
+    big = [f"reading {i} " + "x" * (i % 97) for i in range(6000)] + ["", "  "]
+    with open(os.path.join(folder, "big.txt"), "w") as f:
+        f.write("\n".join(big) + "\n")
+    with open(os.path.join(folder, "small.txt"), "w") as f:
+        f.write("tail one\ntail two\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "32k")
+    try:
+        got = [(r["line_id"], r["line"]) for r in files.read_lines(spark, folder).collect()]
+        parts = spark.read.text(folder).rdd.getNumPartitions()
+        want = [(i, r[0]) for r, i in spark.read.text(folder).rdd.zipWithIndex().collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert parts > 4
+    assert sorted(got) == want
+    assert [i for i, _ in sorted(got)] == list(range(len(big) + 2))
+
+
 def test_csv_table_strict_and_view(spark):
     folder = tempfile.mkdtemp(prefix="csv-")
     with open(os.path.join(folder, "s.csv"), "w") as f:
