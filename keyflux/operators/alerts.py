@@ -56,9 +56,8 @@ def rising_alert(readings: DataFrame, interval_ms: int = 15_000, as_of: int | No
     if interval_ms <= 0:
         raise ValueError("interval_ms must be positive")
     base = readings.where(F.col(value).isNotNull() & F.col(ts_col).isNotNull()).select(key, ts_col, order_col, value)
-    if as_of is None:
-        top = base.agg(F.max(ts_col)).first()[0]
-        as_of = int(top) if top is not None else 0
+    # Default end of input: the largest event time, as a scalar subquery.
+    as_of_col = base.agg(F.max(ts_col)).scalar() if as_of is None else F.lit(as_of).cast("bigint")
     order = [ts_col, order_col]
     prev = scan.running(base, [key], order, {"__prev": scan.last(value)}, exclusive=True, keep_bucket="__bk")
     marked = prev.select(key, ts_col, order_col, "__bk",
@@ -72,7 +71,7 @@ def rising_alert(readings: DataFrame, interval_ms: int = 15_000, as_of: int | No
     with_rises = stretches.where(F.size("__rises") > 0)
     following = stretches.select(key, (F.col("__stretch") - 1).alias("__stretch"), F.col("__start").alias("__next_fall"))
     ended = with_rises.join(following, on=[key, "__stretch"], how="left")
-    end = F.coalesce(F.col("__next_fall"), F.greatest(F.lit(as_of).cast("bigint"), F.col("__last")))
+    end = F.coalesce(F.col("__next_fall"), F.greatest(as_of_col, F.col("__last")))
 
     step = F.lit(interval_ms).cast("bigint")
     empty = F.array().cast("array<bigint>")
