@@ -34,8 +34,9 @@ from pyspark.sql import functions as F
 DEFAULT_ORDER_BUCKET = 1 << 22
 # Default bucket width along an epoch-millisecond time column: ten minutes.
 DEFAULT_TIME_BUCKET_MS = 600_000
-# Rows per bucket that adaptive time buckets aim at.
+# Rows per bucket that adaptive time buckets aim at, at most and at least.
 DEFAULT_TARGET_ROWS = 1 << 20
+MIN_TARGET_ROWS = 1 << 10
 
 
 @dataclass(frozen=True)
@@ -132,7 +133,8 @@ def with_adaptive_time_bucket(df: DataFrame, keys: Sequence[str], ts_col: str, n
 
     A key with ``c`` rows over a span ``s`` of the column gets buckets
     ``s * target / c`` wide, so a busy key is cut into about ``c / target``
-    buckets of about ``target`` rows and a quiet key stays in one.  The
+    buckets of about ``target`` rows and a quiet key (under
+    ``MIN_TARGET_ROWS``) stays in one.  The
     per-key widths come from one pre-aggregated pass and are joined back on
     the key (broadcast by adaptive execution when the key table is small).
     Works for any integral order column, not only times.
@@ -142,16 +144,15 @@ def with_adaptive_time_bucket(df: DataFrame, keys: Sequence[str], ts_col: str, n
     if target_rows:
         target = F.lit(target_rows)
     else:
-        # At most DEFAULT_TARGET_ROWS, and small inputs still get about four
-        # buckets per core.  The total row count is a scalar subquery over the
-        # per-key table (aggregated in parallel, then used as a constant), so
-        # the per-key table never meets in one partition.
+        # Each key is sized from its own row count alone: about four buckets
+        # per core, of at least MIN_TARGET_ROWS and at most DEFAULT_TARGET_ROWS
+        # rows.  No input-wide total is needed, so nothing meets in one task.
         try:
             cores = df.sparkSession.sparkContext.defaultParallelism
         except Exception:
             cores = 8
-        total = stats.agg(F.sum("__c")).scalar()
-        target = F.greatest(F.lit(1), F.least(F.lit(DEFAULT_TARGET_ROWS), F.floor(total / F.lit(4 * cores))))
+        per_core = F.floor(F.col("__c") / F.lit(4 * cores))
+        target = F.least(F.lit(DEFAULT_TARGET_ROWS), F.greatest(F.lit(MIN_TARGET_ROWS), per_core))
     width = F.greatest(F.lit(min_width_ms).cast("bigint"),
                        F.ceil((F.col("__hi") - F.col("__lo") + F.lit(1)) * target / F.col("__c")).cast("bigint"))
     widths = stats.select(*keys, width.alias("__w"))
