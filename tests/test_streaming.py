@@ -4,7 +4,6 @@ import functools
 import os
 import tempfile
 
-import pytest
 from pyspark.sql import functions as F
 
 from keyflux.plans import delivery, messages, quality, state, text
