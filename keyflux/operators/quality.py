@@ -83,11 +83,12 @@ def hourly_rate_anomalies(readings: DataFrame, key: str = "id", ts_col: str = "t
     hist = F.array_sort(F.collect_list("readings").over(w))
     with_hist = filled.select("*", hist.alias("__h")).select("*", F.size("__h").cast("bigint").alias("history_hours"),
                                                             _median_of_sorted(F.col("__h")).alias("__med"))
+    minutes = F.lit(hour_ms / 60_000.0)
     enough = F.col("history_hours") >= min_history
     flag = (F.when(~enough, F.lit(None).cast("string"))
             .when((n > F.lit(factor) * med) & (n >= min_burst), "burst")
             .when(F.lit(factor) * n < med, "silence")
             .otherwise("normal"))
-    return with_hist.select(key, "hour_start_ms", "readings", (n / F.lit(60.0)).alias("per_minute"), "history_hours",
-                            F.when(enough, med / F.lit(60.0)).alias("trailing_median_per_minute"),
+    return with_hist.select(key, "hour_start_ms", "readings", (n / minutes).alias("per_minute"), "history_hours",
+                            F.when(enough, med / minutes).alias("trailing_median_per_minute"),
                             flag.alias("flag"))
