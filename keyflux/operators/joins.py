@@ -133,8 +133,10 @@ def means_around(events: DataFrame, readings: DataFrame, before_ms: int = 1_800_
     bucketed running count and exact decimal sum of the readings strictly
     before each probe gives both windows as differences.  Work is linear in
     readings plus events, and a busy key is split over its time buckets.
-    Readings with a null value are left out.  Returns the event columns plus
-    ``n_before, mean_before, n_after, mean_after``.
+    Readings with a null value are left out.  Events must be distinct rows
+    (results are grouped by the whole event row) with a non-null key and
+    time.  Returns the event columns plus ``n_before, mean_before, n_after,
+    mean_after``.
     """
     ev_cols = events.columns
     ev = events.select(F.struct(*[F.col(c) for c in ev_cols]).alias("__ev"), F.col(key), F.col(ts_col).alias("__et"))
