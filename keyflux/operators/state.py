@@ -102,11 +102,15 @@ def keyed_history(kv: DataFrame, max_len: int | None = None, key: str = "pair_ke
     """Per row, the key's values so far in order (the last ``max_len`` if given); nulls are kept.
 
     Values of earlier buckets are carried over as arrays, so a busy key is
-    handled by many tasks; without ``max_len`` the output is quadratic in a
-    key's row count by definition.
+    handled by many tasks (buckets sized per key, or ``bucket_width`` order
+    units wide); without ``max_len`` the output is quadratic in a key's row
+    count by definition.
     """
     b = "__b"
-    src = kv.withColumn(b, scan.order_bucket(order_col, bucket_width))
+    if bucket_width:
+        src = kv.withColumn(b, scan.order_bucket(order_col, bucket_width))
+    else:
+        src = scan.with_adaptive_time_bucket(kv, [key], order_col, name=b)
     item = F.struct(F.col(order_col).alias("o"), F.col(value).alias("v"))
     w_in = Window.partitionBy(key, b).orderBy(order_col)
     if max_len:

@@ -104,3 +104,14 @@ def test_history_across_buckets(spark):
             prior = [d[2] for d in data if d[1] == k and d[0] <= s]
             want = prior if max_len is None else prior[-max_len:]
             assert got[s] == (len(prior), want)
+
+
+def test_history_across_adaptive_buckets(spark, tiny_buckets):
+    data = [(i * 7, "k" if i % 3 else "j", i if i % 5 else None) for i in range(60)]
+    df = spark.createDataFrame(data, "seq bigint, pair_key string, pair_value bigint")
+    for max_len in (None, 1, 4):
+        got = {r["seq"]: (r["n"], list(r["vals"])) for r in state.keyed_history(df, max_len).collect()}
+        for s, k, _ in data:
+            prior = [d[2] for d in data if d[1] == k and d[0] <= s]
+            want = prior if max_len is None else prior[-max_len:]
+            assert got[s] == (len(prior), want)
