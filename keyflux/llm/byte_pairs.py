@@ -30,8 +30,8 @@ from pyspark.sql import types as T
 
 from keyflux.sources.tables import read_table
 
-BATCH_CHARS = 1 << 21  # characters that are classified together
-CACHED_PIECES = 1 << 19
+BATCH_CHARS = 1 << 20  # characters that are classified together
+CACHED_PIECES = 1 << 18
 LANE = 256
 
 # Classes of characters.  A quote opens a contraction of one or two letters if a piece can start at it.
