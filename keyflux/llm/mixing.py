@@ -11,6 +11,7 @@ rate is ever stored, joined or sent to the driver.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -29,10 +30,10 @@ LANGUAGE_SHARES = {"en": 0.5, "de": 0.17, "fr": 0.17, "es": 0.16}
 
 
 def train_domains(labelled: DataFrame, domains: list[str], training_rows: int = TRAINING_ROWS) -> np.ndarray | None:
-    """Classifier weights from ``text`` and ``domain``; None unless every domain has rows.
+    """Classifier weights from ``doc_id``, ``text`` and ``domain``; None unless every domain has rows.
 
     Uses at most ``training_rows`` rows, as many from each domain, those with the
-    lowest hashes of their text; only their features come to the driver.  How
+    lowest hashes of their ids; only their features come to the driver.  How
     sharp the posteriors are is fitted on a quarter of the rows held out.
     """
 
@@ -40,12 +41,23 @@ def train_domains(labelled: DataFrame, domains: list[str], training_rows: int =
     def features(texts: pd.Series) -> pd.Series:
         return pd.Series([row.tobytes() for row in text_vectors(texts)], dtype="object")
 
-    chosen = None
-    for domain in domains:
-        some = labelled.filter(F.col("domain") == domain).select("domain", "text")
-        some = some.orderBy(F.xxhash64("text")).limit(training_rows // len(domains))
-        chosen = some if chosen is None else chosen.unionByName(some)
-    rows = chosen.select("domain", features("text").alias("x")).toPandas().sort_values(["domain", "x"])
+    chosen = reduce(
+        DataFrame.unionByName,
+        [
+            labelled.filter(F.col("domain") == domain)
+            .select(F.col("doc_id").alias("_chosen"))
+            .orderBy(F.xxhash64(F.lit("training"), "_chosen"))
+            .limit(training_rows // len(domains))
+            for domain in domains
+        ],
+    )
+    rows = (
+        labelled.filter(F.col("domain").isin(domains))
+        .join(F.broadcast(chosen), F.col("doc_id") == F.col("_chosen"))
+        .select("domain", features("text").alias("x"))
+        .toPandas()
+        .sort_values(["domain", "x"])
+    )
     if rows["domain"].nunique() < len(domains):
         return None
     x = np.frombuffer(b"".join(rows["x"]), np.float32).reshape(-1, DIMS)
@@ -128,8 +140,8 @@ def _fitted(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, float],
 def rate_documents(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, float], least_rate: float = 0.0) -> DataFrame:
     """One row per document: ``doc_id``, ``tokens``, ``shares`` (in the order of ``targets``), ``rate`` and ``copies``.
 
-    ``targets`` gives each domain's weight; ``labelled`` has columns text and
-    domain.  Without labelled rows or tokens for every domain all rates are 1.
+    ``targets`` gives each domain's weight; ``labelled`` has columns doc_id,
+    text and domain.  Without labelled rows or tokens for every domain all rates are 1.
     Texts that are null or without words have no tokens and no influence.
     Repeated rows get equal rates.  Other columns may have any name.
     """
@@ -150,7 +162,7 @@ def mix_documents(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, fl
 
 
 def by_language(docs: DataFrame) -> DataFrame:
-    return docs.filter("lang IS NOT NULL").select("text", F.col("lang").alias("domain"))
+    return docs.filter("lang IS NOT NULL").select("doc_id", "text", F.col("lang").alias("domain"))
 
 
 def document_rates(spark: SparkSession, base_dir: str) -> DataFrame:
