@@ -192,6 +192,8 @@ def document_personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
     def written(spans: str) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    counts = [F.size(F.filter("known", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    def number(kind: str) -> Column:
+        return F.size(F.filter("known", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     found = find_personal_data(read_table(spark, base_dir, "documents"))
-    return found.select("doc_id", *counts, F.sha2(written("known"), 256).alias("base_sha256"), written("all").alias("spans"))
+    return found.select("doc_id", *map(number, KINDS), F.sha2(written("known"), 256).alias("base_sha256"), written("all").alias("spans"))
