@@ -1,9 +1,8 @@
 """Number text.
 
 ``double_text`` is the shortest decimal text that reads back as the same
-double, with at least one digit after the point (``37.6``, ``85.0``,
-``-127.0``).  That is what Spark's cast of a double to string produces for
-values in the range sensors report.  ``two_decimals`` is fixed two-digit
+double, with at least one digit after the point and never an exponent
+(``37.6``, ``85.0``, ``0.0005``).  ``two_decimals`` is fixed two-digit
 text rounded half to even, with no grouping.
 """
 
@@ -18,7 +17,11 @@ def _c(col: Column | str) -> Column:
 
 
 def double_text(col: Column | str) -> Column:
-    return _c(col).cast("string")
+    c = _c(col)
+    short = c.cast("string")
+    plain = F.regexp_replace(short.try_cast("decimal(38,18)").cast("string"), r"(\.[0-9]+?)0+$", "$1")
+    # Values that 38 digits cannot hold exactly, far outside any reading, keep the exponent.
+    return F.when(short.contains("E") & (plain.cast("double") == c), plain).otherwise(short)
 
 
 def two_decimals(col: Column | str) -> Column:

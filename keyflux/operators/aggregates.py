@@ -17,12 +17,6 @@ from keyflux.operators import scan
 EXACT = "decimal(38,18)"
 
 
-def group_count_avg(df: DataFrame, key: str = "id", value: str = "temperature", count_name: str = "cnt",
-                    avg_name: str = "avg_temp") -> DataFrame:
-    """Count and mean per key (partial aggregation before the shuffle)."""
-    return df.groupBy(key).agg(F.count(F.lit(1)).alias(count_name), F.avg(value).alias(avg_name))
-
-
 def running_max_by(readings: DataFrame, key: str = "id", order_col: str = "seq", value: str = "temperature",
                    ts_col: str = "ts_ms") -> DataFrame:
     """Per row, the whole record with the highest value so far; the earliest wins ties."""

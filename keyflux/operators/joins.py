@@ -19,8 +19,6 @@ from pyspark.sql import functions as F
 
 from keyflux.operators import scan
 
-# Largest rule set that is broadcast to every task.
-MAX_BROADCAST_RULES = 100_000
 
 
 def interval_join(left: DataFrame, right: DataFrame, lower_ms: int = 60_000, upper_ms: int = 60_000,
@@ -48,26 +46,30 @@ def _breach(temp, rule_min, rule_max):
 
 
 def apply_rules(readings: DataFrame, rules: DataFrame, key: str = "id", value: str = "temperature",
-                max_broadcast_rows: int = MAX_BROADCAST_RULES) -> DataFrame:
+                spread: int = 64) -> DataFrame:
     """One row per (reading, breached rule): reading columns plus ``rule_id`` and ``severity``.
 
     A rule applies when the key starts with its ``id_prefix`` (empty matches
     all); it is breached below ``min_temp`` or above ``max_temp``.
+
+    Readings join on their key's prefixes of just the lengths that the active
+    rules have.  Rules with an empty prefix are repeated ``spread`` times, and
+    each reading meets one of the copies, so no join key holds all readings.
     """
-    base = readings.where(F.col(value).isNotNull())
-    active = rules.where(F.col("active")).select("rule_id", "id_prefix", "min_temp", "max_temp", "severity")
-    n_rules = active.count()
-    if n_rules <= max_broadcast_rows:
-        joined = base.join(F.broadcast(active), F.col(key).startswith(F.col("id_prefix")), "inner")
-    else:
-        lengths = active.select(F.char_length("id_prefix").alias("__len")).distinct()
-        max_len = lengths.agg(F.max("__len")).first()[0] or 0
-        probes = base.withColumn(
-            "__prefix", F.explode(F.transform(F.sequence(F.lit(0), F.least(F.char_length(key), F.lit(max_len))),
-                                              lambda i: F.substring(F.col(key), 1, i))))
-        joined = probes.join(active.withColumnRenamed("id_prefix", "__prefix"), on="__prefix", how="inner")
+    active = rules.where(F.col("active") & F.col("id_prefix").isNotNull()).select(
+        "rule_id", F.col("id_prefix").alias("__prefix"), "min_temp", "max_temp", "severity")
+    copies = F.when(F.col("__prefix") == "", F.sequence(F.lit(0), F.lit(spread - 1))).otherwise(F.array(F.lit(0)))
+    active = active.withColumn("__copy", F.explode(copies))
+    lengths = active.agg(F.collect_set(F.char_length("__prefix"))).scalar()
+    probes = (readings.where(F.col(value).isNotNull())
+              .withColumn("__len", F.explode(lengths))
+              .where(F.col("__len") <= F.char_length(key))
+              .withColumn("__prefix", F.substring(F.col(key), F.lit(1), F.col("__len")))
+              .withColumn("__copy", F.when(F.col("__len") == 0, F.pmod(F.xxhash64(*readings.columns), F.lit(spread)))
+                          .otherwise(0).cast("int")))
+    joined = probes.join(active, on=["__prefix", "__copy"], how="inner")
     return joined.where(_breach(F.col(value), F.col("min_temp"), F.col("max_temp"))).drop(
-        "id_prefix", "__prefix", "min_temp", "max_temp")
+        "__prefix", "__copy", "__len", "min_temp", "max_temp")
 
 
 def latest_control(readings: DataFrame, controls: DataFrame, value: str = "setpoint", key: str = "id",

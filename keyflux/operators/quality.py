@@ -31,17 +31,17 @@ def utc_day(ts_ms) -> F.Column:
 def daily_health(readings: DataFrame, late_after_ms: int = 60_000, key: str = "id", ts_col: str = "ts_ms",
                  temp_col: str = "temperature", arrival_col: str = "arrived_at") -> DataFrame:
     """Per key and UTC day: volume, nulls, duplicates, late arrivals and temperature range."""
-    # Whole milliseconds: arrival truncated to ms, then compared with the event time.
-    late = (F.floor(F.unix_micros(F.col(arrival_col)) / 1000) - F.col(ts_col)) > F.lit(late_after_ms)
+    late = F.unix_micros(F.col(arrival_col)) - F.col(ts_col) * 1000 > F.lit(late_after_ms * 1000)
     pairs = readings.groupBy(key, utc_day(ts_col).alias("day"), ts_col, temp_col).agg(
-        F.count(F.lit(1)).alias("__c"), F.sum(F.when(late, 1).otherwise(0)).alias("__late"))
+        F.count(F.lit(1)).alias("__c"), F.sum(F.when(late, 1).otherwise(0)).alias("__late"),
+        F.sum(F.col(temp_col).cast("decimal(28,18)")).alias("__sum"))
     return pairs.groupBy(key, "day").agg(
         F.sum("__c").cast("bigint").alias("cnt"),
         F.sum(F.when(F.col(temp_col).isNull(), F.col("__c")).otherwise(0)).cast("bigint").alias("null_cnt"),
         (F.sum("__c") - F.count(F.lit(1))).cast("bigint").alias("dup_cnt"),
         F.sum("__late").cast("bigint").alias("late_cnt"),
         F.min(temp_col).alias("min_temp"), F.max(temp_col).alias("max_temp"),
-        (F.sum(F.col(temp_col).cast("decimal(38,18)") * F.col("__c")).cast("double")
+        (F.sum("__sum").cast("double")
          / F.sum(F.when(F.col(temp_col).isNotNull(), F.col("__c")))).alias("avg_temp"),
     )
 

@@ -37,6 +37,8 @@ DEFAULT_TIME_BUCKET_MS = 600_000
 # Rows per bucket that adaptive time buckets aim at, at most and at least.
 DEFAULT_TARGET_ROWS = 1 << 20
 MIN_TARGET_ROWS = 1 << 10
+# Mean rows, of all keys together, in the slots that are counted to form buckets.
+SLOT_ROWS = 256
 
 
 @dataclass(frozen=True)
@@ -128,36 +130,34 @@ def time_bucket(ts_col: str, width_ms: int | None = None) -> Column:
 
 
 def with_adaptive_time_bucket(df: DataFrame, keys: Sequence[str], ts_col: str, name: str = "__tb",
-                              target_rows: int | None = None, min_width_ms: int = 1) -> DataFrame:
-    """Adds a bucket of ``ts_col`` whose width is chosen per key from the key's rate.
-
-    A key with ``c`` rows over a span ``s`` of the column gets buckets
-    ``s * target / c`` wide, so a busy key is cut into about ``c / target``
-    buckets of about ``target`` rows and a quiet key (under
-    ``MIN_TARGET_ROWS``) stays in one.  The
-    per-key widths come from one pre-aggregated pass and are joined back on
-    the key (broadcast by adaptive execution when the key table is small).
-    Works for any integral order column, not only times.
+                              target_rows: int | None = None) -> DataFrame:
+    """Adds a bucket of ``ts_col`` with about ``target_rows`` rows of the row's key.
+
+    Rows are counted per key and narrow slot of the column, and a key's slots are
+    gathered into buckets along the running count.  So a busy key is cut into
+    many buckets, a quiet one stays in one, and a row far away in time leaves the
+    other buckets as they were.  Rows get their bucket by a join on key and
+    slot, never on the key alone.  By default a key gets about four buckets per
+    core, of MIN_TARGET_ROWS to DEFAULT_TARGET_ROWS rows.  Works for any
+    integral order column, not only times.
     """
-    stats = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__c"), F.min(ts_col).alias("__lo"),
-                                  F.max(ts_col).alias("__hi"))
+    ends = F.percentile_approx(ts_col, F.array(F.lit(0.01), F.lit(0.99)))
+    slot_width = df.agg(F.greatest(F.lit(1), F.ceil((ends[1] - ends[0]) * SLOT_ROWS / F.count(F.lit(1))))).scalar()
+    slotted = df.withColumn("__slot", F.coalesce(F.floor(F.col(ts_col) / slot_width), F.lit(-(1 << 62))).cast("bigint"))
+    counts = slotted.groupBy(*keys, "__slot").agg(F.count(F.lit(1)).alias("__c"))
+    of_key = Window.partitionBy(*keys)
+    before = F.sum("__c").over(of_key.orderBy("__slot").rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("__c")
     if target_rows:
         target = F.lit(target_rows)
     else:
-        # Each key is sized from its own row count alone: about four buckets
-        # per core, of at least MIN_TARGET_ROWS and at most DEFAULT_TARGET_ROWS
-        # rows.  No input-wide total is needed, so nothing meets in one task.
         try:
             cores = df.sparkSession.sparkContext.defaultParallelism
         except Exception:
             cores = 8
-        per_core = F.floor(F.col("__c") / F.lit(4 * cores))
+        per_core = F.floor(F.sum("__c").over(of_key) / F.lit(4 * cores))
         target = F.least(F.lit(DEFAULT_TARGET_ROWS), F.greatest(F.lit(MIN_TARGET_ROWS), per_core))
-    width = F.greatest(F.lit(min_width_ms).cast("bigint"),
-                       F.ceil((F.col("__hi") - F.col("__lo") + F.lit(1)) * target / F.col("__c")).cast("bigint"))
-    widths = stats.select(*keys, width.alias("__w"))
-    out = df.join(widths, on=list(keys), how="inner")
-    return out.withColumn(name, F.floor(F.col(ts_col) / F.col("__w")).cast("bigint")).drop("__w")
+    buckets = counts.select(*keys, "__slot", F.floor(before / target).cast("bigint").alias(name))
+    return slotted.join(buckets, on=[*keys, "__slot"], how="inner").drop("__slot")
 
 
 def global_order_bucket(df: DataFrame, order_col: str, target_rows: int | None = None) -> Column:

@@ -37,12 +37,6 @@ def with_window(df: DataFrame, ts_col: str, size_ms: int, start: str = "window_s
     return out
 
 
-def exact_mean(col) -> Column:
-    """Mean that does not depend on summation order: the sum is taken in decimal."""
-    c = _c(col)
-    return F.sum(c.cast("decimal(38,18)")).cast("double") / F.count(c)
-
-
 def tumble_count_avg(readings: DataFrame, size_ms: int = 10_000, key: str = "id", ts_col: str = "ts_ms",
                      temp_col: str = "temperature") -> DataFrame:
     """Per key and window: rows (nulls included), mean of non-null values, exclusive end."""

@@ -6,9 +6,6 @@ Jobs never build their own cluster configuration; they take the caller's
 
 from __future__ import annotations
 
-import os
-import tempfile
-
 from pyspark.sql import SparkSession
 
 STATE_STORE_PROVIDER = (
@@ -47,33 +44,3 @@ def prepare(spark: SparkSession) -> SparkSession:
         except Exception:
             pass
     return spark
-
-
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints.
-
-    Uses ``spark.checkpoint.dir`` when the cluster sets it.  Only when it is
-    unset (tests, local runs) a fresh private folder is created and recorded
-    in the session, so every later call in this session agrees.
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = tempfile.mkdtemp(prefix="keyflux-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    try:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(root)
-    except Exception:
-        pass
-    return root
-
-
-def fresh_checkpoint(spark: SparkSession, name: str) -> str:
-    """A new, unused checkpoint location under the shared root."""
-    root = checkpoint_root(spark)
-    if "://" in root:
-        import uuid
-
-        return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
-    os.makedirs(root, exist_ok=True)
-    return tempfile.mkdtemp(prefix=f"{name}-", dir=root)

@@ -1,11 +1,11 @@
 """File sources: text lines with their line numbers, and headerless CSV tables.
 
 A text file has no order column, so ``read_lines`` numbers lines itself:
-one small aggregate counts the lines of each input partition, running
-offsets over that table (one row per partition) are broadcast back, and
-every line gets its partition's offset plus its position in the partition.
-That keeps file order exactly, unlike ``monotonically_increasing_id`` alone,
-whose values have gaps, and never moves the lines themselves.
+one small aggregate counts the lines of each block of a file, running offsets
+over that table in order of path and block start are broadcast back, and every
+line gets its block's offset plus its position in the block.  Spark reads the
+largest blocks first, so partition order is not file order.  The lines
+themselves are never moved.
 """
 
 from __future__ import annotations
@@ -14,21 +14,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-# monotonically_increasing_id puts the partition index above this bit.
-_PARTITION_SHIFT = 33
-
-
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of the text files at ``path`` as ``line_id`` (0-based, file order) and ``line``."""
-    text = spark.read.text(path).select(F.spark_partition_id().alias("__p"),
-                                        F.monotonically_increasing_id().alias("__m"), F.col("value").alias("line"))
-    counts = text.groupBy("__p").agg(F.count(F.lit(1)).alias("__c"))
-    before = Window.orderBy("__p").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("__p", F.coalesce(F.sum("__c").over(before), F.lit(0)).alias("__off"))
-    # One row per input partition: bounded by the scan's partition count, not by the lines.
-    numbered = text.join(F.broadcast(offsets), on="__p", how="inner")
-    pos = F.col("__m") - F.shiftleft(F.col("__p").cast("bigint"), _PARTITION_SHIFT)
-    return numbered.select((F.col("__off") + pos).alias("line_id"), "line")
+    block = ["__file", "__start"]
+    text = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("__file"), F.col("_metadata.file_block_start").alias("__start"),
+        F.monotonically_increasing_id().alias("__m"), F.col("value").alias("line"))
+    counts = text.groupBy(*block).agg(F.count(F.lit(1)).alias("__c"), F.min("__m").alias("__first"))
+    before = Window.orderBy(*block).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*block, "__first", F.coalesce(F.sum("__c").over(before), F.lit(0)).alias("__off"))
+    # One row per block: bounded by the number of input splits, not by the lines.
+    numbered = text.join(F.broadcast(offsets), on=block, how="inner")
+    return numbered.select((F.col("__off") + F.col("__m") - F.col("__first")).alias("line_id"), "line")
 
 
 def stream_lines(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:

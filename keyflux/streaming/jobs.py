@@ -26,12 +26,19 @@ from keyflux.sources.tables import SCHEMAS, stream_table
 from keyflux.streaming.processors import BlockBuffer, FirstArrival, RunningCount
 
 
-def run_available(writer, timeout_s: float = 600):
-    """Start a writer with ``availableNow``, wait until the input present at start is done."""
+def run_available(writer, timeout_s: float | None = None):
+    """Start a writer with ``availableNow``, wait until the input present at start is done.
+
+    Waits without a limit by default.  With ``timeout_s`` a query still at work
+    then is stopped and ``TimeoutError`` raised; a restart from its checkpoint
+    goes on where it stopped.
+    """
     q = writer.trigger(availableNow=True).start()
-    q.awaitTermination(timeout_s)
-    if q.isActive:
+    if timeout_s is None:
+        q.awaitTermination()
+    elif not q.awaitTermination(timeout_s):
         q.stop()
+        raise TimeoutError(f"the stream was still at work after {timeout_s} s")
     if q.exception():
         raise q.exception()
     return q
@@ -192,12 +199,13 @@ def window_stats_writer(messages: DataFrame, url: str, table: str, checkpoint: s
 
 def rules_writer(readings: DataFrame, rules_path: str, out_path: str, checkpoint: str):
     """Rule breaches per micro-batch; the rule table is read again for every batch,
-    so a changed rule set applies from the next batch on without a restart."""
+    so a changed rule set applies from the next batch on without a restart.
+    Each batch has its own folder, which a replay writes anew."""
 
-    def batch(df, _batch_id):
+    def batch(df, batch_id):
         rules = df.sparkSession.read.parquet(rules_path)
         joins.apply_rules(df, rules).select("seq", "id", "temperature", "rule_id", "severity") \
-            .write.mode("append").parquet(out_path)
+            .write.mode("overwrite").parquet(f"{out_path.rstrip('/')}/batch={batch_id}")
 
     return readings.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint)
 
@@ -223,9 +231,12 @@ def csv_count_avg_changelog_stream(messages: DataFrame) -> DataFrame:
     return retract_changelog_stream(valid)
 
 
-def interval_join_stream(readings: DataFrame, controls: DataFrame, lower_ms: int = 60_000, upper_ms: int = 60_000,
-                         delay: str = "1 minute") -> DataFrame:
-    """Stream-stream interval join; watermarks on both inputs bound the buffered join state."""
+def interval_join_stream(readings: DataFrame, controls: DataFrame, delay: str, lower_ms: int = 60_000,
+                         upper_ms: int = 60_000) -> DataFrame:
+    """Stream-stream interval join; watermarks on both inputs bound the buffered join state.
+
+    Rows later than ``delay`` are lost, so it must cover the inputs' lateness.
+    """
     r = (readings.select(F.col("seq").alias("reading_seq"), F.col("id").alias("r_id"), F.col("ts_ms").alias("reading_ts_ms"),
                          "temperature", F.timestamp_millis("ts_ms").alias("r_time"))
          .withWatermark("r_time", delay))
@@ -242,7 +253,7 @@ def interval_join_stream(readings: DataFrame, controls: DataFrame, lower_ms: int
 
 # Event-time timers and late data ----------------------------------------------
 
-def keyed_timers_stream(readings: DataFrame, delay_ms: int = 10, watermark_delay: str = "8 hours") -> DataFrame:
+def keyed_timers_stream(readings: DataFrame, watermark_delay: str, delay_ms: int = 10) -> DataFrame:
     """Per reading, the id's length; per distinct ``(id, ts + delay)``, one timer firing.
 
     Timers fire when the event-time watermark passes them; to flush the last

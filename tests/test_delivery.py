@@ -191,7 +191,7 @@ def test_keyed_timers_stream(spark, sf001):
     # A far-future row, made up for the test, moves the watermark past every real timer.
     end = spark.createDataFrame([(10**9, "~end", 4 * 10**12, None, None)], r.schema)
     end.coalesce(1).write.mode("append").parquet(src)
-    out = jobs.keyed_timers_stream(jobs.source(spark, src, "readings"), 10, watermark_delay="400 hours")
+    out = jobs.keyed_timers_stream(jobs.source(spark, src, "readings"), "400 hours")
     jobs.run_available(out.writeStream.format("memory").queryName("timers").outputMode("append")
                        .option("checkpointLocation", os.path.join(root, "ckpt")))
     t = spark.table("timers").where("id <> '~end'")

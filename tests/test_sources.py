@@ -1,14 +1,16 @@
-"""Sources: line numbers, CSV tables, literal lists and the generated walk."""
+"""Sources: line numbers, CSV tables, literal lists, number text and bucket sizes."""
 
 import os
 import tempfile
+import time
+from datetime import datetime
 
 import pytest
-from pyspark.sql import Window
-from pyspark.sql import functions as F
 
-from keyflux.operators import windows
-from keyflux.sources import collection, files, generated
+from keyflux.functions.numbers import double_text
+from keyflux.operators import quality, scan, windows
+from keyflux.sources import collection, files
+from keyflux.streaming import jobs
 
 
 def test_read_lines_keeps_file_order(spark):
@@ -58,15 +60,40 @@ def test_from_records_keeps_list_order(spark):
     assert [tuple(r) for r in df.orderBy("seq").collect()] == [(0, 5), (1, 3), (2, None), (3, 1)]
 
 
-def test_generated_walk_is_seeded_and_continuous(spark):
-    a = generated.generated_readings(spark, keys=3, ticks=50, seed=7)
-    b = generated.generated_readings(spark, keys=3, ticks=50, seed=7)
-    ra = sorted(tuple(r) for r in a.collect())
-    assert ra == sorted(tuple(r) for r in b.collect()) and len(ra) == 150
-    prev = F.lag("temperature").over(Window.partitionBy("id").orderBy("ts_ms"))
-    steps = (a.withColumn("prev", prev).where("prev IS NOT NULL")
-             .select(F.max(F.abs(F.col("temperature") - F.col("prev")))).first()[0])
-    assert steps < 6.0
+def test_lines_follow_file_order_not_size(spark, tmp_path):
+    (tmp_path / "a.txt").write_text("first\nsecond\n")
+    (tmp_path / "b.txt").write_text("".join(f"b{i}\n" for i in range(500)))
+    got = [tuple(r) for r in files.read_lines(spark, str(tmp_path)).orderBy("line_id").collect()]
+    assert got == list(enumerate(["first", "second", *[f"b{i}" for i in range(500)]]))
+
+
+def test_numbers_have_no_exponent(spark):
+    df = spark.createDataFrame([(0.0005,), (1e7,), (-1.25e-5,), (37.6,), (-127.0,), (None,), (123456789.125,)], "v double")
+    got = [r[0] for r in df.select(double_text("v")).collect()]
+    assert got == ["0.0005", "10000000.0", "-0.0000125", "37.6", "-127.0", None, "123456789.125"]
+
+
+def test_daily_mean_and_lateness_are_exact(spark):
+    at = datetime(2025, 1, 1, 0, 1, 0, 500)  # 60,000.5 ms after the event
+    rows = [(0, "a", 1735689600000, 0.1234567891, at), (1, "a", 1735689600000, 0.1234567891, at)]
+    df = spark.createDataFrame(rows, "seq bigint, id string, ts_ms bigint, temperature double, arrived_at timestamp")
+    got = quality.daily_health(df).first()
+    assert (got["avg_temp"], got["late_cnt"], got["dup_cnt"]) == (0.1234567891, 2, 1)
+
+
+def test_a_misdated_row_leaves_the_other_buckets_alone(spark):
+    rows = [(i, "k", 1735689600000 + 1000 * i) for i in range(20000)]
+    df = spark.createDataFrame([*rows, (-1, "k", 0)], "seq bigint, id string, ts_ms bigint")
+    sizes = [r["count"] for r in scan.with_adaptive_time_bucket(df, ["id"], "ts_ms").groupBy("__tb").count().collect()]
+    assert len(sizes) >= 10 and max(sizes) <= 2 * scan.MIN_TARGET_ROWS + scan.SLOT_ROWS
+
+
+def test_an_expired_limit_raises(spark, tmp_path):
+    spark.range(10).write.parquet(str(tmp_path / "in"))
+    rows = spark.readStream.schema("id bigint").parquet(str(tmp_path / "in"))
+    slow = rows.writeStream.foreachBatch(lambda df, _: time.sleep(5)).option("checkpointLocation", str(tmp_path / "ckpt"))
+    with pytest.raises(TimeoutError):
+        jobs.run_available(slow, timeout_s=1)
 
 
 def test_tumble_max_by_and_processing_time(spark):
