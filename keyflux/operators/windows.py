@@ -38,12 +38,17 @@ def with_window(df: DataFrame, ts_col: str, size_ms: int, start: str = "window_s
 
 
 def tumble_count_avg(readings: DataFrame, size_ms: int = 10_000, key: str = "id", ts_col: str = "ts_ms",
-                     temp_col: str = "temperature") -> DataFrame:
-    """Per key and window: rows (nulls included), mean of non-null values, exclusive end."""
-    w = with_window(readings.select(key, ts_col, temp_col), ts_col, size_ms)
-    return (w.groupBy(key, "window_start")
+                     temp_col: str = "temperature", delay: str = "2 seconds") -> DataFrame:
+    """Per key and window: rows (nulls included), mean of non-null values, exclusive end.
+
+    On a stream the event time carries a watermark of ``delay``: windows are
+    emitted, and their state dropped, once it has passed them, and rows later
+    than that are lost.  A batch keeps all rows.
+    """
+    w = readings.select(key, F.timestamp_millis(ts_col).alias("event_time"), temp_col).withWatermark("event_time", delay)
+    return (w.groupBy(key, F.window("event_time", f"{size_ms} milliseconds").alias("__w"))
             .agg(F.count(F.lit(1)).alias("cnt"), F.avg(temp_col).alias("avg_temp"))
-            .select(key, "cnt", "avg_temp", (F.col("window_start") + F.lit(size_ms)).alias("window_end")))
+            .select(key, "cnt", "avg_temp", F.unix_millis("__w.end").alias("window_end")))
 
 
 def tumble_values(readings: DataFrame, size_ms: int = 10_000, key: str = "id", ts_col: str = "ts_ms",

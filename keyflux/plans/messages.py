@@ -8,7 +8,7 @@ fails on a bad record.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflux.functions import records
@@ -16,6 +16,7 @@ from keyflux.functions.numbers import decimal_text_to_double, double_text
 from keyflux.functions.text import split_fields
 from keyflux.operators import parsing
 from keyflux.operators.windows import with_window
+from keyflux.sinks import kafka
 from keyflux.sources.tables import sensor_messages
 
 CSV_TOPIC = "sensor-csv"
@@ -62,6 +63,17 @@ v AS (SELECT * FROM p WHERE len(fl) >= 3 AND ts_ms IS NOT NULL AND temperature I
 PARSE_READINGS_STRICT_SQL = _DISTINCT_CSV + "SELECT topic, part_no, msg_offset, id, ts_ms, temperature FROM v"
 
 
+def valid_where(spark: SparkSession, base_dir: str, condition: Column, topic: str = CSV_TOPIC) -> DataFrame:
+    """Distinct valid CSV records that meet ``condition``.
+
+    Landed copies are equal, so they are filtered first and only what is left
+    is shuffled to remove copies.
+    """
+    m = sensor_messages(spark, base_dir).where(F.col("topic") == topic).select(*KEY, "payload")
+    valid = parsing.valid_readings(parsing.parse_readings_checked(m)).select(*KEY, "id", "ts_ms", "temperature")
+    return parsing.distinct_records(valid.where(condition))
+
+
 def parse_readings_lenient(spark: SparkSession, base_dir: str, topic: str = CSV_TOPIC) -> DataFrame:
     recs = topic_records(spark, base_dir, topic).select(*KEY, "payload")
     return parsing.parse_readings_lenient(recs).select(*KEY, "id", "ts_ms", "temperature", "valid")
@@ -78,8 +90,7 @@ CSV_GROUP_COUNT_AVG_SQL = _DISTINCT_CSV + "SELECT id, count(*) AS cnt, avg(tempe
 
 def csv_filter_to_csv(spark: SparkSession, base_dir: str, target: str = "sensor_3") -> DataFrame:
     """Valid records of one sensor; ``keyflux.sinks.files.write_csv`` writes (id, temperature)."""
-    v = parse_readings_strict(spark, base_dir)
-    return v.where(F.col("id") == target).select(*KEY, "id", "temperature")
+    return valid_where(spark, base_dir, F.col("id") == target).select(*KEY, "id", "temperature")
 
 
 CSV_FILTER_TO_CSV_SQL = _DISTINCT_CSV + """
@@ -89,9 +100,9 @@ SELECT topic, part_no, msg_offset, id, temperature FROM v WHERE id = 'sensor_3'
 
 def filter_threshold(spark: SparkSession, base_dir: str, t: float = 37.0) -> DataFrame:
     """Raw CSV lines whose third field, read as a number, is above ``t``."""
-    recs = topic_records(spark, base_dir).select(*KEY, "payload")
+    recs = sensor_messages(spark, base_dir).where(F.col("topic") == CSV_TOPIC).select(*KEY, "payload")
     third = decimal_text_to_double(F.trim(F.get(split_fields(F.col("payload")), 2)))
-    return recs.where(third > t).select(*KEY, F.col("payload").alias("line"))
+    return parsing.distinct_records(recs.where(third > t)).select(*KEY, F.col("payload").alias("line"))
 
 
 FILTER_THRESHOLD_SQL = _DISTINCT_CSV + """
@@ -117,10 +128,15 @@ def sensor_file_to_topic(spark: SparkSession, base_dir: str, style: str = record
 
 def topic_csv_filter_etl(spark: SparkSession, base_dir: str, target: str = "sensor_3") -> DataFrame:
     """``id,temperature`` messages of one sensor, for topic-to-topic ETL."""
-    v = parse_readings_strict(spark, base_dir).where(F.col("id") == target)
+    v = valid_where(spark, base_dir, F.col("id") == target)
     return v.select(*KEY, F.concat(F.col("id"), F.lit(","), double_text("temperature")).alias("value"))
 
 
+def topic_frame(values: DataFrame, topic: str, key: Column | None = None) -> DataFrame:
+    """Messages of a job's ``value`` column for ``keyflux.sinks.kafka.write_batch`` or ``write_stream``."""
+    return kafka.messages(values, F.col("value"), key, topic)
+
+
 def topic_count_avg_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Final documents of the per-sensor count and mean index (one per id)."""
     v = parse_readings_strict(spark, base_dir)

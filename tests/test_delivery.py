@@ -7,10 +7,11 @@ import tempfile
 from pyspark.sql import functions as F
 
 from keyflux.operators import aggregates
+from keyflux.operators.windows import tumble_count_avg
 from keyflux.plans import delivery, joins, messages, readings, state, windows
 from keyflux.sinks import console, files, jdbc
 from keyflux.streaming import jobs
-from keyflux.streaming.replay import write_replay_files
+from tests.replay import write_replay_files
 from tests import recording
 
 DERBY = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
@@ -210,3 +211,26 @@ def test_lateness_stream_equals_batch(spark, sf001):
     late = spark.read.parquet(paths["late"]).select("seq")
     want = windows.late_side_output(spark, sf001).where("cls = 'too_late'").select("seq")
     assert _rows(late) == _rows(want)
+
+
+def test_window_means_as_an_append_stream_equal_the_batch(spark, sf001):
+    root = tempfile.mkdtemp(prefix="means-")
+    src = os.path.join(root, "src")
+    r = spark.read.parquet(f"{sf001}/readings.parquet")
+    write_replay_files(r, src, "seq", 3)
+    # A far-future row, made up for the test, closes every real window.
+    end = spark.createDataFrame([(10**9, "~end", 4 * 10**12, None, None)], r.schema)
+    end.coalesce(1).write.mode("append").parquet(src)
+    out = tumble_count_avg(jobs.source(spark, src, "readings"), delay="400 hours")
+    jobs.run_available(out.writeStream.format("memory").queryName("window_means").outputMode("append")
+                       .option("checkpointLocation", os.path.join(root, "ckpt")))
+    assert _rows(spark.table("window_means").where("id <> '~end'")) == _rows(tumble_count_avg(r))
+
+
+def test_topic_frames_carry_topic_key_and_value(spark, sf001):
+    text = messages.sensor_file_to_topic(spark, sf001)
+    frame = messages.topic_frame(text, "sensor-text")
+    assert frame.columns == ["key", "value", "topic"]
+    assert _rows(frame.select("value")) == _rows(text.select("value"))
+    assert [tuple(r) for r in frame.select("key", "topic").distinct().collect()] == [(None, "sensor-text")]
+    assert messages.topic_frame(text, "t", F.col("topic")).where("key IS NULL").count() == 0

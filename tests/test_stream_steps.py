@@ -7,7 +7,7 @@ import pytest
 
 from keyflux.plans import state, windows
 from keyflux.streaming import jobs
-from keyflux.streaming.replay import write_replay_files
+from tests.replay import write_replay_files
 
 
 @pytest.fixture(scope="module")

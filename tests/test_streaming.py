@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from keyflux.plans import delivery, messages, quality, state, text
 from keyflux.sinks import jdbc
 from keyflux.streaming import jobs
-from keyflux.streaming.replay import write_replay_files
+from tests.replay import write_replay_files
 from tests import recording
 
 
