@@ -3,8 +3,11 @@
 A byte goes if any run of 50 bytes that covers it also starts in a document with
 a smaller id.  Equal runs must meet in one task, yet no task can hold all texts, so
 runs are dealt out by content: each belongs to the smallest hash of the
-18-byte sequences inside it, its anchor.  Neighbouring runs mostly share their
-anchor and travel as one piece of up to 82 bytes.
+26-byte sequences inside it, its anchor.  Neighbouring runs mostly share their
+anchor and travel as one piece of up to 74 bytes.
+
+Most anchors stand in one document only.  So the hashes travel first, and then
+only pieces around anchors that at least two documents have.
 
 Of equal pieces in one batch of documents only those of the smallest id travel;
 the others are known to be repeated.  So a passage in a third of all documents
@@ -27,8 +30,7 @@ from keyflux.llm.burrows_wheeler import equal_prefixes
 from keyflux.sources.tables import read_table
 
 RUN = 50  # bytes
-ANCHOR = 18
-REACH = RUN - ANCHOR  # an anchor starts at most so far into its run
+ANCHOR = 26
 BATCH_BYTES = 1 << 22
 BUCKET_BYTES = 1 << 22
 PLACE_BITS = 32
@@ -36,17 +38,21 @@ PLACE_BITS = 32
 
 def _anchors(data: np.ndarray) -> np.ndarray:
     """For each run of bytes, its anchor: hash in the upper bits, place in the lower; the first of equal ones."""
-    h = data.astype(np.uint64) + np.uint64(1)
-    size, factor = 1, np.uint64(0x9E3779B97F4A7C15)
-    with np.errstate(over="ignore"):
-        while size < 16:
-            h = h[:-size] * factor + h[size:]
-            h ^= h >> np.uint64(29)
-            size, factor = size * 2, factor * np.uint64(0xBF58476D1CE4E5B9)
-        pair = data.astype(np.uint64)
-        h = (h[: len(data) - ANCHOR + 1] + (pair[16:-1] << np.uint64(8) | pair[17:])) * np.uint64(0x94D049BB133111EB)
-    low = h >> np.uint64(PLACE_BITS) << np.uint64(PLACE_BITS) | np.arange(len(h), dtype=np.uint64)
-    for step in (1, 2, 4, 8, 16, 1):  # the smallest of 2, 4, 8, 16, 32 and then 33 neighbours
+    h = data.astype(np.uint64)
+    parts, size, factor = [], 1, np.uint64(0x9E3779B97F4A7C15)
+    while size < 16:
+        h = h[:-size] * factor + h[size:]
+        h ^= h >> np.uint64(29)
+        size, factor = size * 2, factor ^ np.uint64(size << 40)
+        parts.append(h)
+    pair, eight, sixteen = parts[0], parts[2], parts[3]
+    n = len(data) - ANCHOR + 1
+    h = (sixteen[:n] * factor + eight[16 : 16 + n]) * factor + pair[24 : 24 + n]
+    h ^= h >> np.uint64(31)
+    h *= np.uint64(0x94D049BB133111EB)
+    h &= np.uint64((1 << 64) - (1 << PLACE_BITS))
+    low = h | np.arange(n, dtype=np.uint64)
+    for step in (1, 2, 4, 8, 9):  # the smallest of 2, 4, 8, 16 and then 25 neighbours
         low = np.minimum(low[:-step], low[step:])
     return low
 
@@ -81,23 +87,81 @@ def _packed(values: np.ndarray | bytes) -> bytes:
     return pa.compress(bytes(values), "zstd", asbytes=True)
 
 
+def _parts(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, bytes, np.ndarray]]:
+    """Documents in order of their ids, with their joined bytes and the size of each."""
+    for batch in batches:
+        batch = batch.dropna(subset=["id", "text"]).sort_values("id", kind="stable")
+        texts = [t.encode() for t in batch["text"]]
+        lengths = np.array([len(t) for t in texts], np.int64)
+        number = np.cumsum(lengths) // BATCH_BYTES
+        for p in np.unique(number):
+            own = np.flatnonzero(number == p)
+            yield batch.iloc[own], b"".join(texts[i] for i in own), lengths[own]
+
+
+def _by_bucket(bucket: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    order = np.argsort(bucket, kind="stable")
+    cuts = np.flatnonzero(np.diff(bucket[order], prepend=-1))
+    for own in np.split(order, cuts[1:]) if len(order) else ():
+        yield int(bucket[own[0]]), own
+
+
+def _anchors_of(buckets: int):
+    """A function from batches of documents to packed rows of anchors and their documents.
+
+    An anchor that several documents of a batch have travels once to its bucket
+    (``known`` 0).  That these documents share it is known, and goes to any bucket.
+    """
+
+    def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for docs, data, sizes in _parts(batches):
+            anchor, text, _, _ = cut_pieces(np.frombuffer(data, np.uint8), sizes)
+            owner = docs["id"].to_numpy(np.int64)[text]
+            order = np.argsort(anchor, kind="stable")  # owners stay in order
+            anchor, owner = anchor[order], owner[order]
+            first = np.flatnonzero(np.diff(anchor, prepend=-1))
+            last = np.append(first[1:], len(anchor)) - 1
+            shared = np.repeat(owner[first] != owner[last], last - first + 1)
+            rows = []
+            for known, chosen, deal in ((0, first, anchor), (1, np.flatnonzero(shared), owner)):
+                for bucket, own in _by_bucket(deal[chosen] % buckets):
+                    own = chosen[own]
+                    own = own[np.argsort(owner[own], kind="stable")]
+                    rows.append((bucket, known, len(own), _packed(anchor[own].astype(np.uint32)), _packed(owner[own])))
+            yield pd.DataFrame(rows, columns=["bucket", "known", "count", "anchors", "owners"])
+
+    return gather
+
+
+def _shared(rows: pd.DataFrame) -> pd.DataFrame:
+    """Documents and their anchors that another document has too."""
+    anchor, owner = (
+        np.concatenate([np.frombuffer(pa.decompress(x, n * kind().itemsize, "zstd"), kind) for x, n in zip(rows[name], rows["count"])])
+        for name, kind in (("anchors", np.uint32), ("owners", np.int64))
+    )
+    known = np.repeat(rows["known"].to_numpy() == 1, rows["count"])
+    _, group, count = np.unique(anchor[~known], return_inverse=True, return_counts=True)
+    told = known.copy()
+    told[~known] = count[group] > 1
+    # One that its batch alone shares is met once here, but known there for all of its documents.
+    return pd.DataFrame({"id": owner[told], "anchor": anchor[told].astype(np.int64)})
+
+
 def _pieces_of(buckets: int):
     """A function from batches of documents to packed rows: pieces by bucket, and spans already known to repeat.
 
-    A row of spans has no ``bytes``; it goes to any bucket.
+    Only pieces around the documents' ``anchors`` count.  A row of spans has no
+    ``bytes``; it goes to any bucket.
     """
 
     def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            batch = batch.sort_values("id", kind="stable")
-            texts = [t.encode() for t in batch["text"]]
-            ids, lengths = batch["id"].to_numpy(), np.array([len(t) for t in texts], np.int64)
-            part = np.cumsum(lengths) // BATCH_BYTES
-            for p in np.unique(part):
-                yield work(ids[part == p], b"".join(t for t, q in zip(texts, part) if q == p), lengths[part == p])
-
-    def work(ids: np.ndarray, data: bytes, sizes: np.ndarray) -> pd.DataFrame:
+        for docs, data, sizes in _parts(b[b["anchors"].notna()] for b in batches):
+            yield work(docs["id"].to_numpy(np.int64), data, sizes, np.concatenate(docs["anchors"].to_list()))
+
+    def work(ids: np.ndarray, data: bytes, sizes: np.ndarray, anchors: np.ndarray) -> pd.DataFrame:
         anchor, text, start, end = cut_pieces(np.frombuffer(data, np.uint8), sizes)
+        shared = np.isin(anchor, anchors)
+        anchor, text, start, end = anchor[shared], text[shared], start[shared], end[shared]
         owner, first_of = ids[text], {}
         pieces = [data[a:b] for a, b in zip(start.tolist(), end.tolist())]
         first = np.array([first_of.setdefault(p, i) for p, i in zip(pieces, owner.tolist())], np.int64)
@@ -109,14 +173,10 @@ def _pieces_of(buckets: int):
             if part.size:
                 rows.append((int(part[0, 0] % buckets), part.shape[1], _packed(part), None))
         travel = np.flatnonzero(~known)
-        bucket = anchor[travel] % buckets
-        order = np.argsort(bucket, kind="stable")
-        travel, bucket = travel[order], bucket[order]
-        cuts = np.flatnonzero(np.diff(bucket, prepend=-1))
-        for a, b in zip(cuts, [*cuts[1:], len(travel)]):
-            own = travel[a:b]
+        for bucket, own in _by_bucket(anchor[travel] % buckets):
+            own = travel[own]
             numbers = np.stack([anchor[own], owner[own], start[own], (end - start)[own]])
-            rows.append((int(bucket[a]), b - a, _packed(numbers), _packed(b"".join(pieces[i] for i in own))))
+            rows.append((bucket, len(own), _packed(numbers), _packed(b"".join(pieces[i] for i in own))))
         return pd.DataFrame(rows, columns=["bucket", "count", "numbers", "bytes"])
 
     return gather
@@ -177,9 +237,17 @@ def _meet(rows: pd.DataFrame) -> pd.DataFrame:
 
 def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id`` and ``spans`` of every document with bytes to remove; a span is start << 32 | end, and spans may overlap."""
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).dropna()
-    total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    packed = rows.mapInPandas(_pieces_of(total // BUCKET_BYTES + 1), "bucket long, count long, numbers binary, bytes binary")
+    rows = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
+    total = rows.agg(F.sum(F.octet_length("_text"))).first()[0] or 0
+    buckets = total // BUCKET_BYTES + 1
+    named = rows.select(F.col("_id").cast("long").alias("id"), F.col("_text").alias("text"))
+    sent = named.mapInPandas(_anchors_of(buckets), "bucket long, known int, count long, anchors binary, owners binary")
+    shared = sent.groupBy("bucket").applyInPandas(_shared, "id long, anchor long")
+    anchors = shared.groupBy("id").agg(F.collect_list("anchor").alias("anchors"))
+    told = rows.join(anchors, F.col("_id") == F.col("id"), "left").select(
+        F.col("_id").cast("long").alias("id"), F.when(F.col("anchors").isNotNull(), F.col("_text")).alias("text"), "anchors"
+    )
+    packed = told.mapInPandas(_pieces_of(buckets), "bucket long, count long, numbers binary, bytes binary")
     return packed.groupBy("bucket").applyInPandas(_meet, "id long, span long").groupBy("id").agg(F.collect_list("span").alias("spans"))
 
 
