@@ -224,7 +224,9 @@ def test_window_means_as_an_append_stream_equal_the_batch(spark, sf001):
     out = tumble_count_avg(jobs.source(spark, src, "readings"), delay="400 hours")
     jobs.run_available(out.writeStream.format("memory").queryName("window_means").outputMode("append")
                        .option("checkpointLocation", os.path.join(root, "ckpt")))
-    assert _rows(spark.table("window_means").where("id <> '~end'")) == _rows(tumble_count_avg(r))
+    means = F.round("avg_temp", 9).alias("avg_temp")  # the order of a sum shows in its last digits
+    got = spark.table("window_means").where("id <> '~end'")
+    assert _rows(got.withColumn("avg_temp", means)) == _rows(tumble_count_avg(r).withColumn("avg_temp", means))
 
 
 def test_topic_frames_carry_topic_key_and_value(spark, sf001):
