@@ -30,7 +30,7 @@ SENSOR_DAILY_HEALTH_SQL = """
 SELECT id, CAST(make_timestamp(ts_ms * 1000) AS DATE) AS day, count(*) AS cnt,
        count(*) - count(temperature) AS null_cnt,
        count(*) - count(DISTINCT (ts_ms, temperature)) AS dup_cnt,
-       sum(CASE WHEN CAST(floor(epoch_us(arrived_at) / 1000) AS BIGINT) - ts_ms > 60000 THEN 1 ELSE 0 END) AS late_cnt,
+       sum(CASE WHEN epoch_us(arrived_at) - ts_ms * 1000 > 60000000 THEN 1 ELSE 0 END) AS late_cnt,
        min(temperature) AS min_temp, max(temperature) AS max_temp, avg(temperature) AS avg_temp
 FROM readings GROUP BY 1, 2
 """
