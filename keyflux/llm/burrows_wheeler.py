@@ -1,11 +1,11 @@
 """Find equal substrings of many short strings by merging Burrows-Wheeler transforms.
 
 The strings are cut into shards.  Each shard sorts its own suffixes once and keeps
-the character before each, its transform.  The transforms are merged without
+the two characters before each, its transform.  The transforms are merged without
 sorting suffixes again: an interleave says from which shard each row of the
-merged order comes, and each pass through the transforms refines it by one more
-character.  Two neighbouring rows that no pass has separated share a prefix as
-long as the number of passes.
+merged order comes, and each pass through the transforms refines it by two more
+characters.  Two neighbouring rows that no pass has separated share a prefix of
+twice as many characters as there were passes.
 """
 
 from __future__ import annotations
@@ -13,29 +13,30 @@ from __future__ import annotations
 import numpy as np
 
 SHARD_STRINGS = 1000
+STEP = 2  # characters a pass
 
 
 def _transform(strings: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The transform of a shard (0 before a string's start), and the place of each sorted suffix.
+    """The transform of a shard (0 where fewer than two characters stand before), and the place of each sorted suffix.
 
-    Places count the characters of all strings, with one more after each string.
+    Places count the characters of all strings, with two more after each string.
     The bytes must lie between 1 and 255.  Equal suffixes keep the strings' order.
     """
-    width = max(map(len, strings)) + 1
-    lengths = np.fromiter(map(len, strings), np.int64, len(strings))
+    width = -(-(max(map(len, strings)) + STEP) // 8) * 8
+    lengths = np.fromiter(map(len, strings), np.int64, len(strings)) + STEP
     table = np.array(strings, f"S{2 * width}").view(np.uint8).reshape(len(strings), -1)
     suffixes = np.lib.stride_tricks.sliding_window_view(table, width, axis=1)[:, :width]
-    row, column = np.nonzero(np.arange(width) <= lengths[:, None])
+    row, column = np.nonzero(np.arange(width) < lengths[:, None])
     order = np.argsort(np.ascontiguousarray(suffixes[row, column]).view(f"S{width}").ravel(), kind="stable")
-    before = np.where(column > 0, table[row, column - 1], 0)
-    return before[order].astype(np.uint8), order
+    before = table[row, column - 2].astype(np.uint16) << 8 | table[row, column - 1]
+    return np.where(column < STEP, 0, before)[order].astype(np.uint16), order
 
 
 def equal_prefixes(strings: list[bytes], depth: int) -> np.ndarray:
     """A group number for each place in the strings, equal for suffixes whose first ``depth`` bytes are equal.
 
-    Places count as in ``_transform``.  Numbers of suffixes shorter than
-    ``depth`` mean nothing.
+    Places count the characters of all strings, with one more after each string.
+    Numbers of suffixes shorter than ``depth`` mean nothing.
     """
     shards = [strings[i : i + SHARD_STRINGS] for i in range(0, len(strings), SHARD_STRINGS)]
     transforms, orders = zip(*map(_transform, shards))
@@ -43,11 +44,11 @@ def equal_prefixes(strings: list[bytes], depth: int) -> np.ndarray:
     firsts = np.cumsum([0, *sizes[:-1]])
     merged = np.concatenate(transforms)
     # Rows that start at a string's end come first and stay in the order of the strings.
-    ends = np.repeat(np.arange(len(shards), dtype=np.uint16), [len(s) for s in shards])
+    ends = np.repeat(np.arange(len(shards), dtype=np.uint16), [STEP * len(s) for s in shards])
     shard = np.repeat(np.arange(len(shards), dtype=np.uint16), sizes)
     group = np.zeros(len(merged), np.int64)
     row = np.arange(len(merged))
-    for _ in range(depth):
+    for _ in range(depth // STEP):
         letters = merged[row]
         order = np.argsort(letters, kind="stable")[len(ends) :]
         shard = np.concatenate([ends, shard[order]])
@@ -60,4 +61,8 @@ def equal_prefixes(strings: list[bytes], depth: int) -> np.ndarray:
     places = np.concatenate([order + first for order, first in zip(orders, firsts)])
     out = np.empty_like(group)
     out[places[row]] = group
-    return out
+    if depth % STEP:  # the last character of an odd depth
+        letters = np.frombuffer(b"".join(s + bytes(STEP) for s in strings) + bytes(depth), np.uint8)
+        out = np.unique(out * 256 + letters[depth - 1 :][: len(out)], return_inverse=True)[1]
+    spare = np.cumsum(np.fromiter(map(len, strings), np.int64, len(strings)) + STEP) - 1
+    return np.delete(out, spare)

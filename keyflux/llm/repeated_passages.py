@@ -2,9 +2,9 @@
 
 A byte goes if any run of 50 bytes that covers it also starts in a document with
 a smaller id.  Equal runs must meet in one task, yet no task can hold all texts, so
-runs are dealt out by content: each belongs to the smallest hash of the
-26-byte sequences inside it, its anchor.  Neighbouring runs mostly share their
-anchor and travel as one piece of up to 74 bytes.
+runs are dealt out by content.  The 26-byte sequence of the smallest hash inside a
+run, with the 12 bytes on its longer side, is the run's anchor.  Neighbouring runs
+mostly share their anchor and travel as one piece of up to 62 bytes.
 
 Most anchors stand in one document only.  So the hashes travel first, and then
 only pieces around anchors that at least two documents have.
@@ -30,14 +30,19 @@ from keyflux.llm.burrows_wheeler import equal_prefixes
 from keyflux.sources.tables import read_table
 
 RUN = 50  # bytes
-ANCHOR = 26
+CORE = 26
+SIDE = (RUN - CORE) // 2  # every run has this many bytes on at least one side of its core
 BATCH_BYTES = 1 << 22
 BUCKET_BYTES = 1 << 22
+MERGED_PIECES = 4000  # merged at once, so that a merge works in the processor's cache; one anchor's may be more
 PLACE_BITS = 32
 
 
-def _anchors(data: np.ndarray) -> np.ndarray:
-    """For each run of bytes, its anchor: hash in the upper bits, place in the lower; the first of equal ones."""
+def _cores(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each run of bytes, its core: hash in the upper bits, place in the lower; the first of equal ones.
+
+    With it a hash of the 16 bytes from each place on.
+    """
     h = data.astype(np.uint64)
     parts, size, factor = [], 1, np.uint64(0x9E3779B97F4A7C15)
     while size < 16:
@@ -46,7 +51,7 @@ def _anchors(data: np.ndarray) -> np.ndarray:
         size, factor = size * 2, factor ^ np.uint64(size << 40)
         parts.append(h)
     pair, eight, sixteen = parts[0], parts[2], parts[3]
-    n = len(data) - ANCHOR + 1
+    n = len(data) - CORE + 1
     h = (sixteen[:n] * factor + eight[16 : 16 + n]) * factor + pair[24 : 24 + n]
     h ^= h >> np.uint64(31)
     h *= np.uint64(0x94D049BB133111EB)
@@ -54,22 +59,28 @@ def _anchors(data: np.ndarray) -> np.ndarray:
     low = h | np.arange(n, dtype=np.uint64)
     for step in (1, 2, 4, 8, 9):  # the smallest of 2, 4, 8, 16 and then 25 neighbours
         low = np.minimum(low[:-step], low[step:])
-    return low
+    return low, sixteen
 
 
 def cut_pieces(data: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Anchor hash, text number, start and end of each piece of texts that stand one after the other in ``data``."""
     if len(data) < RUN:
         return (np.zeros(0, np.int64),) * 4
-    low = _anchors(data)
+    low, sixteen = _cores(data)
     text = np.repeat(np.arange(len(sizes)), sizes)
     starts = np.flatnonzero(text[: len(low)] == text[RUN - 1 :])  # runs within one text
     if not len(starts):
         return (np.zeros(0, np.int64),) * 4
     low, text = low[starts], text[starts]
-    new = np.flatnonzero(np.append(True, (low[1:] != low[:-1]) | (text[1:] != text[:-1])))
+    core = (low & np.uint64((1 << PLACE_BITS) - 1)).astype(np.int64)
+    left = core - starts >= SIDE
+    new = np.flatnonzero(np.append(True, (core[1:] != core[:-1]) | (left[1:] != left[:-1]) | (text[1:] != text[:-1])))
     last = np.append(new[1:], len(starts)) - 1
-    return (low[new] >> np.uint64(PLACE_BITS)).astype(np.int64), text[new], starts[new], starts[last] + RUN
+    at = core[new] - SIDE * left[new]
+    factor = np.uint64(0x9E3779B97F4A7C15)
+    anchor = (sixteen[at] * factor + sixteen[at + 16]) * factor + sixteen[at + CORE + SIDE - 16]
+    anchor = (anchor ^ (anchor >> np.uint64(31))) * np.uint64(0x94D049BB133111EB)
+    return (anchor >> np.uint64(PLACE_BITS)).astype(np.int64), text[new], starts[new], starts[last] + RUN
 
 
 def _joined(owner: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -195,14 +206,17 @@ def repeated_runs(anchor: np.ndarray, owner: np.ndarray, start: np.ndarray, piec
     anchor_of = np.zeros(len(strings), np.int64)
     anchor_of[text] = anchor
     _, group, count = np.unique(anchor_of, return_inverse=True, return_counts=True)
-    varied = np.flatnonzero(count[group] > 1)  # only pieces around one anchor can have runs in common
-    if len(varied):
-        shifted = [(np.frombuffer(strings[i], np.uint8) + 1).astype(np.uint8).tobytes() for i in varied]
+    varied = np.argsort(group, kind="stable")
+    varied = varied[count[group[varied]] > 1]  # only pieces around one anchor can have runs in common
+    ends = np.flatnonzero(np.diff(group[varied], append=-1)) + 1
+    cuts = ends[np.flatnonzero(np.diff(ends // MERGED_PIECES, append=-1))]
+    for near in np.split(varied, cuts[:-1]) if len(varied) else ():
+        shifted = [(np.frombuffer(strings[i], np.uint8) + 1).astype(np.uint8).tobytes() for i in near]
         equal = equal_prefixes(shifted, RUN)
         sizes = np.array([len(s) + 1 for s in shifted])
-        inside = np.arange(runs[varied].sum()) - np.repeat(np.cumsum(runs[varied]) - runs[varied], runs[varied])
-        group = equal[np.repeat(np.cumsum(sizes) - sizes, runs[varied]) + inside]
-        place = np.repeat(begin[varied], runs[varied]) + inside
+        inside = np.arange(runs[near].sum()) - np.repeat(np.cumsum(runs[near]) - runs[near], runs[near])
+        group = equal[np.repeat(np.cumsum(sizes) - sizes, runs[near]) + inside]
+        place = np.repeat(begin[near], runs[near]) + inside
         lowest = np.full(group.max() + 1, np.iinfo(np.int64).max)
         np.minimum.at(lowest, group, smallest[place])
         smallest[place] = lowest[group]
