@@ -2,9 +2,9 @@
 
 The strings are cut into shards.  Each shard sorts its own suffixes once and keeps
 the two characters before each, its transform.  The transforms are merged without
-sorting suffixes again: an interleave says from which shard each row of the
-merged order comes, and each pass through the transforms refines it by two more
-characters.  Two neighbouring rows that no pass has separated share a prefix of
+sorting suffixes again: an interleave says from which row of which shard each row
+of the merged order comes, and each pass through the transforms refines it by two
+more characters.  Two neighbouring rows that no pass has separated share a prefix of
 twice as many characters as there were passes.
 """
 
@@ -16,9 +16,10 @@ SHARD_STRINGS = 1000
 STEP = 2  # characters a pass
 
 
-def _transform(strings: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def _transform(strings: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The transform of a shard (0 where fewer than two characters stand before), and the place of each sorted suffix.
 
+    Between them, for each row, the row of the suffix that starts two characters earlier.
     Places count the characters of all strings, with two more after each string.
     The bytes must lie between 1 and 255.  Equal suffixes keep the strings' order.
     """
@@ -29,7 +30,9 @@ def _transform(strings: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     row, column = np.nonzero(np.arange(width) < lengths[:, None])
     order = np.argsort(np.ascontiguousarray(suffixes[row, column]).view(f"S{width}").ravel(), kind="stable")
     before = table[row, column - 2].astype(np.uint16) << 8 | table[row, column - 1]
-    return np.where(column < STEP, 0, before)[order].astype(np.uint16), order
+    rank = np.empty(len(order), np.int64)
+    rank[order] = np.arange(len(order))
+    return np.where(column < STEP, 0, before)[order].astype(np.uint16), rank[order - STEP], order
 
 
 def equal_prefixes(strings: list[bytes], depth: int) -> np.ndarray:
@@ -39,27 +42,24 @@ def equal_prefixes(strings: list[bytes], depth: int) -> np.ndarray:
     Numbers of suffixes shorter than ``depth`` mean nothing.
     """
     shards = [strings[i : i + SHARD_STRINGS] for i in range(0, len(strings), SHARD_STRINGS)]
-    transforms, orders = zip(*map(_transform, shards))
-    sizes = [len(t) for t in transforms]
-    firsts = np.cumsum([0, *sizes[:-1]])
+    transforms, earlier, orders = zip(*map(_transform, shards))
+    firsts = np.cumsum([0, *map(len, transforms[:-1])])
     merged = np.concatenate(transforms)
+    earlier = np.concatenate([rows + first for rows, first in zip(earlier, firsts)])
     # Rows that start at a string's end come first and stay in the order of the strings.
-    ends = np.repeat(np.arange(len(shards), dtype=np.uint16), [STEP * len(s) for s in shards])
-    shard = np.repeat(np.arange(len(shards), dtype=np.uint16), sizes)
-    group = np.zeros(len(merged), np.int64)
+    ends = np.concatenate([np.arange(STEP * len(s)) + first for s, first in zip(shards, firsts)])
+    group = np.zeros(len(merged), np.int32)
     row = np.arange(len(merged))
+    starts = np.ones(len(merged), bool)
     for _ in range(depth // STEP):
         letters = merged[row]
         order = np.argsort(letters, kind="stable")[len(ends) :]
-        shard = np.concatenate([ends, shard[order]])
+        row = np.concatenate([ends, earlier[row[order]]])
         letters, old = letters[order], group[order]
-        starts = np.ones(len(merged), bool)
         starts[len(ends) + 1 :] = (letters[1:] != letters[:-1]) | (old[1:] != old[:-1])
-        group = np.cumsum(starts)
-        row = np.empty_like(row)
-        row[np.argsort(shard, kind="stable")] = np.arange(len(merged))
+        group = np.cumsum(starts, dtype=np.int32)
     places = np.concatenate([order + first for order, first in zip(orders, firsts)])
-    out = np.empty_like(group)
+    out = np.empty(len(group), np.int64)
     out[places[row]] = group
     if depth % STEP:  # the last character of an odd depth
         letters = np.frombuffer(b"".join(s + bytes(STEP) for s in strings) + bytes(depth), np.uint8)

@@ -36,6 +36,7 @@ BATCH_BYTES = 1 << 22
 BUCKET_BYTES = 1 << 22
 MERGED_PIECES = 4000  # merged at once, so that a merge works in the processor's cache; one anchor's may be more
 PLACE_BITS = 32
+CODEC = pa.Codec("zstd", compression_level=3)
 
 
 def _cores(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -63,7 +64,7 @@ def _cores(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def cut_pieces(data: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Anchor hash, text number, start and end of each piece of texts that stand one after the other in ``data``."""
+    """Anchor hash (63 bits), text number, start and end of each piece of texts that stand one after the other in ``data``."""
     if len(data) < RUN:
         return (np.zeros(0, np.int64),) * 4
     low, sixteen = _cores(data)
@@ -80,7 +81,7 @@ def cut_pieces(data: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndar
     factor = np.uint64(0x9E3779B97F4A7C15)
     anchor = (sixteen[at] * factor + sixteen[at + 16]) * factor + sixteen[at + CORE + SIDE - 16]
     anchor = (anchor ^ (anchor >> np.uint64(31))) * np.uint64(0x94D049BB133111EB)
-    return (anchor >> np.uint64(PLACE_BITS)).astype(np.int64), text[new], starts[new], starts[last] + RUN
+    return (anchor >> np.uint64(1)).astype(np.int64), text[new], starts[new], starts[last] + RUN
 
 
 def _joined(owner: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -95,7 +96,21 @@ def _joined(owner: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.n
 
 
 def _packed(values: np.ndarray | bytes) -> bytes:
-    return pa.compress(bytes(values), "zstd", asbytes=True)
+    """Compressed; of numbers first all lowest bytes, then the next ones, as the upper bytes are mostly alike."""
+    if isinstance(values, np.ndarray):
+        values = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    return CODEC.compress(values, asbytes=True)
+
+
+def _unpacked(packed: bytes, count: int, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    planes = np.frombuffer(CODEC.decompress(packed, count * size), np.uint8).reshape(size, count)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
+def _bucket_of(anchor: np.ndarray, buckets: int) -> np.ndarray:
+    """Buckets come from the upper half of an anchor, so that the lower one tells those of a bucket apart."""
+    return (anchor >> PLACE_BITS) % buckets
 
 
 def _parts(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, bytes, np.ndarray]]:
@@ -134,8 +149,8 @@ def _anchors_of(buckets: int):
             last = np.append(first[1:], len(anchor)) - 1
             shared = np.repeat(owner[first] != owner[last], last - first + 1)
             rows = []
-            for known, chosen, deal in ((0, first, anchor), (1, np.flatnonzero(shared), owner)):
-                for bucket, own in _by_bucket(deal[chosen] % buckets):
+            for known, chosen, deal in ((0, first, _bucket_of(anchor, buckets)), (1, np.flatnonzero(shared), owner % buckets)):
+                for bucket, own in _by_bucket(deal[chosen]):
                     own = chosen[own]
                     own = own[np.argsort(owner[own], kind="stable")]
                     rows.append((bucket, known, len(own), _packed(anchor[own].astype(np.uint32)), _packed(owner[own])))
@@ -147,7 +162,7 @@ def _anchors_of(buckets: int):
 def _shared(rows: pd.DataFrame) -> pd.DataFrame:
     """Documents and their anchors that another document has too."""
     anchor, owner = (
-        np.concatenate([np.frombuffer(pa.decompress(x, n * kind().itemsize, "zstd"), kind) for x, n in zip(rows[name], rows["count"])])
+        np.concatenate([_unpacked(x, n, kind) for x, n in zip(rows[name], rows["count"])])
         for name, kind in (("anchors", np.uint32), ("owners", np.int64))
     )
     known = np.repeat(rows["known"].to_numpy() == 1, rows["count"])
@@ -155,7 +170,7 @@ def _shared(rows: pd.DataFrame) -> pd.DataFrame:
     told = known.copy()
     told[~known] = count[group] > 1
     # One that its batch alone shares is met once here, but known there for all of its documents.
-    return pd.DataFrame({"id": owner[told], "anchor": anchor[told].astype(np.int64)})
+    return pd.DataFrame({"id": owner[told], "anchor": anchor[told].view(np.int32)})
 
 
 def _pieces_of(buckets: int):
@@ -171,7 +186,7 @@ def _pieces_of(buckets: int):
 
     def work(ids: np.ndarray, data: bytes, sizes: np.ndarray, anchors: np.ndarray) -> pd.DataFrame:
         anchor, text, start, end = cut_pieces(np.frombuffer(data, np.uint8), sizes)
-        shared = np.isin(anchor, anchors)
+        shared = np.isin(anchor.astype(np.int32), anchors)
         anchor, text, start, end = anchor[shared], text[shared], start[shared], end[shared]
         owner, first_of = ids[text], {}
         pieces = [data[a:b] for a, b in zip(start.tolist(), end.tolist())]
@@ -184,9 +199,9 @@ def _pieces_of(buckets: int):
             if part.size:
                 rows.append((int(part[0, 0] % buckets), part.shape[1], _packed(part), None))
         travel = np.flatnonzero(~known)
-        for bucket, own in _by_bucket(anchor[travel] % buckets):
+        for bucket, own in _by_bucket(_bucket_of(anchor[travel], buckets)):
             own = travel[own]
-            numbers = np.stack([anchor[own], owner[own], start[own], (end - start)[own]])
+            numbers = np.stack([anchor[own] & ((1 << PLACE_BITS) - 1), owner[own], start[own], (end - start)[own]])
             rows.append((bucket, len(own), _packed(numbers), _packed(b"".join(pieces[i] for i in own))))
         return pd.DataFrame(rows, columns=["bucket", "count", "numbers", "bytes"])
 
@@ -232,12 +247,12 @@ def _meet(rows: pd.DataFrame) -> pd.DataFrame:
     found, numbers, pieces = [], [], []
     for count, packed, text in zip(rows["count"], rows["numbers"], rows["bytes"]):
         width = 2 if text is None else 4
-        own = np.frombuffer(pa.decompress(packed, 8 * width * count, "zstd"), np.int64).reshape(width, count)
+        own = _unpacked(packed, width * count, np.int64).reshape(width, count)
         if text is None:
             found.append(own)
             continue
         ends = np.cumsum(own[3])
-        data = pa.decompress(text, int(ends[-1]), "zstd", asbytes=True)
+        data = CODEC.decompress(text, int(ends[-1]), asbytes=True)
         pieces += [data[a:b] for a, b in zip((ends - own[3]).tolist(), ends.tolist())]
         numbers.append(own[:3])
     if numbers:
@@ -256,7 +271,7 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     buckets = total // BUCKET_BYTES + 1
     named = rows.select(F.col("_id").cast("long").alias("id"), F.col("_text").alias("text"))
     sent = named.mapInPandas(_anchors_of(buckets), "bucket long, known int, count long, anchors binary, owners binary")
-    shared = sent.groupBy("bucket").applyInPandas(_shared, "id long, anchor long")
+    shared = sent.groupBy("bucket").applyInPandas(_shared, "id long, anchor int")
     anchors = shared.groupBy("id").agg(F.collect_list("anchor").alias("anchors"))
     told = rows.join(anchors, F.col("_id") == F.col("id"), "left").select(
         F.col("_id").cast("long").alias("id"), F.when(F.col("anchors").isNotNull(), F.col("_text")).alias("text"), "anchors"
