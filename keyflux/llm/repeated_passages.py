@@ -32,11 +32,12 @@ from keyflux.sources.tables import read_table
 RUN = 50  # bytes
 CORE = 26
 SIDE = (RUN - CORE) // 2  # every run has this many bytes on at least one side of its core
-BATCH_BYTES = 1 << 22
+BATCH_BYTES = 1 << 24  # whose equal pieces travel once
+CUT_BYTES = 1 << 19  # cut at once, to bound memory; a longer text is cut alone
 BUCKET_BYTES = 1 << 22
 MERGED_PIECES = 4000  # merged at once, so that a merge works in the processor's cache; one anchor's may be more
 PLACE_BITS = 32
-CODEC = pa.Codec("zstd", compression_level=3)
+CODEC = pa.Codec("zstd", compression_level=6)
 
 
 def _cores(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -63,8 +64,19 @@ def _cores(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return low, sixteen
 
 
-def cut_pieces(data: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def cut_pieces(data: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
     """Anchor hash (63 bits), text number, start and end of each piece of texts that stand one after the other in ``data``."""
+    ends = np.cumsum(sizes)
+    cuts = np.flatnonzero(np.diff(ends // CUT_BYTES, append=-1)) + 1
+    found, text, begin = [], 0, 0
+    for cut in cuts.tolist():
+        anchor, number, start, end = _cut(data[begin : ends[cut - 1]], sizes[text:cut])
+        found.append((anchor, number + text, start + begin, end + begin))
+        text, begin = cut, int(ends[cut - 1])
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+def _cut(data: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     if len(data) < RUN:
         return (np.zeros(0, np.int64),) * 4
     low, sixteen = _cores(data)
@@ -141,7 +153,7 @@ def _anchors_of(buckets: int):
 
     def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for docs, data, sizes in _parts(batches):
-            anchor, text, _, _ = cut_pieces(np.frombuffer(data, np.uint8), sizes)
+            anchor, text = cut_pieces(np.frombuffer(data, np.uint8), sizes)[:2]
             owner = docs["id"].to_numpy(np.int64)[text]
             order = np.argsort(anchor, kind="stable")  # owners stay in order
             anchor, owner = anchor[order], owner[order]
