@@ -64,14 +64,18 @@ def _cores(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return low, sixteen
 
 
-def cut_pieces(data: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Anchor hash (63 bits), text number, start and end of each piece of texts that stand one after the other in ``data``."""
+def cut_pieces(data: np.ndarray, sizes: np.ndarray, anchors: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """Anchor hash (63 bits), text number, start and end of each piece of texts that stand one after the other in ``data``.
+
+    With ``anchors``, the lower halves of hashes, only of pieces around one of these.
+    """
     ends = np.cumsum(sizes)
     cuts = np.flatnonzero(np.diff(ends // CUT_BYTES, append=-1)) + 1
     found, text, begin = [], 0, 0
     for cut in cuts.tolist():
         anchor, number, start, end = _cut(data[begin : ends[cut - 1]], sizes[text:cut])
-        found.append((anchor, number + text, start + begin, end + begin))
+        kept = slice(None) if anchors is None else np.isin(anchor.astype(np.int32), anchors)
+        found.append((anchor[kept], number[kept] + text, start[kept] + begin, end[kept] + begin))
         text, begin = cut, int(ends[cut - 1])
     return tuple(map(np.concatenate, zip(*found)))
 
@@ -194,12 +198,10 @@ def _pieces_of(buckets: int):
 
     def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for docs, data, sizes in _parts(b[b["anchors"].notna()] for b in batches):
-            yield work(docs["id"].to_numpy(np.int64), data, sizes, np.concatenate(docs["anchors"].to_list()))
+            yield work(docs["id"].to_numpy(np.int64), data, sizes, np.unique(np.concatenate(docs["anchors"].to_list())))
 
     def work(ids: np.ndarray, data: bytes, sizes: np.ndarray, anchors: np.ndarray) -> pd.DataFrame:
-        anchor, text, start, end = cut_pieces(np.frombuffer(data, np.uint8), sizes)
-        shared = np.isin(anchor.astype(np.int32), anchors)
-        anchor, text, start, end = anchor[shared], text[shared], start[shared], end[shared]
+        anchor, text, start, end = cut_pieces(np.frombuffer(data, np.uint8), sizes, anchors)
         owner, first_of = ids[text], {}
         pieces = [data[a:b] for a, b in zip(start.tolist(), end.tolist())]
         first = np.array([first_of.setdefault(p, i) for p, i in zip(pieces, owner.tolist())], np.int64)
