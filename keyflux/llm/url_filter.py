@@ -10,18 +10,21 @@ the models were not trained on.
 
 The model is a table of n-grams.  Each n-gram holds what it adds to the ratio of
 its own suffix, so that adding up all n-grams found at a position leaves the
-ratio of the longest one.  The n-grams are kept in a fixed number of hash slots,
-so the table that scoring broadcasts has a fixed largest size.
+ratio of the longest one.  Scoring broadcasts the most frequent n-grams, up to a
+fixed number, and joins all others on the n-gram itself, so the model may grow
+with the pages.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from keyflux.llm.checkpoints import checkpointed
 from keyflux.sources.tables import read_table
 
 # (verdict, host and start of the path)
@@ -35,7 +38,7 @@ PAGE_RULES = (
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 ORDER = 4  # characters in the longest n-gram: three of context and the one predicted
-SLOTS = 1 << 18
+COMMON = 1 << 18  # largest number of n-grams that scoring broadcasts
 SMOOTHING = 0.5
 ALPHABET = 64.0
 ACCEPTED_LOST = 0.05  # share of accepted held-out URLs that the threshold may reject
@@ -79,36 +82,53 @@ def _grams(rows: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-def _slot(gram: Column) -> Column:
-    return F.pmod(F.xxhash64(gram), F.lit(SLOTS))
+def train_ratios(labelled: DataFrame, common: int = COMMON) -> DataFrame:
+    """What each n-gram adds to the log-likelihood ratio, from ``_text`` and ``_accepted``.
 
-
-def train_ratios(labelled: DataFrame) -> DataFrame:
-    """Log-likelihood ratios by n-gram slot, from ``_text`` and ``_accepted``; at most SLOTS rows."""
+    One row per n-gram: ``_gram``, ``_adds`` and ``_common``, which marks the most
+    frequent ones, ``common`` at most.  Texts whose ``_accepted`` is null teach
+    nothing but count for how frequent an n-gram is, so that one which only they
+    have is not looked up for each of them in a single task.
+    """
     counts = _grams(labelled, "_accepted").groupBy("_gram").agg(
-        F.count_if("_accepted").alias("_good"), F.count_if(~F.col("_accepted")).alias("_bad")
+        F.count_if("_accepted").alias("_good"), F.count_if(~F.col("_accepted")).alias("_bad"), F.count("*").alias("_seen")
     )
     context = Window.partitionBy(F.length("_gram"), F.expr("substring(_gram, 1, length(_gram) - 1)"))
 
     def likelihood(seen: str) -> Column:
         return F.log((F.col(seen) + SMOOTHING) / (F.sum(seen).over(context) + SMOOTHING * ALPHABET))
 
-    ratios = counts.select("_gram", (likelihood("_good") - likelihood("_bad")).alias("_ratio"))
+    ratio = F.when(F.col("_good") + F.col("_bad") > 0, likelihood("_good") - likelihood("_bad"))
+    ratios = counts.select("_gram", F.length(F.bin("_seen")).alias("_bits"), ratio.alias("_ratio"))
     shorter = ratios.select(F.col("_gram").alias("_suffix"), F.col("_ratio").alias("_less"))
-    return (
-        ratios.join(shorter, F.expr("substring(_gram, 2)") == F.col("_suffix"), "left")
-        .groupBy(_slot(F.col("_gram")).alias("_slot"))
-        .agg(F.sum(F.col("_ratio") - F.coalesce("_less", F.lit(0.0))).alias("_adds"))
+    table = checkpointed(
+        ratios.join(shorter, F.expr("substring(_gram, 2)") == F.col("_suffix"), "left").select(
+            "_gram", "_bits", (F.col("_ratio") - F.coalesce("_less", F.lit(0.0))).alias("_adds")
+        )
+    )
+    sizes = sorted(map(tuple, table.groupBy("_bits").count().collect()), reverse=True)
+    rare = max((bits for (bits, _), total in zip(sizes, accumulate(n for _, n in sizes)) if total > common), default=0)
+    return table.select("_gram", "_adds", (F.lit(rare == 0) | (F.col("_bits") > rare)).alias("_common")).filter(
+        "_common OR _adds IS NOT NULL"
     )
 
 
 def score_texts(texts: DataFrame, ratios: DataFrame) -> DataFrame:
     """``_text`` and ``_score`` for each distinct ``_text``: log-likelihood difference per character."""
-    return (
-        _grams(texts.select("_text").distinct(), "_text")
-        .join(F.broadcast(ratios), _slot(F.col("_gram")) == F.col("_slot"), "left")
-        .groupBy("_text")
-        .agg((F.coalesce(F.sum("_adds"), F.lit(0.0)) / (F.length("_text") + 1)).alias("_score"))
+    rows = texts.select("_text").distinct().withColumn("_digest", F.sha2("_text", 256))
+    known = F.broadcast(ratios.filter("_common").select(F.col("_gram").alias("_known"), "_adds"))
+    is_known = F.col("_gram") == F.col("_known")
+    frequent = _grams(rows, "_text", "_digest").join(known, is_known, "left").groupBy("_text", "_digest").agg(F.sum("_adds").alias("_adds"))
+    others = (
+        _grams(rows, "_digest")
+        .join(known, is_known, "left_anti")
+        .join(ratios.filter("NOT _common"), "_gram")
+        .groupBy(F.col("_digest").alias("_of"))
+        .agg(F.sum("_adds").alias("_more"))
+    )
+    total = F.coalesce("_adds", F.lit(0.0)) + F.coalesce("_more", F.lit(0.0))
+    return frequent.join(others, F.col("_digest") == F.col("_of"), "left").select(
+        "_text", (total / (F.length("_text") + 1)).alias("_score")
     )
 
 
@@ -134,7 +154,7 @@ def filter_urls(
     )
     labelled = judged.filter("_rule IS NOT NULL").select("_text", (F.col("_rule.verdict") == "allow").alias("_accepted"))
     held_out = F.pmod(F.xxhash64(F.lit("calibrate"), "_text"), F.lit(HELD_OUT)) == 0
-    ratios = train_ratios(labelled.filter(~held_out))
+    ratios = train_ratios(judged.select("_text", F.when(~held_out, F.col("_rule.verdict") == "allow").alias("_accepted")))
     by_label = labelled.filter(held_out).distinct()
     known = score_texts(by_label, ratios).withColumnRenamed("_text", "_known")
     threshold = (

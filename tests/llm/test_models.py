@@ -1,9 +1,12 @@
 """Trained parts on held-out or made-up rows, and their behaviour on odd ones."""
 
+import math
 import random
 import re
+from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from keyflux.llm import mixing, personal_data, quality, url_filter
@@ -120,3 +123,29 @@ def test_url_models_tell_held_out_urls_apart(spark):
     scores = url_filter.score_texts(rows.filter("new"), url_filter.train_ratios(rows.filter("NOT new"))).toPandas()
     good = scores["_text"].str.contains("garden|library|museum")
     assert scores[good]["_score"].min() > scores[~good]["_score"].max()
+
+
+@pytest.mark.parametrize("common", [0, 500, url_filter.COMMON])
+def test_url_scores_equal_a_model_of_single_n_grams(spark, common):
+    rng = random.Random(4)
+    texts = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz0123456789", k=30)) for _ in range(400)]  # made up
+    grams = {t: [p[e - n : e] for p in [f"\x02\x02\x02{t}\x03"] for e in range(4, len(p) + 1) for n in range(1, 5)] for t in texts}
+    seen = [Counter(g for t in part for g in grams[t]) for part in (texts[:150], texts[150:300])]
+    totals = [Counter() for _ in seen]
+    for total, counts in zip(totals, seen):
+        for g, n in counts.items():
+            total[len(g), g[:-1]] += n
+
+    def ratio(g):
+        good, bad = (math.log((c[g] + 0.5) / (t[len(g), g[:-1]] + 32)) for c, t in zip(seen, totals))
+        return good - bad
+
+    def longest(end):
+        return next((ratio(g) for g in reversed(end) if g in seen[0] or g in seen[1]), 0.0)
+
+    want = {t: sum(longest(grams[t][i : i + 4]) for i in range(0, len(grams[t]), 4)) / (len(t) + 1) for t in texts}
+    rows = spark.createDataFrame([(t, i < 150 if i < 300 else None) for i, t in enumerate(texts)], "_text string, _accepted boolean")
+    ratios = url_filter.train_ratios(rows, common) if common != url_filter.COMMON else url_filter.train_ratios(rows)
+    got = dict(map(tuple, url_filter.score_texts(rows, ratios).collect()))
+    assert got.keys() == want.keys()
+    assert all(math.isclose(got[t], want[t], abs_tol=1e-9) for t in texts)
