@@ -62,6 +62,17 @@ def test_near_copies_leave_one_document_each(spark):
     assert {3, 4, 13} & {r["doc_id"] for r in left.collect()} == {3}
 
 
+def test_near_copies_are_dropped_by_row(spark):
+    rows = [(1, "One two three"), (None, "one two three"), (None, "a text of its own"), (None, "four five six"), (None, "Four five six")]
+    rows += [(2, "ONE two three"), (2, "shares its id"), (3, "comes twice"), (3, "comes twice"), (None, "twice, no id"), (None, "twice, no id")]
+    left = near_copies.drop_near_copies(documents(spark, rows))
+    assert left.columns == documents(spark).columns
+    got = sorted((r["doc_id"] or 0, r["text"].lower()) for r in left.collect())
+    assert got == [(0, "a text of its own"), (0, "four five six"), (0, "twice, no id"), (1, "one two three"), (2, "shares its id"), (3, "comes twice")]
+    assert near_copies.drop_near_copies(documents(spark, rows[:7])).count() == 4
+    assert near_copies.drop_near_copies(nothing(spark)).count() == 0
+
+
 @pytest.mark.parametrize("distance", [0, 1, 2, 3])
 def test_close_pairs_miss_none(spark, distance):
     rng = random.Random(distance)
