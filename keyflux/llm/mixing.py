@@ -25,12 +25,15 @@ from keyflux.sources.tables import read_table
 TRAINING_ROWS = 3000  # largest number of labelled rows for training
 TOLERANCE, MOST_STEPS = 0.001, 60
 ROWS_AT_ONCE = 500
+NEVER = -1e9  # log-odds whose probability is exactly 0
 
 LANGUAGE_SHARES = {"en": 0.5, "de": 0.17, "fr": 0.17, "es": 0.16}
 
 
 def train_domains(labelled: DataFrame, domains: list[str], training_rows: int = TRAINING_ROWS) -> np.ndarray | None:
-    """Classifier weights from ``doc_id``, ``text`` and ``domain``; None unless every domain has rows.
+    """Classifier weights from ``doc_id``, ``text`` and ``domain``; None unless two domains have rows.
+
+    A domain without rows gets a posterior of 0 everywhere.
 
     Uses at most ``training_rows`` rows, as many from each domain, those with the
     lowest hashes of their ids; only their features come to the driver.  How
@@ -58,17 +61,21 @@ def train_domains(labelled: DataFrame, domains: list[str], training_rows: int =
         .toPandas()
         .sort_values(["domain", "x"])
     )
-    if rows["domain"].nunique() < len(domains):
+    known = [d for d, domain in enumerate(domains) if (rows["domain"] == domain).any()]
+    if len(known) < 2:
         return None
     x = np.frombuffer(b"".join(rows["x"]), np.float32).reshape(-1, DIMS)
-    y = rows["domain"].map(domains.index).to_numpy()
+    y = rows["domain"].map([domains[d] for d in known].index).to_numpy()
     held_out = np.arange(len(y)) % 4 == 0
-    tried = with_bias(x[held_out]) @ fit_softmax(x[~held_out], y[~held_out], len(domains))
+    tried = with_bias(x[held_out]) @ fit_softmax(x[~held_out], y[~held_out], len(known))
 
     def loss(sharpness: int) -> float:
         return -np.log(softmax(tried * sharpness)[np.arange(len(tried)), y[held_out]] + 1e-9).mean()
 
-    return fit_softmax(x, y, len(domains)) * min((1 << i for i in range(8)), key=loss)
+    weights = np.zeros((DIMS + 1, len(domains)), np.float32)
+    weights[-1] = NEVER
+    weights[:, known] = fit_softmax(x, y, len(known)) * min((1 << i for i in range(8)), key=loss)
+    return weights
 
 
 def memberships(weights: np.ndarray) -> Column:
@@ -98,24 +105,27 @@ def fit_rates(members: DataFrame, targets: list[float], least_rate: float = 0.0)
     """Gradient steps for ``rate_after`` that bring the domains' tokens to the proportions of ``targets``.
 
     With a ``least_rate`` of 0 the total number of tokens stays as it is; with 1
-    it grows until no domain has to lose any.
+    it grows until no domain has to lose any.  Domains without tokens are left out
+    and the others keep their proportions.
     """
-    wanted = np.array(targets, float) / sum(targets)
 
     def totals(rate: Column) -> np.ndarray:
-        sums = [F.sum(F.col("tokens") * F.col("shares")[d] * rate) for d in range(len(wanted))]
+        sums = [F.sum(F.col("tokens") * F.col("shares")[d] * rate) for d in range(len(targets))]
         return np.array([x or 0.0 for x in members.agg(*sums).first()])
 
     start = totals(F.lit(1.0))
-    if not start.all():
+    present = start > 0
+    if present.sum() < 2:
         return []
-    goal = wanted * (least_rate * (start / wanted).max() if least_rate else start.sum())
+    wanted = np.where(present, targets, 0.0)
+    wanted /= wanted.sum()
+    goal = wanted * (least_rate * (start[present] / wanted[present]).max() if least_rate else start.sum())
     steps: list[list[float]] = []
     while len(steps) < MOST_STEPS:
         off = totals(rate_after(steps, F.col("shares"), least_rate)) - goal
         if (np.abs(off) <= TOLERANCE * goal).all():
             break
-        steps.append((off / start).tolist())
+        steps.append((off / np.where(present, start, 1.0)).tolist())
     return steps
 
 
@@ -141,7 +151,8 @@ def rate_documents(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, f
     """One row per document: ``doc_id``, ``tokens``, ``shares`` (in the order of ``targets``), ``rate`` and ``copies``.
 
     ``targets`` gives each domain's weight; ``labelled`` has columns doc_id,
-    text and domain.  Without labelled rows or tokens for every domain all rates are 1.
+    text and domain.  Domains without labelled rows or tokens are left out and the
+    others keep their proportions; with fewer than two left all rates are 1.
     Texts that are null or without words have no tokens and no influence.
     Repeated rows get equal rates.  Other columns may have any name.
     """

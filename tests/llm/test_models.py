@@ -43,6 +43,18 @@ def test_mix_reaches_its_targets(spark, sf01):
     assert mixed.select("doc_id").distinct().count() == docs.count()  # no document is lost
 
 
+def test_mix_without_one_of_its_domains(spark, sf01):
+    docs = spark.read.parquet(f"{sf01}/documents.parquet").filter("lang <> 'es'")
+    rated = mixing.rate_documents(docs, mixing.by_language(docs), {"en": 0.4, "es": 0.2, "de": 0.3, "fr": 0.1}).toPandas()
+    totals = (np.array(rated["shares"].tolist()) * (rated["tokens"] * rated["rate"]).to_numpy()[:, None]).sum(0)
+    assert np.allclose(totals / totals.sum(), [0.5, 0, 0.375, 0.125], atol=0.002)
+    members = spark.createDataFrame([(30, [1.0, 0.0, 0.0]), (10, [0.0, 0.0, 1.0])], "tokens long, shares array<double>")
+    for least in (0.0, 1.0):
+        rate = mixing.rate_after(mixing.fit_rates(members, [1, 1, 1], least), F.col("shares"), least)
+        a, b = (r[0] for r in members.select(F.col("tokens") * rate).collect())
+        assert np.isclose(a, b, rtol=0.003)
+
+
 def test_mix_of_odd_rows(spark):
     for rows in (documents(spark), nothing(spark)):
         labelled = mixing.by_language(rows)
