@@ -3,9 +3,7 @@
 Jump, rising and rule alerts and too-late rows share one schema:
 ``alert_type, id, seq, event_ms, value, detail``.  ``seq`` is the reading
 that raised the alert (null for timer alerts, which fire at ``event_ms``).
-The readings are read once and reused by every branch; with a streaming
-source the branches are fanned out inside ``foreachBatch`` instead
-(``keyflux.streaming.jobs``).
+The readings are read once and reused by every branch.
 """
 
 from __future__ import annotations
