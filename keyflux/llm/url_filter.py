@@ -140,17 +140,20 @@ def filter_urls(
 ) -> DataFrame:
     """One row per page: id, ``host``, ``path``, ``rule`` (null where none fits), ``verdict``, ``score``.
 
-    ``score`` is null where a rule decides.  A page without a host and path, and
-    every page when the rules allow or block no URL at all, is allowed: nothing
-    speaks against it.  Repeated rows get the same verdict; other columns of the
+    ``score`` is null where a rule decides.  Rules see host and path, the models the
+    whole URL.  A page with a null or empty URL, and every page when the rules allow
+    or block no URL at all, is allowed: nothing speaks against it.  Repeated rows get the same verdict; other columns of the
     input may have any name and are not returned.
     """
     host, path = url_parts(F.col("_url"))
+    start = F.locate("://", F.col("_url")) + 3
+    rest = F.substring("_url", start + F.length("_host"), F.length("_url"))
+    whole = F.when(start > 3, F.concat(F.substring("_url", F.lit(1), start - 1), "_host", rest)).otherwise(F.col("_url"))
     judged = (
         pages.select(F.col(id_col).alias("_id"), F.col(url_col).alias("_url"))
-        .select("_id", host.alias("_host"), path.alias("_path"))
+        .select("_id", "_url", host.alias("_host"), path.alias("_path"))
         .withColumn("_rule", longest_rule(F.col("_host"), F.col("_path"), rules))
-        .withColumn("_text", F.concat("_host", "_path"))
+        .withColumn("_text", whole)
     )
     labelled = judged.filter("_rule IS NOT NULL").select("_text", (F.col("_rule.verdict") == "allow").alias("_accepted"))
     held_out = F.pmod(F.xxhash64(F.lit("calibrate"), "_text"), F.lit(HELD_OUT)) == 0
@@ -170,7 +173,7 @@ def filter_urls(
     scores = score_texts(judged.filter("_rule IS NULL AND _text <> ''"), ratios).select(
         F.concat(F.lit("url "), "_text").alias("_scored"), "_score"
     )
-    own = F.when(F.col("_rule").isNull(), F.concat(F.lit("url "), "_text")).otherwise(
+    own = F.when(F.expr("_rule IS NULL AND _text <> ''"), F.concat(F.lit("url "), "_text")).otherwise(
         F.concat(F.lit("row "), F.coalesce(F.col("_id").cast("string"), F.lit("")))
     )
     below = F.coalesce(F.col("_score") < threshold, F.lit(False))

@@ -161,3 +161,13 @@ def test_url_scores_equal_a_model_of_single_n_grams(spark, common):
     got = dict(map(tuple, url_filter.score_texts(rows, ratios).collect()))
     assert got.keys() == want.keys()
     assert all(math.isclose(got[t], want[t], abs_tol=1e-9) for t in texts)
+
+
+def test_url_models_see_the_whole_url(spark):
+    words = {"a": "garden-library", "b": "casino-jackpot"}  # made up, as are the URLs
+    urls = [f"x://site.net/{part}/{i}?to={word}" for part, word in words.items() for i in range(60)]
+    urls += ["x://site.net/c/1?to=garden-library", "x://site.net/c/1?to=casino-jackpot", "casino-jackpot"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = {r["page_id"]: r for r in url_filter.filter_urls(pages, [("allow", "site.net/a/"), ("block", "site.net/b/")]).collect()}
+    assert got[120]["score"] > got[121]["score"]
+    assert got[121]["verdict"] == got[122]["verdict"] == "block"
