@@ -42,7 +42,7 @@ COMMON = 1 << 18  # largest number of n-grams that scoring broadcasts
 SMOOTHING = 0.5
 ALPHABET = 64.0
 ACCEPTED_LOST = 0.05  # share of accepted held-out URLs that the threshold may reject
-HELD_OUT = 4  # one labelled URL in so many calibrates the threshold
+HELD_OUT = 4  # one accepted URL in so many calibrates the threshold
 
 
 def url_parts(url: Column) -> tuple[Column, Column]:
@@ -156,18 +156,14 @@ def filter_urls(
         .withColumn("_text", whole)
     )
     labelled = judged.filter("_rule IS NOT NULL").select("_text", (F.col("_rule.verdict") == "allow").alias("_accepted"))
+    blocked = labelled.agg(F.count_if(~F.col("_accepted")) > 0).scalar()
     held_out = F.pmod(F.xxhash64(F.lit("calibrate"), "_text"), F.lit(HELD_OUT)) == 0
-    ratios = train_ratios(judged.select("_text", F.when(~held_out, F.col("_rule.verdict") == "allow").alias("_accepted")))
-    by_label = labelled.filter(held_out).distinct()
+    ratios = train_ratios(judged.select("_text", F.when(~held_out | (F.col("_rule.verdict") == "block"), F.col("_rule.verdict") == "allow").alias("_accepted")))
+    by_label = labelled.filter(held_out & F.col("_accepted")).distinct()
     known = score_texts(by_label, ratios).withColumnRenamed("_text", "_known")
     threshold = (
         by_label.join(known, F.col("_text") == F.col("_known"))
-        .agg(
-            F.when(
-                F.count_if(~F.col("_accepted")) > 0,
-                F.percentile_approx(F.when(F.col("_accepted"), F.col("_score")), ACCEPTED_LOST),
-            ).alias("_threshold")
-        )
+        .agg(F.percentile_approx("_score", ACCEPTED_LOST).alias("_threshold"))
         .scalar()
     )
     scores = score_texts(judged.filter("_rule IS NULL AND _text <> ''"), ratios).select(
@@ -176,7 +172,7 @@ def filter_urls(
     own = F.when(F.expr("_rule IS NULL AND _text <> ''"), F.concat(F.lit("url "), "_text")).otherwise(
         F.concat(F.lit("row "), F.coalesce(F.col("_id").cast("string"), F.lit("")))
     )
-    below = F.coalesce(F.col("_score") < threshold, F.lit(False))
+    below = F.coalesce(blocked & (F.col("_score") < threshold), F.lit(False))
     return (
         judged.withColumn("_own", own)
         .join(scores, F.col("_own") == F.col("_scored"), "left")

@@ -171,3 +171,11 @@ def test_url_models_see_the_whole_url(spark):
     got = {r["page_id"]: r for r in url_filter.filter_urls(pages, [("allow", "site.net/a/"), ("block", "site.net/b/")]).collect()}
     assert got[120]["score"] > got[121]["score"]
     assert got[121]["verdict"] == got[122]["verdict"] == "block"
+
+
+def test_one_blocked_url_is_enough_for_a_threshold(spark):
+    urls = [f"x://site.net/a/{i}?to=garden-library" for i in range(60)] + ["x://site.net/c/1?to=casino-jackpot"]  # made up
+    for blocked in ("x://site.net/b/1?to=casino-jackpot", "x://site.net/b/2?to=casino-jackpot", "x://site.net/b/3?to=casino-jackpot"):
+        pages = spark.createDataFrame(list(enumerate([*urls, blocked])), "page_id long, url string")
+        got = url_filter.filter_urls(pages, [("allow", "site.net/a/"), ("block", "site.net/b/")])
+        assert got.filter("page_id = 60").first()["verdict"] == "block"
