@@ -1,25 +1,23 @@
-"""Running (prefix) aggregates per key in a given order, split into buckets.
+"""Running (prefix) aggregates per key in a given order, also where one key holds most rows.
 
 A plain ``Window.partitionBy(key).orderBy(order)`` puts every row of a key
-into one task.  One sensor may hold a third of all rows, so the running
-aggregates here are computed as a two-level scan instead:
-
-1. Rows are cut into buckets along the order (``bucket`` column, for example
-   ``seq div 2^22`` or ``ts_ms div 10 minutes``) and shuffled once by
-   ``(key, bucket)``.  Within each ``(key, bucket)`` a window computes the
-   running value.  A bucket is bounded by the order range it covers, not by
-   the size of the key.
-2. Each ``(key, bucket)`` is summarised by a grouped aggregate over a
-   second, column-pruned read of the input.  Spark pre-aggregates it before
-   its shuffle, so that shuffle moves one row per task and bucket, not the
-   rows themselves (cheaper than sorting the shuffled rows twice).
-3. A window over the small summary table gives, for each bucket, the value
-   of all earlier buckets of the key (the carry).
-4. The carry is joined back on ``(key, bucket)`` and combined with the
-   in-bucket value.
+into one task.  That is the right plan for most keys, but one sensor may hold a
+third of all rows.  So only the busiest keys are cut into pieces along the order:
+
+1. Keys are counted.  Of those with more than HOT_ROWS rows the largest, at most
+   HOT_KEYS, are hot; a few quantiles of the order column say where to cut them.
+   This table is small whatever the input's size, so rows find their bucket
+   (null for quiet keys) without a shuffle.
+2. Rows are shuffled once by ``(key, bucket)`` and a window computes the running
+   value within each.
+3. The hot keys' buckets, at most HOT_KEYS + 2 * PIECES of them for a sized scan,
+   are summarised by a grouped aggregate, and a window over the summaries gives
+   for each bucket the value of all earlier ones (the carry).
+4. The carry is joined back on ``(key, bucket)`` and combined with the value in
+   the bucket.
 
 Only associative aggregates are offered: count, sum, max, min and last
-non-null value.  Keys must be non-null (use ``coalesce`` upstream).
+non-null value.
 """
 
 from __future__ import annotations
@@ -34,11 +32,14 @@ from pyspark.sql import functions as F
 DEFAULT_ORDER_BUCKET = 1 << 22
 # Default bucket width along an epoch-millisecond time column: ten minutes.
 DEFAULT_TIME_BUCKET_MS = 600_000
-# Rows per bucket that adaptive time buckets aim at, at most and at least.
+# Rows per bucket that scans without a key aim at.
 DEFAULT_TARGET_ROWS = 1 << 20
-MIN_TARGET_ROWS = 1 << 10
-# Mean rows, of all keys together, in the slots that are counted to form buckets.
-SLOT_ROWS = 256
+# Keys with more rows than this are cut into pieces; at most so many keys, and about so many pieces in all.
+HOT_ROWS = 1 << 17
+HOT_KEYS = 1 << 12
+PIECES = 1 << 12
+# Where the order column's quantiles are taken: a misdated row stretches only the outermost, smallest parts.
+QUANTILES = [0.0, 0.0001, 0.001, 0.01, *[n / 20 for n in range(1, 20)], 0.99, 0.999, 0.9999, 1.0]
 
 
 @dataclass(frozen=True)
@@ -129,35 +130,28 @@ def time_bucket(ts_col: str, width_ms: int | None = None) -> Column:
     return F.floor(F.col(ts_col) / F.lit(width_ms or DEFAULT_TIME_BUCKET_MS)).cast("bigint")
 
 
-def with_adaptive_time_bucket(df: DataFrame, keys: Sequence[str], ts_col: str, name: str = "__tb",
-                              target_rows: int | None = None) -> DataFrame:
-    """Adds a bucket of ``ts_col`` with about ``target_rows`` rows of the row's key.
+def with_adaptive_time_bucket(df: DataFrame, keys: Sequence[str], ts_col: str, name: str = "__tb") -> DataFrame:
+    """Adds a bucket that cuts the rows of hot keys along ``ts_col``; null for all other keys.
 
-    Rows are counted per key and narrow slot of the column, and a key's slots are
-    gathered into buckets along the running count.  So a busy key is cut into
-    many buckets, a quiet one stays in one, and a row far away in time leaves the
-    other buckets as they were.  Rows get their bucket by a join on key and
-    slot, never on the key alone.  By default a key gets about four buckets per
-    core, of MIN_TARGET_ROWS to DEFAULT_TARGET_ROWS rows.  Works for any
-    integral order column, not only times.
+    Hot keys share PIECES buckets by their number of rows, and no bucket aims at
+    fewer than half of HOT_ROWS.  Between two quantiles a key is cut evenly by the
+    column's value, so equal values share a bucket.  Works for any integral order
+    column, not only times.
     """
-    ends = F.percentile_approx(ts_col, F.array(F.lit(0.01), F.lit(0.99)))
-    slot_width = df.agg(F.greatest(F.lit(1), F.ceil((ends[1] - ends[0]) * SLOT_ROWS / F.count(F.lit(1))))).scalar()
-    slotted = df.withColumn("__slot", F.coalesce(F.floor(F.col(ts_col) / slot_width), F.lit(-(1 << 62))).cast("bigint"))
-    counts = slotted.groupBy(*keys, "__slot").agg(F.count(F.lit(1)).alias("__c"))
-    of_key = Window.partitionBy(*keys)
-    before = F.sum("__c").over(of_key.orderBy("__slot").rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("__c")
-    if target_rows:
-        target = F.lit(target_rows)
-    else:
-        try:
-            cores = df.sparkSession.sparkContext.defaultParallelism
-        except Exception:
-            cores = 8
-        per_core = F.floor(F.sum("__c").over(of_key) / F.lit(4 * cores))
-        target = F.least(F.lit(DEFAULT_TARGET_ROWS), F.greatest(F.lit(MIN_TARGET_ROWS), per_core))
-    buckets = counts.select(*keys, "__slot", F.floor(before / target).cast("bigint").alias(name))
-    return slotted.join(buckets, on=[*keys, "__slot"], how="inner").drop("__slot")
+    everyone = Window.partitionBy()  # over HOT_KEYS rows at most
+    hot = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__rows")).where(F.col("__rows") > HOT_ROWS)
+           .orderBy(F.desc("__rows"), *keys).limit(HOT_KEYS))
+    share = F.least(2 * F.col("__rows") / HOT_ROWS, PIECES * F.col("__rows") / F.sum("__rows").over(everyone))
+    hot = hot.select(*keys, F.ceil(share / (len(QUANTILES) - 1)).alias("__parts"))
+    ends = F.percentile_approx(ts_col, F.array(*map(F.lit, QUANTILES)))
+    cuts = (df.select(*keys, ts_col).join(F.broadcast(hot), on=list(keys))
+            .groupBy(*keys).agg(F.max("__parts").alias("__parts"), ends.alias("__ends")))
+    t = F.coalesce(F.col(ts_col), F.get("__ends", F.lit(0)))
+    passed = F.size(F.filter("__ends", lambda e: e <= t))
+    low, high = F.get("__ends", passed - 1), F.get("__ends", passed)
+    within = F.coalesce(F.floor((t - low) * F.col("__parts") / (high - low)), F.lit(0))
+    bucket = F.when(F.col("__ends").isNotNull(), passed * F.col("__parts") + within)
+    return df.join(F.broadcast(cuts), on=list(keys), how="left").select(*df.columns, bucket.cast("bigint").alias(name))
 
 
 def global_order_bucket(df: DataFrame, order_col: str, target_rows: int | None = None) -> Column:
@@ -197,9 +191,9 @@ def running(
     The value covers the key's rows up to and including the current one in
     ``order`` (``exclusive=True``: strictly before it).  ``order`` must give
     a total order within a key.  ``bucket`` must not decrease along
-    ``order``; by default it is sized per key from the key's row count and
-    order range (``with_adaptive_time_bucket``), or from the whole input when
-    there is no key (``global_order_bucket``).
+    ``order``, and a null bucket means that the key is not cut; by default only
+    hot keys are (``with_adaptive_time_bucket``), and without a key buckets are
+    sized from the whole input (``global_order_bucket``).
 
     ``keep_bucket`` names an output column that keeps the bucket, so a later
     scan over the same keys and order can pass ``bucket=F.col(name)`` and
@@ -219,13 +213,13 @@ def running(
                    .rowsBetween(Window.unboundedPreceding, hi))
     inner = src.select("*", *[a.within(inner_frame).alias(f"__in_{n}") for n, a in aggs.items()])
 
-    summary = src.groupBy(*keys, b).agg(*[a.summary(order_key).alias(f"__s_{n}") for n, a in aggs.items()])
+    summary = src.where(F.col(b).isNotNull()).groupBy(*keys, b).agg(*[a.summary(order_key).alias(f"__s_{n}") for n, a in aggs.items()])
     carry_frame = (Window.partitionBy(*keys).orderBy(b)
                    .rowsBetween(Window.unboundedPreceding, -1))
     carry = summary.select(*keys, b, *[a.carry(F.col(f"__s_{n}"), carry_frame).alias(f"__c_{n}")
                                        for n, a in aggs.items()])
 
-    joined = inner.join(carry, on=[*keys, b], how="inner")
+    joined = inner.join(carry, on=[*keys, b], how="left")
     out = joined.select(
         *[F.col(c) for c in df.columns],
         *[a.combine(F.col(f"__c_{n}"), F.col(f"__in_{n}")).alias(n) for n, a in aggs.items()],

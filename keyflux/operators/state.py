@@ -110,7 +110,7 @@ def keyed_history(kv: DataFrame, max_len: int | None = None, key: str = "pair_ke
     if bucket_width:
         src = kv.withColumn(b, scan.order_bucket(order_col, bucket_width))
     else:
-        src = scan.with_adaptive_time_bucket(kv, [key], order_col, name=b)
+        src = scan.with_adaptive_time_bucket(kv, [key], order_col, name=b).fillna(0, [b])
     item = F.struct(F.col(order_col).alias("o"), F.col(value).alias("v"))
     w_in = Window.partitionBy(key, b).orderBy(order_col)
     if max_len:

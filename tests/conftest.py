@@ -34,3 +34,4 @@ def tiny_buckets(monkeypatch):
     monkeypatch.setattr(scan, "DEFAULT_ORDER_BUCKET", 300)
     monkeypatch.setattr(scan, "DEFAULT_TIME_BUCKET_MS", 30_000)
     monkeypatch.setattr(scan, "DEFAULT_TARGET_ROWS", 7)
+    monkeypatch.setattr(scan, "HOT_ROWS", 7)

@@ -81,11 +81,12 @@ def test_daily_mean_and_lateness_are_exact(spark):
     assert (got["avg_temp"], got["late_cnt"], got["dup_cnt"]) == (0.1234567891, 2, 1)
 
 
-def test_a_misdated_row_leaves_the_other_buckets_alone(spark):
+def test_a_misdated_row_leaves_the_other_buckets_alone(spark, monkeypatch):
+    monkeypatch.setattr(scan, "HOT_ROWS", 2048)
     rows = [(i, "k", 1735689600000 + 1000 * i) for i in range(20000)]
     df = spark.createDataFrame([*rows, (-1, "k", 0)], "seq bigint, id string, ts_ms bigint")
     sizes = [r["count"] for r in scan.with_adaptive_time_bucket(df, ["id"], "ts_ms").groupBy("__tb").count().collect()]
-    assert len(sizes) >= 10 and max(sizes) <= 2 * scan.MIN_TARGET_ROWS + scan.SLOT_ROWS
+    assert len(sizes) >= 10 and max(sizes) <= scan.HOT_ROWS
 
 
 def test_an_expired_limit_raises(spark, tmp_path):
