@@ -75,10 +75,10 @@ def quarantined(checked: DataFrame) -> DataFrame:
 def parse_readings_lenient(records: DataFrame, payload_col: str = "payload", delimiter: str = COMMA) -> DataFrame:
     """Every record with each field typed or null, and ``valid`` when all three parse.
 
-    An empty payload has no fields here.
+    An empty payload is one empty field, so its id is an empty text; one of
+    delimiters only has no fields.
     """
-    payload = F.col(payload_col)
-    fields = F.when(payload == "", F.array().cast("array<string>")).otherwise(split_fields(payload, delimiter))
+    fields = split_fields(F.col(payload_col), delimiter)
     f1, f2, f3 = _field(fields, 0), _field(fields, 1), _field(fields, 2)
     ts = integer_text_to_long(f2)
     temp = decimal_text_to_double(F.trim(f3))

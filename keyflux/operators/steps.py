@@ -13,12 +13,20 @@ from typing import Callable
 
 
 class Steps:
-    """init() -> state; step(state, row) -> (state, rows); finish(key, state) -> rows (end of input)."""
+    """init() -> state; step(state, row) -> (state, rows); finish(key, state) -> rows (end of input).
 
-    def __init__(self, init: Callable, step: Callable, finish: Callable | None = None):
+    A step that waits for time to pass also has due(state) -> the time of its
+    timer or None, and expire(key, state) -> (state, rows) for when it fires.
+    A state without a due time has no timer, so a step cancels one by forgetting it.
+    """
+
+    def __init__(self, init: Callable, step: Callable, finish: Callable | None = None, due: Callable | None = None,
+                 expire: Callable | None = None):
         self.init = init
         self.step = step
         self.finish = finish
+        self.due = due or (lambda state: None)
+        self.expire = expire
 
 
 def jump(threshold: float = 10.0, key: str = "id", order_col: str = "seq", value: str = "temperature") -> Steps:
@@ -60,7 +68,24 @@ def rising(interval_ms: int = 15_000, as_of: int | None = None, key: str = "id",
             return [(k[0], deadline)]
         return []
 
-    return Steps(lambda: [None, None], step, finish)
+    def expire(k, state):
+        return [state[0], None], [(k, state[1])]
+
+    return Steps(lambda: [None, None], step, finish, due=lambda state: state[1], expire=expire)
+
+
+def row_frame(preceding: int = 2, key: str = "id", ts_col: str = "ts_ms", order_col: str = "seq",
+              value: str = "temperature") -> Steps:
+    """Per row, count and mean over it and up to ``preceding`` rows before it.
+    Emits ``(seq, key, ts_ms, cnt, mean)``; the mean leaves out nulls and is null without any value."""
+
+    def step(recent, row):
+        recent = [*recent, row[value]][-(preceding + 1):]
+        known = [v for v in recent if v is not None]
+        mean = sum(known) / len(known) if known else None
+        return recent, [(row[order_col], row[key], row[ts_col], len(recent), mean)]
+
+    return Steps(list, step)
 
 
 def expiring_buffer(threshold: float = 100, n: int = 3, ttl_ms: int = 10_000, inclusive: bool = True,

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from keyflux.functions import records
 from keyflux.functions.numbers import double_text
 from keyflux.operators.quality import utc_day
+from keyflux.plans.messages import topic_frame
 from keyflux.sources.tables import order_msgs, readings
 
 
@@ -69,6 +70,12 @@ def order_messages(spark: SparkSession, base_dir: str, part_no: int = 0) -> Data
     return o.select("order_id", F.col("order_id").cast("string").alias("msg_key"), F.lit(part_no).alias("part_no"),
                     records.json_object(id=F.col("order_id"), orderType=F.col("order_type")).alias("value"))
 
+
+def order_topic_frame(spark: SparkSession, base_dir: str, topic: str = "orders", part_no: int = 0) -> DataFrame:
+    """The order messages as the topic writer takes them: with their key, for the given partition."""
+    return topic_frame(order_messages(spark, base_dir, part_no), topic, F.col("msg_key"), F.col("part_no"))
+
+
 READINGS_INDEX_DOCUMENTS_SQL = """
 SELECT seq, id, CAST(temperature AS VARCHAR) AS temp, CAST(ts_ms AS VARCHAR) AS ts FROM readings
 """

@@ -132,9 +132,12 @@ def topic_csv_filter_etl(spark: SparkSession, base_dir: str, target: str = "sens
     return v.select(*KEY, F.concat(F.col("id"), F.lit(","), double_text("temperature")).alias("value"))
 
 
-def topic_frame(values: DataFrame, topic: str, key: Column | None = None) -> DataFrame:
-    """Messages of a job's ``value`` column for ``keyflux.sinks.kafka.write_batch`` or ``write_stream``."""
-    return kafka.messages(values, F.col("value"), key, topic)
+def topic_frame(values: DataFrame, topic: str, key: Column | None = None, partition: Column | None = None) -> DataFrame:
+    """Messages of a job's ``value`` column for ``keyflux.sinks.kafka.write_batch`` or ``write_stream``.
+
+    Without a ``partition`` the producer chooses one, by key if there is one.
+    """
+    return kafka.messages(values, F.col("value"), key, topic, partition)
 
 
 def topic_count_avg_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -215,7 +218,7 @@ PARSE_READINGS_LENIENT_SQL = _CSV_FIELDS + """
 SELECT topic, part_no, msg_offset, id, ts_ms, temperature,
        id IS NOT NULL AND ts_ms IS NOT NULL AND temperature IS NOT NULL AS valid
 FROM (SELECT topic, part_no, msg_offset,
-             CASE WHEN payload <> '' AND len(fl) >= 1 THEN fl[1] END AS id,
+             CASE WHEN len(fl) >= 1 THEN fl[1] END AS id,
              CASE WHEN regexp_full_match(fl[2], '-?[0-9]+') THEN TRY_CAST(fl[2] AS BIGINT) END AS ts_ms,
              CASE WHEN regexp_full_match(trim(fl[3], ' '), '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?')
                   THEN TRY_CAST(trim(fl[3], ' ') AS DOUBLE) END AS temperature

@@ -342,12 +342,37 @@ def jump_alert_stream(readings: DataFrame, threshold: float = 10.0) -> DataFrame
                           "id string, seq long, prev_temp double, temperature double")
 
 
-def rising_alert_stream(readings: DataFrame, interval_ms: int = 15_000) -> DataFrame:
-    """Rising alerts as later readings pass each deadline (rows ordered by time within a batch)."""
+def event_time_steps(readings: DataFrame, watermark_delay: str, steps, out_schema: str) -> DataFrame:
+    """Apply per-sensor steps in event-time order (see ``keyflux.operators.steps``).
+
+    A reading takes effect once the watermark has passed it.  Spark drops
+    readings that arrive behind the watermark, so ``watermark_delay`` must cover
+    the lateness of the input; results come that much later.
+    """
+    from keyflux.streaming.processors import EventTimeSteps
+
+    prepare(readings.sparkSession)
+    rows = (readings.select("id", "ts_ms", "seq", "temperature", F.timestamp_millis("ts_ms").alias("event_time"))
+            .withWatermark("event_time", watermark_delay))
+    out_cols = [f.strip().split(" ")[0] for f in out_schema.split(", ")]
+    return rows.groupBy("id").transformWithStateInPandas(
+        EventTimeSteps(steps, "id", "ts_ms", "seq", {"temperature": "double"}, out_cols), out_schema, "Append", "EventTime")
+
+
+def rising_alert_stream(readings: DataFrame, watermark_delay: str, interval_ms: int = 15_000) -> DataFrame:
+    """An alert when a temperature rose and did not fall for ``interval_ms``, also if the sensor then fell silent."""
+    from keyflux.operators import steps
+
+    return event_time_steps(readings.where(F.col("temperature").isNotNull()), watermark_delay, steps.rising(interval_ms),
+                            "id string, fire_ms long")
+
+
+def row_frame_stream(readings: DataFrame, watermark_delay: str, preceding: int = 2) -> DataFrame:
+    """Per reading, count and mean over it and up to ``preceding`` readings before it in event time."""
     from keyflux.operators import steps
 
-    base = readings.where(F.col("temperature").isNotNull()).select("id", "ts_ms", "seq", "temperature")
-    return stepped_stream(base, "id", ["ts_ms", "seq"], steps.rising(interval_ms), "id string, fire_ms long")
+    return event_time_steps(readings, watermark_delay, steps.row_frame(preceding),
+                            "seq long, id string, ts_ms long, cnt long, avg_temp double")
 
 
 def expiring_alert_stream(kv: DataFrame, threshold: float = 100, n: int = 3, ttl_ms: int = 10_000) -> DataFrame:

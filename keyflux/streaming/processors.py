@@ -209,3 +209,82 @@ class StepProcessor(StatefulProcessor):
 
     def close(self) -> None:
         pass
+
+
+class EventTimeSteps(StatefulProcessor):
+    """Run a per-row step function per key in event-time order, whatever order the rows arrive in.
+
+    Rows wait in state until the watermark has passed them; no earlier row can
+    follow then.  The key has one timer, for whichever comes first: its oldest
+    waiting row or the step's own due time.  So a due time is met also when the key
+    has fallen silent, and one that a later row cancelled never fires.  State holds
+    the rows of one watermark delay and what the step keeps.
+    """
+
+    def __init__(self, steps, key: str, ts_col: str, order_col: str, waiting: dict[str, str], out_cols: list[str]):
+        self.steps = steps
+        self.key = key
+        self.order = (ts_col, order_col)
+        self.waiting_types = {ts_col: "long", order_col: "long", **waiting}
+        self.out_cols = out_cols
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.waiting = handle.getListState("waiting", ", ".join(f"{c} {t}" for c, t in self.waiting_types.items()))
+        self.state = handle.getValueState("state", "json string")
+        self.wake = handle.getValueState("wake", "at long")
+
+    def _wake_at(self, at: int | None) -> None:
+        """Move the key's timer; no time, no timer."""
+        old = self.wake.get()[0] if self.wake.exists() else None
+        if at == old:
+            return
+        if old is not None:
+            self.handle.deleteTimer(old)
+        if at is None:
+            self.wake.clear()
+        else:
+            self.handle.registerTimer(at)
+            self.wake.update((at,))
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        first = self.wake.get()[0] if self.wake.exists() else None
+        for batch in rows:
+            plain = batch[list(self.waiting_types)].astype(object)
+            new = list(plain.where(plain.notna(), None).itertuples(index=False, name=None))
+            self.waiting.appendList(new)
+            first = min(r[0] for r in new) if first is None else min(first, *(r[0] for r in new))
+        self._wake_at(first)
+        yield pd.DataFrame([], columns=self.out_cols)
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        import json
+
+        now = timerValues.getCurrentWatermarkInMs()
+        held = sorted(self.waiting.get(), key=lambda r: r[:2]) if self.waiting.exists() else []
+        ready = [r for r in held if r[0] <= now]
+        state = json.loads(self.state.get()[0]) if self.state.exists() else self.steps.init()
+        out = []
+
+        def expire(until: int) -> None:
+            nonlocal state
+            while (due := self.steps.due(state)) is not None and due <= until:
+                state, emitted = self.steps.expire(key[0], state)
+                out.extend(emitted)
+
+        for row in ready:
+            expire(row[0])
+            state, emitted = self.steps.step(state, {self.key: key[0], **dict(zip(self.waiting_types, row))})
+            out.extend(emitted)
+        expire(now)
+        self.state.update((json.dumps(state),))
+        if ready:
+            self.waiting.clear()
+            if len(held) > len(ready):
+                self.waiting.put([tuple(r) for r in held[len(ready):]])
+        later = [t for t in (self.steps.due(state), *(r[0] for r in held[len(ready):][:1])) if t is not None]
+        self._wake_at(min(later, default=None))
+        yield pd.DataFrame(out, columns=self.out_cols)
+
+    def close(self) -> None:
+        pass

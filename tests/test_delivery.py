@@ -6,7 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from keyflux.operators import aggregates
+from keyflux.operators import aggregates, parsing
 from keyflux.operators.windows import tumble_count_avg
 from keyflux.plans import delivery, joins, messages, readings, state, windows
 from keyflux.sinks import console, files, jdbc
@@ -236,3 +236,17 @@ def test_topic_frames_carry_topic_key_and_value(spark, sf001):
     assert _rows(frame.select("value")) == _rows(text.select("value"))
     assert [tuple(r) for r in frame.select("key", "topic").distinct().collect()] == [(None, "sensor-text")]
     assert messages.topic_frame(text, "t", F.col("topic")).where("key IS NULL").count() == 0
+
+
+def test_order_frames_carry_the_chosen_partition(spark, sf001):
+    frame = delivery.order_topic_frame(spark, sf001, "orders", 3)
+    assert frame.columns == ["key", "value", "topic", "partition"]
+    assert [tuple(r) for r in frame.select("topic", "partition").distinct().collect()] == [("orders", 3)]
+    assert frame.where("value NOT LIKE concat('{\"id\":', key, '%')").count() == 0
+
+
+def test_an_empty_payload_is_one_empty_field(spark):
+    rows = [("",), (",,",), (None,), (" x ,5, 7.5 ,more",)]
+    got = parsing.parse_readings_lenient(spark.createDataFrame(rows, "payload string")).drop("payload")
+    want = [("", None, None, False), (None, None, None, False), (None, None, None, False), (" x ", 5, 7.5, True)]
+    assert [tuple(r) for r in got.collect()] == want

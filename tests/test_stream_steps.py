@@ -4,7 +4,10 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
+from keyflux.operators import alerts
+from keyflux.operators.windows import rows_frame_count_avg
 from keyflux.plans import state, windows
 from keyflux.streaming import jobs
 from tests.replay import write_replay_files
@@ -57,12 +60,28 @@ def test_expiring_alert_stream(spark, sources):
     assert got.count() > 0 and _rows(got) == _rows(want)
 
 
-def test_rising_alert_stream_fires_passed_deadlines(spark, sources):
-    got = _run(spark, jobs.rising_alert_stream(jobs.source(spark, sources["readings"], "readings")), "rising",
-               sources["root"])
-    batch = {tuple(r) for r in state.rising_alert(spark, sources["base"]).collect()}
-    streamed = {tuple(r) for r in got.collect()}
-    # A stream only fires a deadline once a later reading passes it; the batch form also
-    # fires deadlines pending at the end of input.  Rows arrive out of time order across
-    # batches, so the streamed alerts are those of the batch form up to ordering effects.
-    assert streamed and len(streamed & batch) >= 0.95 * len(streamed)
+@pytest.fixture(scope="module", params=[1, 3, 7])
+def cut_readings(request, spark, sources):
+    """Readings in so many micro-batches, then one far in the future, made up to move the watermark past all others."""
+    r = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "readings.parquet"))
+    folder = os.path.join(sources["root"], f"cut-{request.param}")
+    write_replay_files(r, folder, "seq", request.param)
+    end = spark.createDataFrame([(10**9, "~end", 4 * 10**12, 20.0, None)], r.schema)
+    end.coalesce(1).write.mode("append").parquet(folder)
+    return r, jobs.source(spark, folder, "readings"), request.param
+
+
+def test_rising_alert_stream_equals_the_batch(spark, sources, cut_readings):
+    r, stream, cuts = cut_readings
+    got = _run(spark, jobs.rising_alert_stream(stream, "400 hours"), f"rising{cuts}", sources["root"])
+    want = _rows(alerts.rising_alert(r, as_of=4 * 10**12))
+    last = {row["id"]: row["t"] for row in r.where("temperature IS NOT NULL").groupBy("id").agg(F.max("ts_ms").alias("t")).collect()}
+    assert any(fire > last[key] for key, fire in want)  # some sensors fell silent before their alert
+    assert _rows(got) == want
+
+
+def test_row_frame_stream_equals_the_batch(spark, sources, cut_readings):
+    r, stream, cuts = cut_readings
+    got = _run(spark, jobs.row_frame_stream(stream, "400 hours"), f"frames{cuts}", sources["root"])
+    cols = ["seq", "id", "ts_ms", "cnt", F.round("avg_temp", 9)]
+    assert _rows(got.where("id <> '~end'"), cols) == _rows(rows_frame_count_avg(r), cols)
