@@ -6,7 +6,7 @@ so the cross-bucket carry of every running aggregate is exercised.
 
 import pytest
 
-from keyflux.plans import delivery, insights, joins, messages, quality, readings, state, text, windows
+from keyflux.plans import controls, delivery, insights, joins, messages, quality, readings, state, text, windows
 from tests import sqlcheck
 
 PAIRS = [
@@ -91,6 +91,11 @@ PAIRS = [
     (insights.topic_partition_health, insights.TOPIC_PARTITION_HEALTH_SQL),
     (insights.sensor_rate_anomaly, insights.SENSOR_RATE_ANOMALY_SQL),
     (insights.control_effect_window, insights.CONTROL_EFFECT_WINDOW_SQL),
+    (controls.setpoint_reach_time, controls.SETPOINT_REACH_TIME_SQL),
+    (controls.door_open_episodes, controls.DOOR_OPEN_EPISODES_SQL),
+    (controls.fan_cycle_daily, controls.FAN_CYCLE_DAILY_SQL),
+    (controls.unusual_temperature, controls.UNUSUAL_TEMPERATURE_SQL),
+    (controls.sensor_status_board, controls.SENSOR_STATUS_BOARD_SQL),
 ]
 
 IDS = [f.__name__ for f, _ in PAIRS]
@@ -112,7 +117,7 @@ SCANNED = [(f, s) for f, s in PAIRS if f.__name__ in {
     "keyed_counter", "global_counter", "keyed_history", "count_window_avg", "count_window_tumbling",
     "over_rows_last_three", "session_window", "sensor_silence_gaps", "watermark_bounded", "watermark_ascending",
     "late_side_output", "allowed_lateness", "event_time_max_late", "coprocess_latest", "setpoint_deviation_hourly",
-    "rule_breach_episodes", "control_effect_window"}]
+    "rule_breach_episodes", "control_effect_window", "setpoint_reach_time", "door_open_episodes", "fan_cycle_daily"}]
 
 
 @pytest.mark.parametrize("job,sql", SCANNED, ids=[f.__name__ for f, _ in SCANNED])
