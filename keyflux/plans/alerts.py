@@ -11,7 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyflux.functions.records import json_object
 from keyflux.operators import alerts, joins, lateness
+from keyflux.operators.throttle import COOLDOWN_MS, throttle
+from keyflux.plans.joins import rule_breaches
+from keyflux.sinks import kafka
 from keyflux.sources.tables import alert_rules, readings
 
 ALERT_COLUMNS = ["alert_type", "id", "seq", "event_ms", "value", "detail"]
@@ -41,3 +45,14 @@ def alert_table(r: DataFrame, rules: DataFrame, jump_threshold: float = 10.0, ri
 def alert_fanout(spark: SparkSession, base_dir: str) -> DataFrame:
     r = readings(spark, base_dir).select("seq", "id", "ts_ms", "temperature")
     return alert_table(r, alert_rules(spark, base_dir))
+
+
+def throttled_alerts(spark: SparkSession, base_dir: str, cooldown_ms: int = COOLDOWN_MS) -> DataFrame:
+    """Rule breaches to publish: at most one per sensor and rule in each cooldown, with the number held back before it."""
+    return throttle(rule_breaches(spark, base_dir), ["id", "rule_id"], cooldown_ms)
+
+
+def throttled_alert_frame(spark: SparkSession, base_dir: str, topic: str, cooldown_ms: int = COOLDOWN_MS) -> DataFrame:
+    """The throttled alerts as JSON messages keyed by sensor, for ``keyflux.sinks.kafka.write_batch``."""
+    found = throttled_alerts(spark, base_dir, cooldown_ms)
+    return kafka.messages(found, json_object(**{c: F.col(c) for c in found.columns}), F.col("id"), topic)

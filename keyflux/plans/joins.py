@@ -44,6 +44,12 @@ WITH b AS (
 BROADCAST_RULES_SQL = _BREACHES + "SELECT seq, id, temperature, rule_id, severity FROM b"
 
 
+def rule_breaches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every breach of an active rule with the reading's time."""
+    r = readings(spark, base_dir).select("seq", "id", "ts_ms", "temperature")
+    return joins.apply_rules(r, alert_rules(spark, base_dir)).select("seq", "rule_id", "id", "ts_ms", "temperature", "severity")
+
+
 def rule_breach_window_counts(spark: SparkSession, base_dir: str, size_ms: int = HOUR_MS) -> DataFrame:
     r = readings(spark, base_dir).select("seq", "id", "ts_ms", "temperature")
     b = joins.apply_rules(r, alert_rules(spark, base_dir))
