@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 HOUR_MS = 3_600_000
 
 
-def median_of_counts(counts: Column) -> Column:
-    """Exact median of an array of (v, n): values and how often each occurs; a value may come more than once."""
-    total = F.aggregate(counts, F.lit(0).cast("bigint"), lambda seen, c: seen + c["n"])
+def median_of_counts(counts: Column, total: Column) -> Column:
+    """Exact median of an array of (v, n), values and how often each occurs, ``total`` times in all; a value may come more than once."""
     start = F.struct(F.lit(0).cast("bigint").alias("seen"), F.lit(None).cast("double").alias("low"), F.lit(None).cast("double").alias("high"))
 
     def passing(acc: Column, c: Column) -> Column:
@@ -41,6 +40,6 @@ def unusual_values(readings: DataFrame, threshold: float = 10.0, days: int = 7,
     lists = counts.groupBy(*slot).agg(F.collect_list(F.struct("v", "n")).alias("__counts"), F.sum("n").alias("__n"))
     before = Window.partitionBy(key, "__hour").orderBy("__day").rangeBetween(-days, -1)
     joined = lists.select(*slot, F.flatten(F.collect_list("__counts").over(before)).alias("__basis"), F.sum("__n").over(before).alias("basis"))
-    usual = joined.where(F.col("basis") > 0).select(*slot, median_of_counts(F.col("__basis")).alias("usual"), "basis")
+    usual = joined.where(F.col("basis") > 0).select(*slot, median_of_counts(F.col("__basis"), F.col("basis")).alias("usual"), "basis")
     found = rows.join(usual, on=slot).where(F.abs(F.col(value) - F.col("usual")) >= threshold)
     return found.select(*readings.columns, "usual", "basis")

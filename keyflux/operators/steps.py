@@ -74,6 +74,35 @@ def rising(interval_ms: int = 15_000, as_of: int | None = None, key: str = "id",
     return Steps(lambda: [None, None], step, finish, due=lambda state: state[1], expire=expire)
 
 
+def reading_alerts(jump_threshold: float = 10.0, rise_interval_ms: int = 15_000, late_ms: int = 60_000) -> Steps:
+    """Jumps, rises and late readings of one sensor, and every reading itself for what needs no state.
+    Emits ``(alert_type, id, seq, event_ms, value, detail)``; ``arrived_ms`` tells how late a reading was."""
+    jumps, rises = jump(jump_threshold), rising(rise_interval_ms)
+
+    def risen(fired):
+        return [("rising", key, None, at, None, f"no fall within {rise_interval_ms} ms") for key, at in fired]
+
+    def step(state, row):
+        last, rise = state
+        reading = (row["id"], row["seq"], row["ts_ms"], row["temperature"])
+        out = [("reading", *reading, None)]
+        late = row["arrived_ms"] - row["ts_ms"]
+        if late > late_ms:
+            out.append(("late", *reading, f"{late} ms after its time"))
+        if row["temperature"] is not None:
+            last, jumped = jumps.step(last, row)
+            out += [("jump", *reading, f"previous {before}") for _, _, before, _ in jumped]
+            rise, fired = rises.step(rise, row)
+            out += risen(fired)
+        return [last, rise], out
+
+    def expire(key, state):
+        rise, fired = rises.expire(key, state[1])
+        return [state[0], rise], risen(fired)
+
+    return Steps(lambda: [None, rises.init()], step, due=lambda state: rises.due(state[1]), expire=expire)
+
+
 def row_frame(preceding: int = 2, key: str = "id", ts_col: str = "ts_ms", order_col: str = "seq",
               value: str = "temperature") -> Steps:
     """Per row, count and mean over it and up to ``preceding`` rows before it.

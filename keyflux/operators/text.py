@@ -8,7 +8,7 @@ every occurrence.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyflux.functions.text import SPACE_OR_TAB, tokens
@@ -82,3 +82,24 @@ def heavy_words(words: DataFrame, time_col: str, share: float = 0.01, window: st
     joined = per_word.join(totals, on="__w")
     return joined.where(F.col("est_cnt") >= F.col("__total") * F.lit(share)).select(
         F.col("__w").alias("window_start"), word_col, "est_cnt")
+
+
+def daily_word_count(lines: DataFrame, time_col: str = "arrived_at") -> DataFrame:
+    """``cnt`` per UTC day and word; on a stream in update mode, the words that a batch changed."""
+    day = F.floor(F.unix_seconds(time_col) / 86_400).cast("int")
+    words = tokenize(lines.withColumn("day", day), keep=("day",))
+    return words.groupBy("day", "word").agg(F.count(F.lit(1)).alias("cnt"))
+
+
+def trending_words(daily: DataFrame, n: int = 10) -> DataFrame:
+    """Per day the ``n`` words whose count grew most since the day before, from ``daily_word_count``.
+
+    Each count is sent to its own day and the next one, so neighbouring days meet
+    in one aggregation.  Equal growth is ranked by the word.
+    """
+    own = daily.select("day", "word", "cnt", F.lit(0).cast("bigint").alias("prev_cnt"))
+    next_day = daily.select(F.col("day") + 1, "word", F.lit(0).cast("bigint"), "cnt")
+    both = own.union(next_day).groupBy("day", "word").agg(F.sum("cnt").alias("cnt"), F.sum("prev_cnt").alias("prev_cnt"))
+    growth = Window.partitionBy("day").orderBy(F.desc(F.col("cnt") - F.col("prev_cnt")), "word")
+    ranked = both.where(F.col("cnt") > F.col("prev_cnt")).withColumn("pos", F.row_number().over(growth))
+    return ranked.where(F.col("pos") <= n).select(F.date_from_unix_date("day").alias("day"), "pos", "word", "cnt", "prev_cnt")

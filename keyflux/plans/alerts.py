@@ -3,7 +3,7 @@
 Jump, rising and rule alerts and too-late rows share one schema:
 ``alert_type, id, seq, event_ms, value, detail``.  ``seq`` is the reading
 that raised the alert (null for timer alerts, which fire at ``event_ms``).
-The readings are read once and reused by every branch.
+The same alerts as one stream are in ``keyflux.streaming.jobs.alert_fanout_writer``.
 """
 
 from __future__ import annotations
@@ -21,6 +21,14 @@ from keyflux.sources.tables import alert_rules, readings
 ALERT_COLUMNS = ["alert_type", "id", "seq", "event_ms", "value", "detail"]
 
 
+def rule_alerts(r: DataFrame, rules: DataFrame) -> DataFrame:
+    """One alert per reading and rule that it breaches."""
+    return joins.apply_rules(r, rules).select(
+        F.lit("rule").alias("alert_type"), "id", "seq", F.col("ts_ms").alias("event_ms"),
+        F.col("temperature").alias("value"),
+        F.concat(F.lit("rule "), F.col("rule_id").cast("string"), F.lit(" "), F.col("severity")).alias("detail"))
+
+
 def alert_table(r: DataFrame, rules: DataFrame, jump_threshold: float = 10.0, rise_interval_ms: int = 15_000,
                 window_ms: int = 5000, delay_ms: int = 1000, grace_ms: int = 60_000) -> DataFrame:
     jumps = alerts.jump_alert(r, jump_threshold, keep=["ts_ms"]).select(
@@ -31,10 +39,7 @@ def alert_table(r: DataFrame, rules: DataFrame, jump_threshold: float = 10.0, ri
         F.lit("rising").alias("alert_type"), "id", F.lit(None).cast("bigint").alias("seq"),
         F.col("fire_ms").alias("event_ms"), F.lit(None).cast("double").alias("value"),
         F.lit(f"no fall within {rise_interval_ms} ms").alias("detail"))
-    breaches = joins.apply_rules(r, rules).select(
-        F.lit("rule").alias("alert_type"), "id", "seq", F.col("ts_ms").alias("event_ms"),
-        F.col("temperature").alias("value"),
-        F.concat(F.lit("rule "), F.col("rule_id").cast("string"), F.lit(" "), F.col("severity")).alias("detail"))
+    breaches = rule_alerts(r, rules)
     late = lateness.classify_lateness(r, window_ms, delay_ms, grace_ms).where(F.col("cls") == lateness.TOO_LATE).select(
         F.lit("late").alias("alert_type"), "id", "seq", F.col("ts_ms").alias("event_ms"),
         F.col("temperature").alias("value"), F.concat(F.lit("watermark "), F.col("wm").cast("string")).alias("detail"))

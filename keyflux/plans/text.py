@@ -111,3 +111,16 @@ WITH t AS (
   FROM member_lines)
 SELECT line_no, toks[1] AS id, toks[2] AS name, toks[3] AS dept FROM t WHERE len(toks) >= 3 AND toks[1] = '103'
 """
+
+
+def trending_words_daily(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
+    """The ten words of each day whose use grew most since the day before."""
+    return text.trending_words(text.daily_word_count(text_lines(spark, base_dir).select("line", "arrived_at")), n)
+
+
+TRENDING_WORDS_DAILY_SQL = _TOKENS + """,
+c AS (SELECT CAST(arrived_at AS DATE) AS day, word, count(*) AS cnt FROM w GROUP BY 1, 2),
+g AS (SELECT c.day, c.word, c.cnt, coalesce(p.cnt, 0) AS prev_cnt FROM c LEFT JOIN c p ON p.word = c.word AND p.day = c.day - 1),
+r AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY cnt - prev_cnt DESC, word) AS pos FROM g WHERE cnt > prev_cnt)
+SELECT day, pos, word, cnt, prev_cnt FROM r WHERE pos <= 10
+"""

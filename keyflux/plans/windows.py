@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflux.operators import lateness, windows
+from keyflux.operators import lateness, rollups, windows
 from keyflux.sources.tables import readings
 
 
@@ -249,3 +249,18 @@ SELECT id, window_start, vals, CAST(len(vals) AS INTEGER) AS n_vals, vals[1] AS
          list(DISTINCT temperature ORDER BY temperature) AS vals
   FROM readings WHERE temperature IS NOT NULL GROUP BY 1, 2)
 """
+
+
+def location_rollup_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hourly temperature figures for every site, hall, line and oven, and for the whole fleet."""
+    return rollups.by_location(rollups.sensor_windows(readings(spark, base_dir).select("id", "ts_ms", "temperature")))
+
+
+LOCATION_ROLLUP_HOURLY_SQL = """
+WITH p AS (SELECT seq, id, ts_ms, temperature, string_split(id, '/') AS parts FROM readings),
+l AS (SELECT *, unnest(list_distinct(list_concat([''], list_transform(range(1, len(parts)), lambda n: array_to_string(parts[1:n], '/'))))) AS location
+      FROM p)
+SELECT location, ts_ms - ((ts_ms % 3600000) + 3600000) % 3600000 AS window_start, count(DISTINCT id) AS sensors,
+       count(*) AS readings, avg(temperature) AS avg_temp, max(temperature) AS max_temp
+FROM l GROUP BY 1, 2
+"""

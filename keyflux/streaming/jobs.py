@@ -10,15 +10,17 @@ replayed batch changes nothing.
 
 from __future__ import annotations
 
+from datetime import timedelta
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflux.operators import joins, parsing
+from keyflux.operators import joins, parsing, status
 from keyflux.operators.quality import utc_day
 from keyflux.operators.text import tokenize
 from keyflux.operators.windows import with_window
+from keyflux.plans.alerts import rule_alerts
 from keyflux.plans.delivery import latest_per_key
 from keyflux.session import prepare
 from keyflux.sinks import files, jdbc, keyed
@@ -175,6 +177,28 @@ def count_avg_documents_writer(messages: DataFrame, index: str, client_factory,
     return agg.writeStream.outputMode("update").foreachBatch(batch).option("checkpointLocation", checkpoint)
 
 
+def status_board_writer(readings: DataFrame, controls: DataFrame, url: str, table: str, checkpoint: str,
+                        silent_ms: int = status.SILENT_MS, props: dict | None = None):
+    """Keep one status row per sensor in ``table``, as readings or control events arrive.
+
+    A batch writes the sensors that changed, then marks those as silent that were
+    last seen too long before the newest reading of all, so a sensor needs no
+    reading of its own to fall silent.  Facts are compared by event time: neither
+    the order of arrival nor a replayed batch changes the board.
+    """
+
+    def batch(df, _batch_id):
+        spark = df.sparkSession
+        jdbc.upsert(df.withColumn("silent", F.lit(False)), url, table, ["id"], props, column_types="id VARCHAR(512)")
+        newest = jdbc.read_table(spark, url, f"(SELECT max(last_seen) AS seen FROM {table}) newest", props).first()[0]
+        if newest is not None:
+            limit = newest - timedelta(milliseconds=silent_ms)
+            jdbc.execute(spark, url, [f"UPDATE {table} SET silent = TRUE WHERE last_seen < {{ts '{limit}'}}"], props)
+
+    latest = status.latest_facts(readings, controls)
+    return latest.writeStream.outputMode("update").foreachBatch(batch).option("checkpointLocation", checkpoint)
+
+
 def window_stats_writer(messages: DataFrame, url: str, table: str, checkpoint: str, quarantine_path: str,
                         size_ms: int = 10_000, props: dict | None = None):
     """Raw records to per-sensor window statistics upserted by ``(id, window_end)``.
@@ -210,6 +234,28 @@ def rules_writer(readings: DataFrame, rules_path: str, out_path: str, checkpoint
     return readings.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint)
 
 
+def changes_writer(totals: DataFrame, path: str, checkpoint: str):
+    """Keep the changed rows of a streaming aggregate in ``path``, a folder for each batch, which a replay writes anew.
+
+    ``latest_totals`` reads the current rows.  So late input corrects results that
+    were already delivered, for instance hourly windows (``rollups.sensor_windows``)
+    or daily word counts (``text.daily_word_count``).
+    """
+
+    def batch(df, batch_id):
+        df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch={batch_id}")
+
+    return totals.writeStream.outputMode("update").foreachBatch(batch).option("checkpointLocation", checkpoint)
+
+
+def latest_totals(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+    """The newest row of each key from the changes that ``changes_writer`` kept."""
+    log = spark.read.parquet(path)
+    rest = [c for c in log.columns if c not in (*keys, "batch")]
+    newest = log.groupBy(*keys).agg(F.max_by(F.struct(*rest), "batch").alias("row"))
+    return newest.select(*keys, "row.*")
+
+
 # Changelogs and joins --------------------------------------------------------
 
 def retract_changelog_stream(readings: DataFrame, key: str = "id", order_col: str = "seq",
@@ -342,9 +388,13 @@ def jump_alert_stream(readings: DataFrame, threshold: float = 10.0) -> DataFrame
                           "id string, seq long, prev_temp double, temperature double")
 
 
-def event_time_steps(readings: DataFrame, watermark_delay: str, steps, out_schema: str) -> DataFrame:
+def event_time_steps(readings: DataFrame, watermark_delay: str, steps, out_schema: str,
+                     columns: dict[str, str] | None = None) -> DataFrame:
     """Apply per-sensor steps in event-time order (see ``keyflux.operators.steps``).
 
+    Steps get the id, time and ``seq`` of a reading and ``columns``, by default its
+    temperature.
+
     A reading takes effect once the watermark has passed it.  Spark drops
     readings that arrive behind the watermark, so ``watermark_delay`` must cover
     the lateness of the input; results come that much later.
@@ -352,11 +402,12 @@ def event_time_steps(readings: DataFrame, watermark_delay: str, steps, out_schem
     from keyflux.streaming.processors import EventTimeSteps
 
     prepare(readings.sparkSession)
-    rows = (readings.select("id", "ts_ms", "seq", "temperature", F.timestamp_millis("ts_ms").alias("event_time"))
+    columns = columns or {"temperature": "double"}
+    rows = (readings.select("id", "ts_ms", "seq", *columns, F.timestamp_millis("ts_ms").alias("event_time"))
             .withWatermark("event_time", watermark_delay))
     out_cols = [f.strip().split(" ")[0] for f in out_schema.split(", ")]
     return rows.groupBy("id").transformWithStateInPandas(
-        EventTimeSteps(steps, "id", "ts_ms", "seq", {"temperature": "double"}, out_cols), out_schema, "Append", "EventTime")
+        EventTimeSteps(steps, "id", "ts_ms", "seq", columns, out_cols), out_schema, "Append", "EventTime")
 
 
 def rising_alert_stream(readings: DataFrame, watermark_delay: str, interval_ms: int = 15_000) -> DataFrame:
@@ -375,6 +426,34 @@ def row_frame_stream(readings: DataFrame, watermark_delay: str, preceding: int =
                             "seq long, id string, ts_ms long, cnt long, avg_temp double")
 
 
+def alert_fanout_writer(readings: DataFrame, rules_path: str, out_path: str, checkpoint: str, watermark_delay: str):
+    """One pass over the readings for all alerts: ``out_path/alerts`` gets jumps, rises and rule breaches, ``out_path/late`` late readings.
+
+    The state of jumps and rises is kept per sensor in one place.  Every
+    micro-batch has its own folder in both outputs, which a replay writes anew with
+    the same rows.  Rules are read again for each batch.
+    """
+    from keyflux.operators import steps
+
+    arrived = F.coalesce(F.unix_millis("arrived_at"), F.col("ts_ms"))
+    found = event_time_steps(
+        readings.withColumn("arrived_ms", arrived), watermark_delay, steps.reading_alerts(),
+        "alert_type string, id string, seq long, event_ms long, value double, detail string",
+        {"temperature": "double", "arrived_ms": "long"})
+
+    def batch(df, batch_id):
+        df = df.persist()
+        kind = F.col("alert_type")
+        seen = df.where(kind == "reading").select("id", "seq", F.col("event_ms").alias("ts_ms"), F.col("value").alias("temperature"))
+        breaches = rule_alerts(seen, df.sparkSession.read.parquet(rules_path))
+        outputs = {"alerts": df.where(kind.isin("jump", "rising")).unionByName(breaches), "late": df.where(kind == "late")}
+        for name, rows in outputs.items():
+            rows.write.mode("overwrite").parquet(f"{out_path.rstrip('/')}/{name}/batch={batch_id}")
+        df.unpersist()
+
+    return found.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint)
+
+
 def expiring_alert_stream(kv: DataFrame, threshold: float = 100, n: int = 3, ttl_ms: int = 10_000) -> DataFrame:
     from keyflux.operators import steps
 

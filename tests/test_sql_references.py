@@ -95,6 +95,8 @@ PAIRS = [
     (controls.door_open_episodes, controls.DOOR_OPEN_EPISODES_SQL),
     (controls.fan_cycle_daily, controls.FAN_CYCLE_DAILY_SQL),
     (controls.unusual_temperature, controls.UNUSUAL_TEMPERATURE_SQL),
+    (windows.location_rollup_hourly, windows.LOCATION_ROLLUP_HOURLY_SQL),
+    (text.trending_words_daily, text.TRENDING_WORDS_DAILY_SQL),
     (controls.sensor_status_board, controls.SENSOR_STATUS_BOARD_SQL),
 ]
 
