@@ -2,12 +2,13 @@
 
 One sees what a text says (three-byte sequences), the other what is known about
 the page: source, language, length and layout.  Both start from the labelled
-rows.  In each round, each labels the unlabelled documents it is surest of for the
-other's training.  Afterwards each view is calibrated on labelled rows that
-neither was trained on, and every document gets the mean of both log-odds.
+rows.  In each round both judge all unlabelled documents, and each labels those it
+is surest of for the other's training.  Afterwards each view is calibrated on
+labelled rows that neither was trained on, and every document gets the mean of both
+log-odds.
 
-Training uses a bounded sample, whose features alone come to the driver; every
-document is scored in full.
+Only the features of a bounded sample of labelled rows and of the documents chosen
+in the rounds come to the driver; every document is scored in full.
 """
 
 from __future__ import annotations
@@ -19,13 +20,13 @@ from operator import eq
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyflux.llm.text_features import DIMS, fit_softmax, text_vectors, with_bias
 from keyflux.sources.tables import read_table
 
-TRAINING_ROWS = 3000  # largest number of labelled rows, and of unlabelled ones, for training
+TRAINING_ROWS = 3000  # largest number of labelled rows for training
 ROUNDS, ADDED = 3, 100  # pseudo-labels per class and view in each round
 HASHED = 64
 PAGE_DIMS = HASHED + 10
@@ -86,63 +87,90 @@ def _calibrate(margin: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return max(0.0, float(at[0])), float(at[1])
 
 
-def co_train(views: tuple[np.ndarray, np.ndarray], labels: np.ndarray) -> QualityModel | None:
-    """A model from both views of all rows and their labels: 0, 1, or -1 for none.  None without both classes."""
-    known = np.flatnonzero(labels >= 0)
-    held_out = known[::4]
-    teach = np.setdiff1d(known, held_out)
-    if min(len(np.unique(labels[teach])), len(np.unique(labels[held_out]))) < 2:
-        return None
-    own = [labels.copy(), labels.copy()]
-    for view in own:
-        view[held_out] = -1
-    pool = np.flatnonzero(labels < 0)
+Views = tuple[np.ndarray, np.ndarray]
 
-    def fit() -> list[np.ndarray]:
-        return [fit_softmax(x[y >= 0], y[y >= 0], 2) for x, y in zip(views, own)]
 
-    for _ in range(ROUNDS):
-        weights = fit()
-        for view, other in ((0, 1), (1, 0)):
-            free = pool[own[other][pool] < 0]
-            margin = _margin(weights[view], views[view][free])
-            order = np.argsort(margin, kind="stable")
-            for label, rows in ((0, order[:ADDED]), (1, order[::-1][:ADDED])):
-                sure = rows[margin[rows] > 1] if label else rows[margin[rows] < -1]
-                own[other][free[sure]] = label
-    weights = fit()
-    scales = [_calibrate(_margin(w, x[held_out]), labels[held_out]) for w, x in zip(weights, views)]
-    return QualityModel(tuple(weights), tuple(scales))
+def _features(rows: DataFrame) -> tuple[pd.DataFrame, Views]:
+    """Rows (doc_id, text, lang, source, label) without their texts, and their features in both views."""
+
+    @F.pandas_udf("struct<text: binary, page: binary>")
+    def features(texts: pd.Series, langs: pd.Series, sources: pd.Series) -> pd.DataFrame:
+        both = text_vectors(texts), page_vectors(texts, langs, sources)
+        return pd.DataFrame({name: [row.tobytes() for row in x] for name, x in zip(("text", "page"), both)})
+
+    found = rows.select("doc_id", "label", features("text", "lang", "source").alias("x")).toPandas()
+    found = found.sort_values(["doc_id", "label"], kind="stable")
+    text, page = (np.frombuffer(b"".join(x[name] for x in found["x"]), np.float32) for name in ("text", "page"))
+    return found[["doc_id", "label"]], (text.reshape(-1, DIMS), page.reshape(-1, PAGE_DIMS))
+
+
+def _margins(weights: Views) -> Column:
+    """Array of both views' scores, above 0 for good documents."""
+
+    @F.pandas_udf("array<double>")
+    def score(texts: pd.Series, langs: pd.Series, sources: pd.Series) -> pd.Series:
+        found = []
+        for at in range(0, len(texts), ROWS_AT_ONCE):
+            own = [c[at : at + ROWS_AT_ONCE] for c in (texts, langs, sources)]
+            found += zip(_margin(weights[0], text_vectors(own[0])).tolist(), _margin(weights[1], page_vectors(*own)).tolist())
+        return pd.Series([list(both) for both in found], dtype=object)
+
+    return score("text", "lang", "source")
+
+
+def surest(docs: DataFrame, known: DataFrame, weights: Views, taken: tuple[list, list], added: int = ADDED) -> pd.DataFrame:
+    """``doc_id``, ``view`` and ``label`` of the documents that each view is surest of, ``added`` per view and label.
+
+    All documents without a label take part, but for those ``taken`` from a view
+    before.  Equal scores go by the id.
+    """
+    scored = docs.select("doc_id", _margins(weights).alias("margins"))
+    free = scored.join(known.select(F.col("doc_id").alias("known_id")).distinct(), F.col("doc_id") == F.col("known_id"), "left")
+    sides = free.filter("known_id IS NULL AND doc_id IS NOT NULL").select("doc_id", F.posexplode("margins").alias("view", "margin"))
+    for view, ids in enumerate(taken):
+        sides = sides.filter((F.col("view") != view) | ~F.col("doc_id").isin(ids)) if ids else sides
+    sure = sides.filter("abs(margin) > 1").withColumn("label", (F.col("margin") > 0).cast("int"))
+    order = Window.partitionBy("view", "label").orderBy(F.desc(F.abs("margin")), "doc_id")
+    return sure.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= added).select("doc_id", "view", "label").toPandas()
 
 
 def train_quality(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS) -> QualityModel | None:
-    """A model from ``docs`` (doc_id, text, lang, source) and ``labels`` (doc_id, quality 0 or 1).
+    """A model from ``docs`` (doc_id, text, lang, source) and ``labels`` (doc_id, quality 0 or 1); None without both labels.
 
-    At most ``training_rows`` labelled and as many other documents are used,
-    those with the lowest hashes of their ids.
+    At most ``training_rows`` labelled documents are used, those with the lowest
+    hashes of their ids.  Every unlabelled document with an id can be chosen in
+    every round.  Other columns may have any name.
     """
-    order = F.xxhash64(F.lit("training"), "doc_id")
+    docs = docs.select("doc_id", "text", "lang", "source")
     known = labels.filter("quality IN (0, 1) AND doc_id IS NOT NULL").select("doc_id", F.col("quality").cast("int").alias("label"))
-    others = docs.filter("doc_id IS NOT NULL").select("doc_id").join(known.select("doc_id"), "doc_id", "left_anti")
-    chosen = known.orderBy(order, "label").limit(training_rows).unionByName(
-        others.select("doc_id", F.lit(-1).alias("label")).orderBy(order).limit(training_rows)
-    )
 
-    @F.pandas_udf("struct<text: binary, page: binary>")
-    def features(texts: pd.Series, langs: pd.Series, sources: pd.Series) -> pd.DataFrame:
-        both = text_vectors(texts), page_vectors(texts, langs, sources)
-        return pd.DataFrame({name: [row.tobytes() for row in x] for name, x in zip(("text", "page"), both)})
+    def with_features(chosen: DataFrame) -> tuple[pd.DataFrame, Views]:
+        return _features(docs.join(F.broadcast(chosen.withColumnRenamed("doc_id", "own_id")), F.col("doc_id") == F.col("own_id")))
 
-    rows = (
-        docs.join(F.broadcast(chosen.withColumnRenamed("doc_id", "_chosen")), F.col("doc_id") == F.col("_chosen"))
-        .select("doc_id", "label", features("text", "lang", "source").alias("x"))
-        .toPandas()
-        .sort_values(["doc_id", "label"], kind="stable")
-    )
-    if rows.empty:
+    rows, x = with_features(known.orderBy(F.xxhash64(F.lit("training"), "doc_id"), "label").limit(training_rows))
+    y = rows["label"].to_numpy()
+    held_out = np.arange(len(y)) % 4 == 0
+    if min(len(np.unique(y[~held_out])), len(np.unique(y[held_out]))) < 2:
         return None
-    text, page = (np.frombuffer(b"".join(x[name] for x in rows["x"]), np.float32) for name in ("text", "page"))
-    return co_train((text.reshape(-1, DIMS), page.reshape(-1, PAGE_DIMS)), rows["label"].to_numpy())
+    taught = [[(x[view][~held_out], y[~held_out])] for view in (0, 1)]
+
+    def fit() -> Views:
+        return tuple(fit_softmax(np.concatenate([a for a, _ in own]), np.concatenate([b for _, b in own]), 2) for own in taught)
+
+    taken: tuple[list, list] = ([], [])
+    for _ in range(ROUNDS):
+        chosen = surest(docs, known, fit(), taken)
+        if chosen.empty:
+            break
+        for view, other in ((0, 1), (1, 0)):
+            own = chosen[chosen["view"] == view]
+            if len(own):
+                taken[view].extend(own["doc_id"].tolist())
+                new, features = with_features(docs.sparkSession.createDataFrame(own[["doc_id", "label"]]))
+                taught[other].append((features[other], new["label"].to_numpy()))
+    weights = fit()
+    scales = [_calibrate(_margin(w, own[held_out]), y[held_out]) for w, own in zip(weights, x)]
+    return QualityModel(weights, tuple(scales))
 
 
 def quality_scores(model: QualityModel | None) -> Column:

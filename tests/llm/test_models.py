@@ -22,6 +22,21 @@ def test_quality_on_labels_not_used_for_training(spark, sf01):
     assert judged[judged["quality"] == 1]["kept"].mean() > 0.98
 
 
+def test_every_unlabelled_document_can_be_chosen(spark, sf01):
+    """Rare pages, made up for the test, are chosen out of all documents, and a column named label is no hindrance."""
+    docs, labels = (spark.read.parquet(f"{sf01}/{t}.parquet") for t in ("documents", "labels"))
+    rare = spark.createDataFrame([(10**6 + i, f"zq zq {i} " * 9, "xx", "rare") for i in range(5)], "doc_id long, text string, lang string, source string")
+    both = docs.unionByName(rare, allowMissingColumns=True).withColumn("label", F.lit("own"))
+    text = np.zeros((quality.DIMS + 1, 2), np.float32)
+    text[:, 1] = 50 * np.r_[quality.text_vectors(["zq zq 1 zq zq 2 "])[0], -0.5]  # a view that is sure of the rare pages
+    page = np.zeros((quality.PAGE_DIMS + 1, 2), np.float32)
+    chosen = quality.surest(both, labels, (text, page), ([], []), added=5)
+    assert sorted(chosen[chosen["label"] == 1]["doc_id"]) == [10**6 + i for i in range(5)]
+    again = quality.surest(both, labels, (text, page), ([10**6], []), added=5)
+    assert 10**6 not in set(again["doc_id"])
+    assert quality.train_quality(both, labels) is not None
+
+
 def test_quality_of_odd_rows(spark, sf01):
     docs, labels = (spark.read.parquet(f"{sf01}/{t}.parquet") for t in ("documents", "labels"))
     model = quality.train_quality(docs, labels)
