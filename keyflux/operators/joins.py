@@ -14,6 +14,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,8 +48,8 @@ def _breach(temp, rule_min, rule_max):
 
 
 def apply_rules(readings: DataFrame, rules: DataFrame, key: str = "id", value: str = "temperature",
-                spread: int = 64) -> DataFrame:
-    """One row per (reading, breached rule): reading columns plus ``rule_id`` and ``severity``.
+                spread: int = 64, keep: Sequence[str] = ("severity",)) -> DataFrame:
+    """One row per (reading, breached rule): reading columns plus ``rule_id`` and the rule's columns in ``keep``.
 
     A rule applies when the key starts with its ``id_prefix`` (empty matches
     all); it is breached below ``min_temp`` or above ``max_temp``.
@@ -57,7 +59,7 @@ def apply_rules(readings: DataFrame, rules: DataFrame, key: str = "id", value: s
     each reading meets one of the copies, so no join key holds all readings.
     """
     active = rules.where(F.col("active") & F.col("id_prefix").isNotNull()).select(
-        "rule_id", F.col("id_prefix").alias("__prefix"), "min_temp", "max_temp", "severity")
+        "rule_id", F.col("id_prefix").alias("__prefix"), "min_temp", "max_temp", *keep)
     copies = F.when(F.col("__prefix") == "", F.sequence(F.lit(0), F.lit(spread - 1))).otherwise(F.array(F.lit(0)))
     active = active.withColumn("__copy", F.explode(copies))
     lengths = active.agg(F.collect_set(F.char_length("__prefix"))).scalar()

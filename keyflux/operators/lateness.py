@@ -13,7 +13,9 @@ Lateness is a property of the window, not of the row's own time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyflux.operators import scan
@@ -23,6 +25,8 @@ ON_TIME = "on_time"
 LATE_OK = "late_ok"
 TOO_LATE = "too_late"
 
+DELAY_BUCKET_MS = 1 << 16
+
 
 def max_earlier_time(df: DataFrame, ts_col: str = "ts_ms", order_col: str = "seq", name: str = "max_before",
                      bucket_width: int | None = None, initial_max: int | None = None) -> DataFrame:
@@ -98,3 +102,37 @@ def window_max_by_with_lateness(readings: DataFrame, window_ms: int = 5000, dela
                          F.col("best.v").alias(temp_col))
     late = classified.where(F.col("cls") == TOO_LATE)
     return result, late
+
+
+def delay_choice(readings: DataFrame, shares: Sequence[int], key: str = "id", ts_col: str = "ts_ms",
+                 order_col: str = "seq") -> DataFrame:
+    """For each wanted share (in thousandths): the smallest watermark delay that keeps it, and what that delay loses.
+
+    A delay keeps a row if its time is later than the largest earlier arrival's
+    minus the delay; the first row is always kept.  One grouping counts the rows by
+    the delay that they need and finds the delay that each key needs; at most one
+    row per millisecond of lateness is left for the running sums.
+    """
+    seen = max_earlier_time(readings.select(key, ts_col, order_col), ts_col, order_col, "__seen")
+    need = F.greatest(F.coalesce(F.col("__seen") - F.col(ts_col) + 1, F.lit(0)), F.lit(0)).cast("bigint")
+    rows = seen.select(key, need.alias("__need"), need.alias("__worst"))
+    sets = rows.groupingSets([["__need"], [key]], "__need", key).agg(
+        F.max("__worst").alias("delay"), F.count(F.lit(1)).alias("__n"), F.grouping(key).alias("__by_need"))
+    by_need = F.col("__by_need") == 1
+    needs = sets.groupBy("delay").agg(F.sum(F.when(by_need, F.col("__n")).otherwise(0)).alias("__rows"),
+                                      F.sum(F.when(by_need, 0).otherwise(1)).alias("__keys"))
+    kept = scan.running(needs, [], ["delay"], {"rows": scan.total("__rows"), "keys": scan.total("__keys")},
+                        bucket=scan.order_bucket("delay", DELAY_BUCKET_MS))
+    total = readings.agg(F.count(F.lit(1))).scalar()
+    enough = kept.withColumn("__total", total)
+    found = enough.agg(
+        F.max("rows").alias("all_rows"), F.max("keys").alias("all_keys"),
+        F.array(*[F.struct(F.lit(s).alias("share"), F.min(F.when(F.col("rows") * 1000 >= s * F.col("__total"), F.struct("delay", "rows", "keys"))).alias("at"))
+                  for s in shares]).alias("choices"))
+
+    def lost(every: str, part: str) -> Column:
+        return F.coalesce(F.col(every) - F.col(f"choice.at.{part}"), F.lit(0))
+
+    return found.select("*", F.explode("choices").alias("choice")).select(
+        "choice.share", F.coalesce("choice.at.delay", F.lit(0)).alias("delay_ms"),
+        lost("all_rows", "rows").alias("lost"), lost("all_keys", "keys").alias("lost_sensors"))

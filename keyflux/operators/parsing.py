@@ -22,6 +22,7 @@ NULL_PAYLOAD = "null payload"
 TOO_FEW_FIELDS = "fewer than 3 fields"
 BAD_TIMESTAMP = "field 2 is not an integer"
 BAD_TEMPERATURE = "field 3 is not a number"
+NOT_RECORD_TEXT = "not a reading in record text"
 
 
 def distinct_records(messages: DataFrame, key=RECORD_KEY) -> DataFrame:
@@ -91,6 +92,29 @@ def parse_readings_lenient(records: DataFrame, payload_col: str = "payload", del
     )
 
 
+RECORD_TEXT = r"(?s)^SensorReading\{id='(.*)', timestamp=([^,]*), temperature=([^,]*)\}\z"
+SECONDS_BELOW = 10**11  # smaller times are in epoch seconds, others in milliseconds
+
+
+def parse_mixed_readings(records: DataFrame, text_topic: str = "sensor-text") -> DataFrame:
+    """Every record with ``id, ts_ms, temperature`` and ``reason`` (null when valid), whatever its format and time unit.
+
+    Records of ``text_topic`` are in record-text form, all others are CSV, of which
+    the first three fields count.  The id is kept as it is.
+    """
+    payload, is_text = F.col("payload"), F.col("topic") == text_topic
+    text = F.when(payload.rlike(RECORD_TEXT), F.array(*[F.regexp_extract(payload, RECORD_TEXT, n) for n in (1, 2, 3)]))
+    csv = F.split(payload, COMMA, -1)
+    parts = records.withColumn("__f", F.when(is_text, text).otherwise(F.when(F.size(csv) >= 3, csv)))
+    time = integer_text_to_long(F.get("__f", F.lit(1)))
+    in_ms = F.when(time.between(1 - SECONDS_BELOW, SECONDS_BELOW - 1), time * 1000).otherwise(time)
+    value = decimal_text_to_double(F.trim(F.get("__f", F.lit(2))))
+    reason = (F.when(payload.isNull(), NULL_PAYLOAD).when(F.col("__f").isNull() & is_text, NOT_RECORD_TEXT)
+              .when(F.col("__f").isNull(), TOO_FEW_FIELDS).when(time.isNull(), BAD_TIMESTAMP).when(value.isNull(), BAD_TEMPERATURE))
+    return parts.select(*records.columns, F.get("__f", F.lit(0)).alias("id"), in_ms.alias("ts_ms"), value.alias("temperature"),
+                        reason.alias("reason"))
+
+
 def parse_members(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """``id name dept`` lines cut at single spaces; lines with < 3 tokens get a reason."""
     toks = split_fields(F.col(line_col), SPACE)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflux.operators import joins, parsing, status
+from keyflux.operators.history import state_intervals
 from keyflux.operators.quality import utc_day
 from keyflux.operators.text import tokenize
 from keyflux.operators.windows import with_window
@@ -256,6 +257,36 @@ def latest_totals(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     return newest.select(*keys, "row.*")
 
 
+def control_history_writer(controls: DataFrame, path: str, checkpoint: str, buckets: int = 256):
+    """Keep every sensor's state intervals in ``path`` while control events arrive, in any order.
+
+    Sensors are spread over ``buckets``.  Each batch adds its events to a log, then
+    writes the intervals of the buckets that it touched anew from the log, so a late
+    event corrects what was written before, and a replayed batch changes nothing.
+    ``read_control_history`` reads each bucket's newest version.
+    """
+    log, intervals = f"{path.rstrip('/')}/events", f"{path.rstrip('/')}/intervals"
+
+    def batch(df, batch_id):
+        spark = df.sparkSession
+        events = df.select("id", "ts_ms", "seq", "kind", "setpoint", F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int").alias("bucket"))
+        events.write.mode("overwrite").partitionBy("bucket").parquet(f"{log}/batch={batch_id}")
+        touched = [r["bucket"] for r in events.select("bucket").distinct().collect()]  # at most ``buckets`` numbers
+        if touched:
+            known = spark.read.parquet(log).where(F.col("bucket").isin(touched) & (F.col("batch") <= batch_id))
+            found = state_intervals(known).withColumn("bucket", F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int"))
+            found.write.mode("overwrite").partitionBy("bucket").parquet(f"{intervals}/batch={batch_id}")
+
+    return controls.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint)
+
+
+def read_control_history(spark: SparkSession, path: str) -> DataFrame:
+    """The current intervals that ``control_history_writer`` keeps in ``path``."""
+    versions = spark.read.parquet(f"{path.rstrip('/')}/intervals")
+    newest = versions.groupBy("bucket").agg(F.max("batch").alias("batch"))  # one row per bucket
+    return versions.join(F.broadcast(newest), ["bucket", "batch"]).drop("bucket", "batch")
+
+
 # Changelogs and joins --------------------------------------------------------
 
 def retract_changelog_stream(readings: DataFrame, key: str = "id", order_col: str = "seq",

@@ -6,7 +6,7 @@ so the cross-bucket carry of every running aggregate is exercised.
 
 import pytest
 
-from keyflux.plans import controls, delivery, insights, joins, messages, quality, readings, state, text, windows
+from keyflux.plans import controls, delivery, insights, joins, messages, quality, readings, reports, state, text, windows
 from tests import sqlcheck
 
 PAIRS = [
@@ -98,6 +98,11 @@ PAIRS = [
     (windows.location_rollup_hourly, windows.LOCATION_ROLLUP_HOURLY_SQL),
     (text.trending_words_daily, text.TRENDING_WORDS_DAILY_SQL),
     (controls.sensor_status_board, controls.SENSOR_STATUS_BOARD_SQL),
+    (reports.mixed_topics, reports.MIXED_TOPICS_SQL),
+    (reports.clean_readings, reports.CLEAN_READINGS_SQL),
+    (reports.time_above_limit_daily, reports.TIME_ABOVE_LIMIT_DAILY_SQL),
+    (reports.control_history, reports.CONTROL_HISTORY_SQL),
+    (reports.watermark_delay_choice, reports.WATERMARK_DELAY_CHOICE_SQL),
 ]
 
 IDS = [f.__name__ for f, _ in PAIRS]
@@ -119,7 +124,8 @@ SCANNED = [(f, s) for f, s in PAIRS if f.__name__ in {
     "keyed_counter", "global_counter", "keyed_history", "count_window_avg", "count_window_tumbling",
     "over_rows_last_three", "session_window", "sensor_silence_gaps", "watermark_bounded", "watermark_ascending",
     "late_side_output", "allowed_lateness", "event_time_max_late", "coprocess_latest", "setpoint_deviation_hourly",
-    "rule_breach_episodes", "control_effect_window", "setpoint_reach_time", "door_open_episodes", "fan_cycle_daily"}]
+    "rule_breach_episodes", "control_effect_window", "setpoint_reach_time", "door_open_episodes", "fan_cycle_daily",
+    "control_history", "watermark_delay_choice"}]
 
 
 @pytest.mark.parametrize("job,sql", SCANNED, ids=[f.__name__ for f, _ in SCANNED])
