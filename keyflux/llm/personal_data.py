@@ -1,18 +1,22 @@
 """Find e-mail and IP addresses, card and phone numbers in whole texts.
 
-Exact patterns find the common forms.  A character tagger, trained on spans of
-these shapes, adds forms that the patterns miss, such as a number with unusual
-separators.  It reads overlapping windows; each character takes its tag from the
+Exact patterns find the common forms.  A character tagger adds forms that they
+miss: a phone number without ``+``, an address with ``(at)`` or ``[dot]``, a card
+number with unusual separators.  It learns them from the corpus's own spans, set in
+their surroundings in such forms, and from dates, amounts and serial numbers in the
+same places, which are no personal data.  It reads overlapping windows; each character takes its tag from the
 window in which it stands farthest from an edge, and spans are read from the tags
 of the whole text.  An added span must pass the same checks of its digits as one
 that a pattern found, stand free of other letters and digits, and overlap no
 span of the patterns.
 
-Every such span holds a digit or an @, so windows without either need no tagging.
+Every such span holds a digit, an @ or an "at" in brackets, so windows without
+them need no tagging.
 """
 
 from __future__ import annotations
 
+import random
 import re
 from collections.abc import Iterator
 
@@ -31,7 +35,10 @@ WINDOWS_AT_ONCE = 4096
 
 LOCAL_PART = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-TELLING = re.compile(r"[0-9@]")
+TELLING = re.compile(r"[0-9@]|[\[(]at[\])]")
+HIDDEN_AT = re.compile(r" ?[\[(](?:at|@)[\])] ?| ?@ ?")
+HIDDEN_DOT = re.compile(r" ?[\[(](?:dot|\.)[\])] ?| \. ")
+VARIANTS = 24  # rewritten copies of each labelled span in training
 # No match of the address pattern can start inside a run of digits, so it is not tried there.
 SHAPES = {
     "ip": re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
@@ -60,6 +67,59 @@ def is_valid(kind: str, found: str) -> bool:
     return "@" in found[1:-1] and "." in found.partition("@")[2]
 
 
+def is_plausible(kind: str, found: str) -> bool:
+    """Whether a span in an unusual form is valid once its marks are undone; phones need ten digits and a mark among them."""
+    if kind == "phone":
+        return re.fullmatch(r"[0-9+(][0-9 ()./-]+[0-9]", found) is not None and not found.isdigit() and 10 <= len(_digits(found)) <= 15
+    if kind == "card":
+        return re.fullmatch(r"[0-9]([^0-9A-Za-z]{0,2}[0-9])+", found) is not None and is_valid(kind, found)
+    plain = HIDDEN_DOT.sub(".", HIDDEN_AT.sub("@", found))
+    if kind == "email":
+        return list(_emails(plain)) == [(0, len(plain))]
+    return is_valid(kind, plain)
+
+
+def unusual_form(kind: int, found: str, rng: random.Random) -> tuple[int, str]:
+    """A span's content in a form that the patterns miss, or something else with digits (kind -1) in its place."""
+
+    def digits(n: int) -> str:
+        return "".join(rng.choices("0123456789", k=n))
+
+    if rng.random() < 0.3:
+        day = f"{rng.randint(1990, 2030)}-{rng.randint(1, 12):02}-{rng.randint(1, 28):02}"
+        clock = f"{rng.randint(0, 23):02}:{digits(2)}:{digits(2)}"
+        amount = f"{rng.randint(1, 999)},{digits(3)}.{digits(2)}"
+        version = f"{rng.randint(0, 20)}.{rng.randint(0, 20)}.{rng.randint(0, 99)}"
+        return -1, rng.choice([day, f"{day} {clock}", clock, amount, version, digits(rng.randint(1, 12)), f"{digits(3)}-{digits(3)}", f"({day[:4]})"])
+    if kind == 0:
+        name, _, domain = found.partition("@")
+        name += rng.choice(["", digits(1), digits(2)])
+        domain = rng.choice(["", f"{name}.", f"post{digits(1)}."]) + domain
+        at = rng.choice([" (at) ", " [at] ", "(at)", "[at]", " @ "])
+        dot = rng.choice([" [dot] ", "[dot]", "(dot)", "[.]"]) if at != " @ " and rng.random() < 0.5 else "."
+        return kind, name + at + domain.replace(".", dot)
+    if kind == 1:
+        return kind, rng.choice(["[.]", "(.)", " . ", "[dot]"]).join(str(rng.randint(0, 255)) for _ in range(4))
+    if kind == 2:
+        own = digits(16)
+        return kind, rng.choice([".", "/", "_", " - ", ":"]).join(own[i : i + 4] for i in range(0, 16, 4))
+    area, first, last = digits(3), digits(3), digits(4)
+    return kind, rng.choice([f"({area}) {first}-{last}", f"{area}-{first}-{last}", f"{area}.{first}.{last}", f"{area} {first} {last}",
+                             f"001 {area} {first} {last}", f"0{area}/{first}{last}"])
+
+
+def _rewritten(text: str, tags: np.ndarray, spans: list[Span]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Windows around each span with something else in its place, and their tags."""
+    for kind, a, b in spans:
+        rng = random.Random(text[max(0, a - WINDOW) : b])
+        for _ in range(VARIANTS):
+            new, form = unusual_form(kind, text[a:b], rng)
+            start = max(0, a - rng.randint(0, WINDOW - 30))
+            x = character_classes(text[start:a] + form + text[b : b + WINDOW])
+            y = np.concatenate([tags[start:a], np.full(len(form), new + 1, np.uint8), tags[b : b + WINDOW]])
+            yield tuple(np.append(part, np.zeros(WINDOW, np.uint8))[:WINDOW] for part in (x, y))
+
+
 def _emails(text: str) -> Iterator[tuple[int, int]]:
     """As a search for a local part, an @ and a domain would find them, but in one pass from each @."""
     at, free = text.find("@"), 0
@@ -101,9 +161,10 @@ def _labelled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for text in batch["text"].dropna():
             if len(telling := _telling(text)):
                 tags = np.zeros(len(text), np.uint8)
-                for kind, a, b in sorted(pattern_spans(text, checked=False), key=lambda s: s[2] - s[1]):
-                    if kind != 2 or len(_digits(text[a:b])) > 12:
-                        tags[a:b] = kind + 1
+                shaped = [s for s in pattern_spans(text, checked=False) if s[0] != 2 or len(_digits(text[s[1] : s[2]])) > 12]
+                for kind, a, b in sorted(shaped, key=lambda s: s[2] - s[1]):
+                    tags[a:b] = kind + 1
+                rows += [(x.tobytes(), y.tobytes()) for x, y in _rewritten(text, tags, shaped)]
                 rows += [(x.tobytes(), y.tobytes()) for x, y in zip(windows(character_classes(text), telling)[1], windows(tags, telling)[1])]
         yield pd.DataFrame(rows, columns=["x", "y"])
 
@@ -150,10 +211,13 @@ def added_spans(text: str, known: list[Span], tagged: list[Span]) -> list[Span]:
     """Tagged spans that pass the checks, without white space and marks at their ends."""
     added = []
     for kind, a, b in tagged:
-        a += len(text[a:b]) - len(text[a:b].lstrip(" \n.,:;-/"))
+        a += len(text[a:b]) - len(text[a:b].lstrip(" \n.,:;-/)"))
+        if kind == 0 and HIDDEN_AT.match(text, a):  # only the part from the mark on was tagged: the name stands before it
+            before = text[max(0, a - WINDOW) : a]
+            a -= len(before) - len(before.rstrip(" ").rstrip(LOCAL_PART))
         b -= len(text[a:b]) - len(text[a:b].rstrip(" \n.,:;-/(+"))
         free = a < b and not text[a - 1 : a].isalnum() and not text[b : b + 1].isalnum()
-        if free and is_valid(KINDS[kind], text[a:b]) and all(b <= start or end <= a for _, start, end in known):
+        if free and is_plausible(KINDS[kind], text[a:b]) and all(b <= start or end <= a for _, start, end in known):
             added.append((kind, a, b))
     return added
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 import numpy as np
 
 HIDDEN = 12
-MARKS = "@.+-_%() \n:/,"
+MARKS = "@.+-_%()[] \n:/,"
 CLASSES = len(MARKS) + 6
 
 

@@ -122,6 +122,41 @@ def test_personal_data_in_made_up_texts(spark, sf01):
     assert personal_data.find_personal_data(nothing(spark)).count() == 0
 
 
+def test_tagger_finds_forms_that_the_patterns_miss(spark, sf01):
+    """Invented numbers and addresses in texts that training doesn't use; dates, amounts and serial numbers are left alone."""
+    docs, rng = spark.read.parquet(f"{sf01}/documents.parquet").where("length(text) > 300"), random.Random(5)
+    held_out = F.xxhash64("doc_id") % 3 == 0
+    tagger = personal_data.train_tagger(docs.where(~held_out))
+
+    def digits(n):
+        return "".join(rng.choices("0123456789", k=n))
+
+    def card(mark):
+        number = next(n for n in iter(lambda: "4" + digits(15), None) if personal_data.is_valid("card", n))
+        return mark.join(number[i : i + 4] for i in range(0, 16, 4))
+
+    forms = {
+        "phone": [lambda: f"({digits(3)}) {digits(3)}-{digits(4)}", lambda: f"{digits(3)}-{digits(3)}-{digits(4)}"],
+        "email": [lambda: f"ann{digits(2)} (at) mail{digits(1)}.example.com", lambda: f"j.roe[at]post{digits(1)}[dot]example[dot]org"],
+        "card": [lambda: card("."), lambda: card("/")],
+        "ip": [lambda: "[.]".join(str(rng.randint(0, 255)) for _ in range(4))],
+        None: [lambda: f"20{digits(2)}-0{rng.randint(1, 9)}-1{digits(1)} 1{digits(1)}:{digits(2)}", lambda: f"{digits(2)},{digits(3)}.{digits(2)}", lambda: digits(11)],
+    }
+    texts, want = [], []
+    for n, row in enumerate(docs.where(held_out).orderBy("doc_id").limit(300).collect()):
+        kind, at = list(forms)[n % 5], row["text"].find(" ", 100) + 1
+        form = rng.choice(forms[kind])()
+        texts.append(f"{row['text'][:at]}{form} {row['text'][at:]}")
+        want.append((kind, at, at + len(form)))
+    right = Counter()
+    for text, (kind, a, b), tagged in zip(texts, want, personal_data.tagged_spans(tagger, texts)):
+        known = personal_data.pattern_spans(text)
+        added = personal_data.added_spans(text, known, tagged)
+        right[kind] += (personal_data.KINDS.index(kind), a, b) in added if kind else not added
+    total = Counter(kind for kind, *_ in want)
+    assert all(right[kind] >= 0.9 * total[kind] for kind in forms), (right, total)
+
+
 URLS = [
     ("http://a.org/x", "a.org", "/x", "org/", "allow"),
     ("https://WWW.Example.org/es/1?q=/", "www.example.org", "/es/1", "example.org/es/", "block"),
@@ -155,7 +190,7 @@ def test_url_models_tell_held_out_urls_apart(spark):
 @pytest.mark.parametrize("common", [0, 500, url_filter.COMMON])
 def test_url_scores_equal_a_model_of_single_n_grams(spark, common):
     rng = random.Random(4)
-    texts = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz0123456789", k=30)) for _ in range(400)]  # made up
+    texts = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz0123456789", k=30 + 700 * (n % 100 == 7))) for n in range(400)]  # made up, some longer than one piece
     grams = {t: [p[e - n : e] for p in [f"\x02\x02\x02{t}\x03"] for e in range(4, len(p) + 1) for n in range(1, 5)] for t in texts}
     seen = [Counter(g for t in part for g in grams[t]) for part in (texts[:150], texts[150:300])]
     totals = [Counter() for _ in seen]
