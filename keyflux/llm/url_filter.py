@@ -42,6 +42,7 @@ COMMON = 1 << 18  # largest number of n-grams that scoring broadcasts
 SMOOTHING = 0.5
 ALPHABET = 64.0
 ACCEPTED_LOST = 0.05  # share of accepted held-out URLs that the threshold may reject
+PIECE = 256  # characters of a text that are cut into n-grams at once
 HELD_OUT = 4  # one accepted URL in so many calibrates the threshold
 
 
@@ -68,18 +69,17 @@ def longest_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -
 
 
 def _grams(rows: DataFrame, *keep: str) -> DataFrame:
-    """One row per n-gram of 1 to ORDER characters of ``_text``, ends marked."""
+    """One row per n-gram of 1 to ORDER characters of ``_text``, ends marked.
+
+    Texts are cut into overlapping pieces first, so that the work grows with their
+    length and not with its square.
+    """
     padded = F.concat(F.lit("\x02" * (ORDER - 1)), "_text", F.lit("\x03"))
-    return (
-        rows.select(*keep, padded.alias("_padded"))
-        .select(*keep, "_padded", F.explode(F.sequence(F.lit(ORDER), F.length("_padded"))).alias("_end"))
-        .select(
-            *keep,
-            F.explode(
-                F.array(*[F.substring("_padded", F.col("_end") - (n - 1), F.lit(n)) for n in range(1, ORDER + 1)])
-            ).alias("_gram"),
-        )
-    )
+    starts = F.sequence(F.lit(1), F.length("_text") + 1, F.lit(PIECE))
+    pieces = F.transform(starts, lambda s: F.substring(padded, s, F.lit(PIECE + ORDER - 1)))
+    ends = F.explode(F.sequence(F.lit(ORDER), F.length("_piece"))).alias("_end")
+    grams = F.array(*[F.substring("_piece", F.col("_end") - (n - 1), F.lit(n)) for n in range(1, ORDER + 1)])
+    return rows.select(*keep, F.explode(pieces).alias("_piece")).select(*keep, "_piece", ends).select(*keep, F.explode(grams).alias("_gram"))
 
 
 def train_ratios(labelled: DataFrame, common: int = COMMON) -> DataFrame:
@@ -118,7 +118,10 @@ def score_texts(texts: DataFrame, ratios: DataFrame) -> DataFrame:
     rows = texts.select("_text").distinct().withColumn("_digest", F.sha2("_text", 256))
     known = F.broadcast(ratios.filter("_common").select(F.col("_gram").alias("_known"), "_adds"))
     is_known = F.col("_gram") == F.col("_known")
-    frequent = _grams(rows, "_text", "_digest").join(known, is_known, "left").groupBy("_text", "_digest").agg(F.sum("_adds").alias("_adds"))
+    found = _grams(rows, "_digest").join(known, is_known).select("_digest", "_adds")
+    frequent = found.unionByName(rows, allowMissingColumns=True).groupBy("_digest").agg(  # each text itself comes once, not with every n-gram
+        F.max("_text").alias("_text"), F.sum("_adds").alias("_adds")
+    )
     others = (
         _grams(rows, "_digest")
         .join(known, is_known, "left_anti")
