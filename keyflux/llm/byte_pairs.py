@@ -234,6 +234,12 @@ def _lists(values: np.ndarray, counts: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), pa.array(values))
 
 
+def _numbered(rows: DataFrame, names: list[str]) -> DataFrame:
+    """These columns as ``c0``, ``c1`` and so on: mapInArrow takes no input column with a dot in its name."""
+    exact = ["`" + name.replace("`", "``") + "`" for name in names]
+    return rows.select(*[F.col(name).alias(f"c{i}") for i, name in enumerate(exact)])
+
+
 def _kept(docs: DataFrame, names: set[str]) -> list[T.StructField]:
     return [field for field in docs.schema.fields if field.name not in names]
 
@@ -252,16 +258,16 @@ def encode_texts(docs: DataFrame, rank_path: str, text_col: str = "text") -> Dat
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _loaded(rank_file)
         for batch in batches:
-            texts = [t or "" for t in batch.column(text_col).to_pylist()]
+            texts = [t or "" for t in batch.column(len(kept)).to_pylist()]
             for a, b in _slices(np.array([len(t) for t in texts]), BATCH_CHARS):
                 ids, ends, counts = vocabulary.encode(texts[a:b])
-                own = [batch.column(f.name).slice(a, b - a) for f in kept]
+                own = [batch.column(i).slice(a, b - a) for i in range(len(kept))]
                 yield pa.RecordBatch.from_arrays([*own, _lists(ids, counts), _lists(ends, counts)], names=names)
 
     whole = T.ArrayType(T.IntegerType())
     schema = T.StructType([*kept, T.StructField("token_ids", whole), T.StructField("token_ends", whole)])
     names = schema.names
-    return docs.select(*[f.name for f in kept], text_col).mapInArrow(encode, schema)
+    return _numbered(docs, [*[f.name for f in kept], text_col]).mapInArrow(encode, schema)
 
 
 def decode_tokens(encoded: DataFrame, rank_path: str) -> DataFrame:
@@ -269,22 +275,23 @@ def decode_tokens(encoded: DataFrame, rank_path: str) -> DataFrame:
     with open(rank_path, "rb") as file:
         rank_file = file.read()
     kept = _kept(encoded, {"decoded"})
+    ids_at, ends_at = ([f.name for f in kept].index(name) for name in ("token_ids", "token_ends"))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _loaded(rank_file)
         for batch in batches:
-            counts = np.diff(batch.column("token_ids").offsets.to_numpy())
+            counts = np.diff(batch.column(ids_at).offsets.to_numpy())
             for a, b in _slices(counts, BATCH_CHARS // 4):
                 part = batch.slice(a, b - a)
-                ids, ends = (part.column(c).flatten().to_numpy() for c in ("token_ids", "token_ends"))
+                ids, ends = (part.column(i).flatten().to_numpy() for i in (ids_at, ends_at))
                 data, sizes = vocabulary.decode(ids, ends, counts[a:b])
                 offsets = np.append(0, np.cumsum(sizes)).astype(np.int32)
                 texts = pa.BinaryArray.from_buffers(pa.binary(), b - a, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
-                yield pa.RecordBatch.from_arrays([*[part.column(f.name) for f in kept], texts], names=names)
+                yield pa.RecordBatch.from_arrays([*part.columns, texts], names=names)
 
     schema = T.StructType([*kept, T.StructField("decoded", T.BinaryType())])
     names = schema.names
-    return encoded.select(*[f.name for f in kept]).mapInArrow(decode, schema)
+    return _numbered(encoded, [f.name for f in kept]).mapInArrow(decode, schema)
 
 
 def tokenizer_file(folder: str | None = None) -> str:

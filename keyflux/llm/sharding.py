@@ -84,6 +84,11 @@ def deal_into_shards(rows: DataFrame, shards: int, seed: int = 0, bin_rows: int
     bins = [(shard, size) for shard, total in enumerate(sizes) for size in even_sizes(total, max(1, -(-total // bin_rows)))]
     matrix = communication_matrix(sources, [size for _, size in bins], seed)
 
+    spare = "_" * (1 + max(map(len, rows.columns), default=0))  # longer than any name of the input
+    bin_col, draw_col = f"{spare}bin", f"{spare}draw"
+
+    names = [*rows.columns, bin_col, draw_col]
+
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
         rng = np.random.default_rng([seed, part])
@@ -92,21 +97,22 @@ def deal_into_shards(rows: DataFrame, shards: int, seed: int = 0, bin_rows: int
         for batch in batches:
             n = batch.num_rows
             own = [pa.array(order[at : at + n]), pa.array(rng.integers(0, 1 << 62, n))]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *own], names=[*batch.schema.names, "_bin", "_draw"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, *own], names=names)
             at += n
 
-    added = [T.StructField("_bin", T.IntegerType()), T.StructField("_draw", T.LongType())]
-    dealt = rows.mapInArrow(deal, T.StructType([*rows.schema.fields, *added]))
+    added = [T.StructField(bin_col, T.IntegerType()), T.StructField(draw_col, T.LongType())]
+    numbered = rows.toDF(*[f"c{i}" for i in range(len(rows.columns))])  # mapInArrow takes no input column with a dot in its name
+    dealt = numbered.mapInArrow(deal, T.StructType([*rows.schema.fields, *added]))
     before, firsts = 0, []
     for i, (shard, size) in enumerate(bins):
         before = before if i and bins[i - 1][0] == shard else 0
         firsts.append(before)
         before += size
-    place = F.row_number().over(Window.partitionBy("_bin").orderBy("_draw"))
+    place = F.row_number().over(Window.partitionBy(bin_col).orderBy(draw_col))
     return dealt.select(
         *[F.col(f"`{c}`") for c in rows.columns],
-        F.get(F.lit([shard for shard, _ in bins]), F.col("_bin")).alias("shard"),
-        (F.get(F.lit(firsts), F.col("_bin")) + place - 1).cast("long").alias("slot"),
+        F.get(F.lit([shard for shard, _ in bins]), F.col(bin_col)).alias("shard"),
+        (F.get(F.lit(firsts), F.col(bin_col)) + place - 1).cast("long").alias("slot"),
     )
 
 

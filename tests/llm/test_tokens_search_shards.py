@@ -29,6 +29,8 @@ def test_tokens_equal_the_library(spark):
     want = [(i, library.encode_ordinary(t or ""), (t or "").encode()) for i, t in texts]
     assert sorted(got, key=repr) == sorted(want, key=repr)
     assert byte_pairs.decode_tokens(byte_pairs.encode_texts(nothing(spark), path), path).count() == 0
+    named = byte_pairs.encode_texts(documents(spark, texts).withColumn("a.b", F.lit(2)), path)
+    assert {r["a.b"] for r in byte_pairs.decode_tokens(named, path).collect()} == {2}
 
 
 def test_search_equals_brute_force(spark):
@@ -55,6 +57,8 @@ def test_shards_have_exact_sizes(spark, bin_rows):
     assert [len(s) for s in sizes] == sharding.even_sizes(len(TEXTS), 3)
     assert all(s == list(range(len(s))) for s in sizes)
     assert sharding.deal_into_shards(nothing(spark), 3).count() == 0
+    named = documents(spark).withColumns({"_bin": F.lit(1), "_draw": F.lit("x"), "a.b": F.lit(2)})
+    assert {(r["_bin"], r["_draw"], r["a.b"]) for r in sharding.deal_into_shards(named, 3).collect()} == {(1, "x", 2)}
 
 
 def test_row_counts_are_hypergeometric():
