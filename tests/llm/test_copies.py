@@ -125,3 +125,10 @@ def test_repeated_passages_equal_brute_force(spark):
     assert found.pop(None)[1] == 0
     assert found == want
     assert repeated_passages.drop_repeated(nothing(spark)).count() == 0
+
+
+def test_size_estimates_do_not_grow_with_a_chain(spark):
+    links = spark.range(2000).selectExpr("id AS a", "id + 1 AS b")
+    roots = connected_components(links)
+    assert roots._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 1 << 30
+    assert (roots.count(), roots.filter("root <> 0").count()) == (2001, 0)
