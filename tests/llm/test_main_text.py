@@ -67,3 +67,17 @@ def test_odd_pages(spark):
     texts = ["one two", "one two", "no address", "no number", "", "", ("long " * 200_000).strip()]
     assert got == {(r[0], r[1], t) for r, t in zip(rows, texts)}
     assert extract_main_text(spark.createDataFrame(rows, SCHEMA).filter(F.lit(False))).count() == 0
+
+
+def test_large_hosts_are_judged_as_a_whole(spark):
+    filler = "word " * 400
+    page = "<body><div>Walnut shelf number {0}{1}.</div><div>{2}</div><article>{3}</article></body>"
+    notes = {7: "Only two of the pages carry this very note.", 93: "Only two of the pages carry this very note."}
+    html = [page.format("x" * (i + 1), i, notes.get(i, f"Note {i}"), filler) for i in range(100)]
+    rows = [(i, "http://shop.example/p", h, None, None, None) for i, h in enumerate(html)]
+    pages = spark.createDataFrame(rows, SCHEMA)
+    want = dict(enumerate(main_texts(html)))
+    assert "very note" not in want[7] and "Note 8" in want[8]
+    for parts, part_bytes in ((1, 1 << 20), (7, 5000)):
+        got = extract_main_text(pages.repartition(parts), part_bytes=part_bytes).collect()
+        assert {r["page_id"]: r["text"] for r in got} == want
