@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyflux.operators import scan
@@ -140,22 +140,35 @@ def rows_frame_count_avg(readings: DataFrame, preceding: int = 2, key: str = "id
     """Per row, count and mean over the row and up to ``preceding`` rows before it in event-time order.
 
     The same as ``ROWS BETWEEN preceding PRECEDING AND CURRENT ROW`` over
-    ``(ts, seq)``, computed without putting a whole key into one task.
+    ``(ts, seq)``, computed without putting a whole hot key into one task: the
+    first rows of each of its buckets also get the last rows before the bucket.
+    Rows are shuffled once and never copied.
     """
     if bucket_ms:
-        numbered = number_rows(readings, [key], [ts_col, order_col], "n", bucket=scan.time_bucket(ts_col, bucket_ms))
+        cut = readings.withColumn("__tb", scan.time_bucket(ts_col, bucket_ms))
     else:
-        tb = scan.with_adaptive_time_bucket(readings, [key], ts_col)
-        numbered = number_rows(tb, [key], [ts_col, order_col], "n", bucket=F.col("__tb"))
-    spread = numbered.select(key, order_col, ts_col, temp_col, "n",
-                             F.explode(F.sequence(F.col("n"), F.col("n") + F.lit(preceding))).alias("m"))
-    g = spread.groupBy(key, "m").agg(
-        F.count(F.lit(1)).alias("cnt"),
-        F.avg(temp_col).alias("avg_temp"),
-        F.max(F.when(F.col("n") == F.col("m"), F.struct(F.col(order_col).alias("s"), F.col(ts_col).alias("t"))))
-        .alias("me"))
-    return g.where(F.col("me").isNotNull()).select(
-        F.col("me.s").alias(order_col), key, F.col("me.t").alias(ts_col), "cnt", "avg_temp")
+        cut = scan.with_adaptive_time_bucket(readings, [key], ts_col)
+    order = [ts_col, order_col]
+    own = Window.partitionBy(key, "__tb").orderBy(*order)
+    frame = own.rowsBetween(-preceding, 0)
+    inner = cut.select(
+        key, "__tb", *order, temp_col, F.row_number().over(own).alias("__place"), F.count(F.lit(1)).over(frame).alias("__rows"),
+        F.count(temp_col).over(frame).alias("__values"), F.sum(temp_col).over(frame).alias("__sum"),
+        F.lead(F.lit(1), preceding).over(own).isNull().alias("__last"))
+    across = Window.partitionBy(key).orderBy(*order)  # over ``preceding`` rows of each bucket of a hot key
+    ends = inner.where(F.col("__tb").isNotNull() & F.col("__last")).select(
+        key, "__tb", F.lag("__tb").over(across).alias("__former"),
+        F.collect_list(F.struct(F.col(temp_col).alias("t"))).over(across.rowsBetween(-max(1, preceding), -1)).alias("__before"))
+    carry = ends.where(F.col("__former") != F.col("__tb")).select(key, "__tb", "__before")
+    missing = F.greatest(F.lit(preceding + 1) - F.col("__place"), F.lit(0))
+    taken = F.when(F.col("__before").isNotNull(), F.least(missing, F.size("__before"))).otherwise(0)
+    temps = F.when(taken > 0, F.slice("__before", F.size("__before") - taken + 1, taken)["t"])
+    values = F.filter(F.coalesce(temps, F.array().cast("array<double>")), lambda t: t.isNotNull())
+    total = F.aggregate(values, F.lit(0.0), lambda done, t: done + t) + F.coalesce("__sum", F.lit(0.0))
+    count = F.col("__values") + F.size(values)
+    return inner.join(carry, on=[key, "__tb"], how="left").select(
+        order_col, key, ts_col, (F.col("__rows") + taken).cast("bigint").alias("cnt"),
+        F.when(count > 0, total / count).alias("avg_temp"))
 
 
 def sessions(readings: DataFrame, gap_ms: int = 60_000, key: str = "id", ts_col: str = "ts_ms",

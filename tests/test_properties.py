@@ -1,5 +1,8 @@
 """Random small inputs: distributed operators equal sequential models."""
 
+import random
+
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
@@ -115,3 +118,20 @@ def test_history_across_adaptive_buckets(spark, tiny_buckets):
             prior = [d[2] for d in data if d[1] == k and d[0] <= s]
             want = prior if max_len is None else prior[-max_len:]
             assert got[s] == (len(prior), want)
+
+
+@pytest.mark.parametrize("preceding", [0, 2, 5])
+def test_frames_cross_buckets_without_copied_rows(spark, preceding):
+    rng = random.Random(preceding)
+    rows = [(n, rng.choice("aab"), rng.randint(0, 300), rng.choice([None, 1.5, 2.0, 40.25])) for n in range(200)]
+    df = spark.createDataFrame(rows, "seq bigint, id string, ts_ms bigint, temperature double")
+    got = windows.rows_frame_count_avg(df, preceding, bucket_ms=5)  # many buckets hold fewer rows than a frame
+    want = []
+    for key in "ab":
+        own = sorted((r for r in rows if r[1] == key), key=lambda r: (r[2], r[0]))
+        for at, r in enumerate(own):
+            frame = own[max(0, at - preceding) : at + 1]
+            temps = [t for *_, t in frame if t is not None]
+            want.append((r[0], key, r[2], len(frame), sum(temps) / len(temps) if temps else None))
+    assert sorted(map(tuple, got.collect())) == sorted(want)
+    assert "explode" not in got._jdf.queryExecution().toString()
