@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 
 from keyflux.sources.tables import read_table
 
-BATCH_CHARS = 1 << 20  # characters that are classified together
+BATCH_CHARS = 1 << 18  # characters that are classified together; a worker holds about 100 bytes for each
 CACHED_PIECES = 1 << 18
 LANE = 256
 

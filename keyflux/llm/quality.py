@@ -14,12 +14,14 @@ in the rounds come to the driver; every document is scored in full.
 from __future__ import annotations
 
 import zlib
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import islice
 from operator import eq
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -34,7 +36,7 @@ LEAST_SCORE = 0.3  # below even odds, as losing a good document costs more than
 ROWS_AT_ONCE = 500
 
 
-def page_vectors(texts: pd.Series, langs: pd.Series, sources: pd.Series) -> np.ndarray:
+def page_vectors(texts: Sequence[str | None], langs: Sequence[str | None], sources: Sequence[str | None]) -> np.ndarray:
     """A row per page from its source, language, length and layout; repeated words count, which words they are doesn't."""
     out = np.zeros((len(texts), PAGE_DIMS), np.float32)
     for row, text, lang, source in zip(out, texts, langs, sources):
@@ -90,6 +92,13 @@ def _calibrate(margin: np.ndarray, y: np.ndarray) -> tuple[float, float]:
 Views = tuple[np.ndarray, np.ndarray]
 
 
+def _views(*columns: pa.Array) -> Iterator[Views]:
+    """Both views of a batch's texts, langs and sources, a few rows at once, so that a batch of long texts is not held twice."""
+    for at in range(0, len(columns[0]), ROWS_AT_ONCE):
+        own = [c.slice(at, ROWS_AT_ONCE).to_pylist() for c in columns]
+        yield text_vectors(own[0]), page_vectors(*own)
+
+
 def _features(rows: DataFrame) -> tuple[pd.DataFrame, Views]:
     """Rows (doc_id, text, lang, source, label) without their texts, and their features in both views."""
 
@@ -107,13 +116,12 @@ def _features(rows: DataFrame) -> tuple[pd.DataFrame, Views]:
 def _margins(weights: Views) -> Column:
     """Array of both views' scores, above 0 for good documents."""
 
-    @F.pandas_udf("array<double>")
-    def score(texts: pd.Series, langs: pd.Series, sources: pd.Series) -> pd.Series:
+    @F.arrow_udf("array<double>")
+    def score(texts: pa.Array, langs: pa.Array, sources: pa.Array) -> pa.Array:
         found = []
-        for at in range(0, len(texts), ROWS_AT_ONCE):
-            own = [c[at : at + ROWS_AT_ONCE] for c in (texts, langs, sources)]
-            found += zip(_margin(weights[0], text_vectors(own[0])).tolist(), _margin(weights[1], page_vectors(*own)).tolist())
-        return pd.Series([list(both) for both in found], dtype=object)
+        for views in _views(texts, langs, sources):
+            found += zip(*(_margin(w, x).tolist() for w, x in zip(weights, views)))
+        return pa.array(found, pa.list_(pa.float64()))
 
     return score("text", "lang", "source")
 
@@ -179,17 +187,15 @@ def quality_scores(model: QualityModel | None) -> Column:
     Without a model, for lack of labels, every score is 1.
     """
 
-    @F.pandas_udf("struct<text_score: double, page_score: double, score: double>")
-    def score(texts: pd.Series, langs: pd.Series, sources: pd.Series) -> pd.DataFrame:
-        parts = []
-        for at in range(0, len(texts), ROWS_AT_ONCE):
-            part = slice(at, at + ROWS_AT_ONCE)
-            if model:
-                odds = model.log_odds(0, text_vectors(texts[part])), model.log_odds(1, page_vectors(texts[part], langs[part], sources[part]))
-            else:
-                odds = (np.full(len(texts[part]), np.inf),) * 2
-            parts.append(np.stack([1 / (1 + np.exp(-np.clip(x, -500, 500))) for x in (*odds, (odds[0] + odds[1]) / 2)], axis=1))
-        return pd.DataFrame(np.concatenate(parts) if parts else np.zeros((0, 3)), columns=["text_score", "page_score", "score"])
+    @F.arrow_udf("struct<text_score: double, page_score: double, score: double>")
+    def score(texts: pa.Array, langs: pa.Array, sources: pa.Array) -> pa.Array:
+        odds = np.full((2, len(texts)), np.inf, np.float32)
+        if model:
+            for part, views in enumerate(_views(texts, langs, sources)):
+                for view, x in enumerate(views):
+                    odds[view, part * ROWS_AT_ONCE :][: len(x)] = model.log_odds(view, x)
+        scores = [1 / (1 + np.exp(-np.clip(x, -500, 500))) for x in (*odds, (odds[0] + odds[1]) / 2)]
+        return pa.StructArray.from_arrays([pa.array(x.astype(float)) for x in scores], ["text_score", "page_score", "score"])
 
     return score("text", "lang", "source")
 
