@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import numpy as np
 
-SHARD_STRINGS = 1000
+SHARD_STRINGS = 250
 STEP = 2  # characters a pass
 
 

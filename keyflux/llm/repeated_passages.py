@@ -18,7 +18,7 @@ with different ends have in common.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -33,9 +33,9 @@ RUN = 50  # bytes
 CORE = 26
 SIDE = (RUN - CORE) // 2  # every run has this many bytes on at least one side of its core
 BATCH_BYTES = 1 << 24  # whose equal pieces travel once
-CUT_BYTES = 1 << 19  # cut at once, to bound memory; a longer text is cut alone
+CUT_BYTES = 1 << 15  # cut at once, in the processor's cache; a longer text is cut alone
 BUCKET_BYTES = 1 << 22
-MERGED_PIECES = 4000  # merged at once, so that a merge works in the processor's cache; one anchor's may be more
+MERGED_PIECES = 500  # merged at once, so that a merge works in the processor's cache; one anchor's may be more
 PLACE_BITS = 32
 CODEC = pa.Codec("zstd", compression_level=6)
 
@@ -64,6 +64,24 @@ def _cores(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return low, sixteen
 
 
+def _lookup(known: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """A function that gives the places of those values that are in ``known``, which is sorted only once.
+
+    A table of lower bits turns most of the others away before the search.
+    """
+    known = np.sort(known)
+    bits = (1 << 20) - 1
+    seen = np.zeros(bits + 1, bool)
+    seen[known & bits] = True
+
+    def places(values: np.ndarray) -> np.ndarray:
+        maybe = np.flatnonzero(seen[values & bits])
+        values = values[maybe]
+        return maybe[known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values] if len(known) else maybe
+
+    return places
+
+
 def cut_pieces(data: np.ndarray, sizes: np.ndarray, anchors: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
     """Anchor hash (63 bits), text number, start and end of each piece of texts that stand one after the other in ``data``.
 
@@ -71,10 +89,11 @@ def cut_pieces(data: np.ndarray, sizes: np.ndarray, anchors: np.ndarray | None =
     """
     ends = np.cumsum(sizes)
     cuts = np.flatnonzero(np.diff(ends // CUT_BYTES, append=-1)) + 1
+    among = None if anchors is None else _lookup(anchors)
     found, text, begin = [], 0, 0
     for cut in cuts.tolist():
         anchor, number, start, end = _cut(data[begin : ends[cut - 1]], sizes[text:cut])
-        kept = slice(None) if anchors is None else np.isin(anchor.astype(np.int32), anchors)
+        kept = among(anchor.astype(np.int32)) if among else slice(None)
         found.append((anchor[kept], number[kept] + text, start[kept] + begin, end[kept] + begin))
         text, begin = cut, int(ends[cut - 1])
     return tuple(map(np.concatenate, zip(*found)))
@@ -198,7 +217,7 @@ def _pieces_of(buckets: int):
 
     def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for docs, data, sizes in _parts(b[b["anchors"].notna()] for b in batches):
-            yield work(docs["id"].to_numpy(np.int64), data, sizes, np.unique(np.concatenate(docs["anchors"].to_list())))
+            yield work(docs["id"].to_numpy(np.int64), data, sizes, np.concatenate(docs["anchors"].to_list()))
 
     def work(ids: np.ndarray, data: bytes, sizes: np.ndarray, anchors: np.ndarray) -> pd.DataFrame:
         anchor, text, start, end = cut_pieces(np.frombuffer(data, np.uint8), sizes, anchors)

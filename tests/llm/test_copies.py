@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import time
 
 import duckdb
 import numpy as np
@@ -127,6 +128,25 @@ def test_repeated_passages_equal_brute_force(spark):
     assert repeated_passages.drop_repeated(nothing(spark)).count() == 0
 
 
+def test_known_anchors_are_prepared_once_for_all_cuts():
+    rng = np.random.default_rng(3)
+    data, sizes = rng.integers(97, 123, 8_000_000, np.uint8), np.full(4000, 2000)
+    every = repeated_passages.cut_pieces(data, sizes)
+    low = every[0].astype(np.int32)
+    anchors = np.concatenate([low[::7], rng.integers(-(2**31), 2**31, 1_000_000).astype(np.int32)])
+
+    def seconds(*known):
+        began = time.process_time()
+        found = repeated_passages.cut_pieces(data, sizes, *known)
+        return time.process_time() - began, found
+
+    taken, found = seconds(anchors)
+    kept = np.isin(low, anchors)
+    assert all((a == b[kept]).all() for a, b in zip(found, every))
+    assert min(taken, seconds(anchors)[0]) < 3 * max(seconds()[0], seconds()[0])
+    assert not len(repeated_passages.cut_pieces(data, sizes, anchors[:0])[0])
+
+
 def test_size_estimates_do_not_grow_with_a_chain(spark):
     links = spark.range(2000).selectExpr("id AS a", "id + 1 AS b")
     roots = connected_components(links)
