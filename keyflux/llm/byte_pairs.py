@@ -24,6 +24,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -258,9 +259,9 @@ def encode_texts(docs: DataFrame, rank_path: str, text_col: str = "text") -> Dat
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _loaded(rank_file)
         for batch in batches:
-            texts = [t or "" for t in batch.column(len(kept)).to_pylist()]
-            for a, b in _slices(np.array([len(t) for t in texts]), BATCH_CHARS):
-                ids, ends, counts = vocabulary.encode(texts[a:b])
+            texts = batch.column(len(kept))
+            for a, b in _slices(pc.utf8_length(texts).fill_null(0).to_numpy(), BATCH_CHARS):
+                ids, ends, counts = vocabulary.encode([t or "" for t in texts.slice(a, b - a).to_pylist()])
                 own = [batch.column(i).slice(a, b - a) for i in range(len(kept))]
                 yield pa.RecordBatch.from_arrays([*own, _lists(ids, counts), _lists(ends, counts)], names=names)
 

@@ -174,7 +174,9 @@ def train_quality(docs: DataFrame, labels: DataFrame, training_rows: int = TRAIN
             own = chosen[chosen["view"] == view]
             if len(own):
                 taken[view].extend(own["doc_id"].tolist())
-                new, features = with_features(docs.sparkSession.createDataFrame(own[["doc_id", "label"]]))
+                # From an Arrow table, as rows from pandas would pass through Python workers that then stay.
+                own = pa.Table.from_pandas(own[["doc_id", "label"]], preserve_index=False)
+                new, features = with_features(docs.sparkSession.createDataFrame(own))
                 taught[other].append((features[other], new["label"].to_numpy()))
     weights = fit()
     scales = [_calibrate(_margin(w, own[held_out]), y[held_out]) for w, own in zip(weights, x)]

@@ -37,6 +37,22 @@ def test_every_unlabelled_document_can_be_chosen(spark, sf01):
     assert quality.train_quality(both, labels) is not None
 
 
+def test_chosen_documents_pass_through_no_python_rows(spark, sf01, monkeypatch):
+    docs, labels = (spark.read.parquet(f"{sf01}/{t}.parquet") for t in ("documents", "labels"))
+    given = []
+    parallelize = spark.sparkContext.parallelize
+    monkeypatch.setattr(spark.sparkContext, "parallelize", lambda *rows: given.append(rows) or parallelize(*rows))
+    monkeypatch.setattr(quality, "ROUNDS", 1)
+    arrow = "spark.sql.execution.arrow.pyspark.enabled"
+    before = spark.conf.get(arrow)
+    spark.conf.set(arrow, "false")
+    try:
+        assert quality.train_quality(docs, labels) is not None
+    finally:
+        spark.conf.set(arrow, before)
+    assert not given
+
+
 def test_quality_of_odd_rows(spark, sf01):
     docs, labels = (spark.read.parquet(f"{sf01}/{t}.parquet") for t in ("documents", "labels"))
     model = quality.train_quality(docs, labels)
