@@ -123,7 +123,15 @@ def _margins(weights: Views) -> Column:
             found += zip(*(_margin(w, x).tolist() for w, x in zip(weights, views)))
         return pa.array(found, pa.list_(pa.float64()))
 
-    return score("text", "lang", "source")
+    # Not deterministic for Spark, which would else score all texts once more to leave out empty arrays before it explodes them.
+    return score.asNondeterministic()("text", "lang", "source")
+
+
+def unlabelled_margins(docs: DataFrame, known: DataFrame, weights: Views) -> DataFrame:
+    """``doc_id``, ``view`` and ``margin``, a row per view of each document that has an id and no label; texts are scored once."""
+    scored = docs.filter("doc_id IS NOT NULL").select("doc_id", _margins(weights).alias("margins"))
+    free = scored.join(known.select(F.col("doc_id").alias("known_id")).distinct(), F.col("doc_id") == F.col("known_id"), "left")
+    return free.filter("known_id IS NULL").select("doc_id", F.posexplode("margins").alias("view", "margin"))
 
 
 def surest(docs: DataFrame, known: DataFrame, weights: Views, taken: tuple[list, list], added: int = ADDED) -> pd.DataFrame:
@@ -132,9 +140,7 @@ def surest(docs: DataFrame, known: DataFrame, weights: Views, taken: tuple[list,
     All documents without a label take part, but for those ``taken`` from a view
     before.  Equal scores go by the id.
     """
-    scored = docs.select("doc_id", _margins(weights).alias("margins"))
-    free = scored.join(known.select(F.col("doc_id").alias("known_id")).distinct(), F.col("doc_id") == F.col("known_id"), "left")
-    sides = free.filter("known_id IS NULL AND doc_id IS NOT NULL").select("doc_id", F.posexplode("margins").alias("view", "margin"))
+    sides = unlabelled_margins(docs, known, weights)
     for view, ids in enumerate(taken):
         sides = sides.filter((F.col("view") != view) | ~F.col("doc_id").isin(ids)) if ids else sides
     sure = sides.filter("abs(margin) > 1").withColumn("label", (F.col("margin") > 0).cast("int"))

@@ -53,6 +53,13 @@ def test_chosen_documents_pass_through_no_python_rows(spark, sf01, monkeypatch):
     assert not given
 
 
+def test_texts_are_scored_once(spark, sf01):
+    docs, labels = (spark.read.parquet(f"{sf01}/{t}.parquet") for t in ("documents", "labels"))
+    weights = tuple(np.zeros((dims + 1, 2), np.float32) for dims in (quality.DIMS, quality.PAGE_DIMS))
+    plan = quality.unlabelled_margins(docs, labels, weights)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_quality_of_odd_rows(spark, sf01):
     docs, labels = (spark.read.parquet(f"{sf01}/{t}.parquet") for t in ("documents", "labels"))
     model = quality.train_quality(docs, labels)
