Unusual temperatures (unusual_temperature_job): medians come from a window over value counts, with one shuffle less

Symptom: the job shuffled five times its input, and computing medians took most of its CPU time.
Evidence: counts were dealt by value, then by hour, then by hour of the day, to build lists whose medians were folded element by element, twice for each hour.
Fix: a window takes the exact median straight from the counts, and only values found unusual are joined with the readings, which no longer carry day and hour columns through the shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1095 -> 412 s, shuffle 3.74 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.78 GB, longest task 35 -> 11 s, peak JVM execution memory of a task 470 -> 436 MB; at 6 GB of input CPU 5689 -> 2539 s, shuffle 22.99 -> 17.99 GB, spill 0.00 -> 0.00 GB, read 4.67 -> 4.67 GB, longest task 52 -> 14 s, peak JVM execution memory of a task 503 -> 470 MB; with hot keys, at 1 GB of input CPU 1043 -> 579 s, shuffle 3.42 -> 2.69 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 33 -> 17 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -8,18 +8,9 @@ from pyspark.sql import functions as F
 HOUR_MS = 3_600_000
 
 
-def median_of_counts(counts: Column, total: Column) -> Column:
-    """Exact median of an array of (v, n), values and how often each occurs, ``total`` times in all; a value may come more than once."""
-    start = F.struct(F.lit(0).cast("bigint").alias("seen"), F.lit(None).cast("double").alias("low"), F.lit(None).cast("double").alias("high"))
-
-    def passing(acc: Column, c: Column) -> Column:
-        """The values at the two middle places (one place twice for an odd number), once they are passed."""
-        seen = acc["seen"] + c["n"]
-        low = F.coalesce(acc["low"], F.when(2 * seen >= total, c["v"]))
-        high = F.coalesce(acc["high"], F.when(2 * seen >= total + 1, c["v"]))
-        return F.struct(seen.alias("seen"), low.alias("low"), high.alias("high"))
-
-    return F.aggregate(F.array_sort(counts), start, passing, lambda acc: (acc["low"] + acc["high"]) / 2)
+def median_of_counts(value: Column, count: Column) -> Column:
+    """Aggregate: exact median of ``value``, each taken ``count`` times; a value may come more than once."""
+    return F.percentile(value, F.lit(0.5), count)
 
 
 def unusual_values(readings: DataFrame, threshold: float = 10.0, days: int = 7, key: str = "id", ts_col: str = "ts_ms",
@@ -28,18 +19,18 @@ def unusual_values(readings: DataFrame, threshold: float = 10.0, days: int = 7,
 
     ``basis`` is the number of those values; without any a row is left out.
 
-    Readings are reduced to one list of values and counts per key, hour and day;
-    a day's basis joins the lists of the days before it.  So the seven days that
-    overlapping spans share are copied as counts, never as readings, and no task
-    holds more than one hour of the day of one sensor.
+    Readings are reduced to counts per key, hour and value, and a window over the
+    counts gives each hour its median.  So the seven days that overlapping spans
+    share are read as counts, never as readings, and only values found unusual
+    are joined with the readings.
     """
     hour = F.floor(F.col(ts_col) / HOUR_MS)
-    rows = readings.where(F.col(value).isNotNull()).withColumn("__day", F.floor(hour / 24)).withColumn("__hour", F.pmod(hour, F.lit(24)))
-    slot = [key, "__hour", "__day"]
-    counts = rows.groupBy(*slot, F.col(value).alias("v")).agg(F.count(F.lit(1)).alias("n"))
-    lists = counts.groupBy(*slot).agg(F.collect_list(F.struct("v", "n")).alias("__counts"), F.sum("n").alias("__n"))
-    before = Window.partitionBy(key, "__hour").orderBy("__day").rangeBetween(-days, -1)
-    joined = lists.select(*slot, F.flatten(F.collect_list("__counts").over(before)).alias("__basis"), F.sum("__n").over(before).alias("basis"))
-    usual = joined.where(F.col("basis") > 0).select(*slot, median_of_counts(F.col("__basis"), F.col("basis")).alias("usual"), "basis")
-    found = rows.join(usual, on=slot).where(F.abs(F.col(value) - F.col("usual")) >= threshold)
-    return found.select(*readings.columns, "usual", "basis")
+    rows = readings.where(F.col(value).isNotNull())
+    counts = rows.groupBy(F.col(key).alias("__key"), hour.alias("__hour"), F.col(value).alias("__value")).agg(
+        F.count(F.lit(1)).alias("__n"))
+    before = Window.partitionBy("__key", F.pmod("__hour", F.lit(24))).orderBy("__hour").rangeBetween(-24 * days, -1)
+    usual = counts.select("__key", "__hour", "__value", median_of_counts(F.col("__value"), F.col("__n")).over(before).alias("usual"),
+                          F.sum("__n").over(before).alias("basis"))
+    unusual = usual.where(F.abs(F.col("__value") - F.col("usual")) >= threshold)
+    same = (F.col(key) == F.col("__key")) & (hour == F.col("__hour")) & (F.col(value) == F.col("__value"))
+    return rows.join(unusual, on=same).select(*readings.columns, "usual", "basis")
