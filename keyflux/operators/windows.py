Silence gaps (sensor_silence_gaps): only the first and last reading of each half hour are shuffled

Symptom: the job shuffled three times its input and read five times its input back from the shuffle.
Evidence: every distinct reading time went through the shuffle to size the buckets and again to be compared, though few times border a gap.
Fix: times are first reduced to the first and last of each window as long as the gap, inside which no gap fits; the reduction starts before the shuffle, so it grows with sensors and hours, not with readings.
Effect: at 1 GB of input CPU 804 -> 377 s, shuffle 2.10 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 403 -> 168 MB; at 6 GB of input CPU 3752 -> 1394 s, shuffle 13.22 -> 5.56 GB, spill 0.00 -> 0.00 GB, read 3.00 -> 3.00 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 537 -> 403 MB; with hot keys, at 1 GB of input CPU 911 -> 343 s, shuffle 2.08 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 17 -> 7 s, peak JVM execution memory of a task 403 -> 168 MB.

@@ -198,8 +198,14 @@ def sessions(readings: DataFrame, gap_ms: int = 60_000, key: str = "id", ts_col:
 
 def silence_gaps(readings: DataFrame, gap_ms: int = 1_800_000, key: str = "id", ts_col: str = "ts_ms",
                  bucket_ms: int | None = None) -> DataFrame:
-    """Neighbouring distinct event times a < b of a key with b - a > gap."""
-    times = readings.select(key, ts_col).distinct()
+    """Neighbouring distinct event times a < b of a key with b - a > gap.
+
+    No gap fits between times of one window of ``gap_ms + 1`` milliseconds, so only
+    the first and last time of each window are shuffled and compared.
+    """
+    ends = readings.groupBy(key, window_start(ts_col, max(gap_ms, 0) + 1).alias("__window")).agg(
+        F.array_distinct(F.array(F.min(ts_col), F.max(ts_col))).alias("__ends"))
+    times = ends.select(key, F.explode("__ends").alias(ts_col))
     if bucket_ms:
         bucket = scan.time_bucket(ts_col, bucket_ms)
     else:

@@ -1,6 +1,8 @@
 """Jobs over the readings move no more rows between tasks than their results need."""
 
-from keyflux.operators import baselines
+import pytest
+
+from keyflux.operators import baselines, scan, windows
 
 HOUR, DAY = 3_600_000, 86_400_000
 READINGS = "seq bigint, id string, ts_ms bigint, temperature double"
@@ -27,3 +29,23 @@ def test_unusual_values_count_odd_rows_as_before(spark):
 def test_unusual_values_shuffle_counts_twice_and_readings_once(spark):
     # Counts by value and by hour of the day, then readings and unusual values for the join.
     assert _exchanges(baselines.unusual_values(spark.createDataFrame([(1, "a", HOUR, 20.0)], READINGS))) <= 4
+
+
+@pytest.mark.parametrize("bucket_ms", [None, 7])
+@pytest.mark.parametrize("gap_ms", [-1, 0, 1, 4, 10])
+def test_silence_gaps_equal_neighbouring_times(spark, gap_ms, bucket_ms):
+    times = {"a": [-31, -20, -16, -15, -5, -4, 0, 5, 9, 10, 21, 22, 22, 33, 44], "b": [3], None: [0, 0, 40]}
+    rows = [(i, k, t, 1.0) for k, ts in times.items() for i, t in enumerate([*ts, None])]
+    got = windows.silence_gaps(spark.createDataFrame(rows, READINGS), gap_ms, bucket_ms=bucket_ms).collect()
+    pairs = [(k, a, b) for k, ts in times.items() for d in [sorted(set(ts))] for a, b in zip(d, d[1:])]
+    want = [(k, a, b, b - a) for k, a, b in pairs if b - a > gap_ms and (k or not bucket_ms)]
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, want))
+
+
+def test_silence_gaps_compare_two_times_a_window(spark, monkeypatch):
+    seen = []
+    running = scan.running
+    monkeypatch.setattr(scan, "running", lambda df, *a, **b: seen.append(df.count()) or running(df, *a, **b))
+    rows = [(i, "a", 1000 * i, 1.0) for i in range(7200)]  # two hours, a reading each second
+    assert windows.silence_gaps(spark.createDataFrame(rows, READINGS), HOUR // 2).count() == 0
+    assert seen[0] <= 2 * 4
