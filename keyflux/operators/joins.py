@@ -29,17 +29,19 @@ def interval_join(left: DataFrame, right: DataFrame, lower_ms: int = 60_000, upp
     """Inner join on ``key`` keeping ``left.ts - lower <= right.ts <= left.ts + upper``.
 
     Returns the left columns prefixed ``l_`` and the right ones ``r_``.
+
+    The time bucket is the first join key, so rows are sorted mostly by comparing
+    numbers; keys such as ``sensor_1`` and ``sensor_2`` start alike and compare slowly.
     """
     width = bucket_ms or max(lower_ms + upper_ms, 1)
-    l = left.select([F.col(c).alias(f"l_{c}") for c in left.columns]).withColumn(
-        "__b", F.floor(F.col(f"l_{left_ts}") / width).cast("bigint"))
+    l = left.select([F.col(c).alias(f"l_{c}") for c in left.columns])
     r = right.select([F.col(c).alias(f"r_{c}") for c in right.columns])
-    rt = F.col(f"r_{right_ts}")
+    lt, rt = F.col(f"l_{left_ts}"), F.col(f"r_{right_ts}")
     # A right row at t matches left rows with ts in [t - upper, t + lower].
     r = r.withColumn("__b", F.explode(F.sequence(F.floor((rt - F.lit(upper_ms)) / width).cast("bigint"),
                                                  F.floor((rt + F.lit(lower_ms)) / width).cast("bigint"))))
-    cond = [F.col(f"l_{key}") == F.col(f"r_{key}"), l["__b"] == r["__b"],
-            rt >= F.col(f"l_{left_ts}") - F.lit(lower_ms), rt <= F.col(f"l_{left_ts}") + F.lit(upper_ms)]
+    cond = [F.floor(lt / width).cast("bigint") == F.col("__b"), F.col(f"l_{key}") == F.col(f"r_{key}"),
+            rt >= lt - F.lit(lower_ms), rt <= lt + F.lit(upper_ms)]
     return l.join(r, on=cond, how="inner").drop("__b")
 
 

@@ -2,15 +2,18 @@
 
 import pytest
 
-from keyflux.operators import baselines, scan, windows
+from keyflux.operators import baselines, joins, scan, windows
 
 HOUR, DAY = 3_600_000, 86_400_000
 READINGS = "seq bigint, id string, ts_ms bigint, temperature double"
 
 
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString().splitlines()
+
+
 def _exchanges(df):
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    return sum("Exchange hashpartitioning" in line for line in plan.splitlines())
+    return sum("Exchange hashpartitioning" in line for line in _plan(df))
 
 
 def test_unusual_values_count_odd_rows_as_before(spark):
@@ -49,3 +52,22 @@ def test_silence_gaps_compare_two_times_a_window(spark, monkeypatch):
     rows = [(i, "a", 1000 * i, 1.0) for i in range(7200)]  # two hours, a reading each second
     assert windows.silence_gaps(spark.createDataFrame(rows, READINGS), HOUR // 2).count() == 0
     assert seen[0] <= 2 * 4
+
+
+def _events(spark, rows):
+    return spark.createDataFrame(rows, "seq bigint, id string, ts_ms bigint, kind string")
+
+
+def test_interval_join_keeps_bounds_and_repeats_and_leaves_nulls_out(spark):
+    readings = [(1, "a", 0, None), (2, "a", -5, 1.0), (2, "a", -5, 1.0), (3, "a", 7, 1.0), (4, None, 0, 1.0), (5, "a", None, 1.0), (6, "A", 0, 1.0)]
+    events = [(1, "a", -10, "x"), (2, "a", 3, "x"), (2, "a", 3, "x"), (3, None, 0, "x"), (4, "a", None, "x"), (5, "a", -11, None)]
+    got = joins.interval_join(spark.createDataFrame(readings, READINGS), _events(spark, events), 5, 3).collect()
+    want = [(r, e) for r in readings for e in events
+            if None not in (r[1], r[2], e[1], e[2]) and r[1] == e[1] and r[2] - 5 <= e[2] <= r[2] + 3]
+    assert sorted(map(str, map(tuple, got))) == sorted(str((*r, *e)) for r, e in want) and len(want) == 6
+
+
+def test_interval_join_sorts_by_time_bucket_before_key(spark):
+    joined = joins.interval_join(spark.createDataFrame([(1, "a", 0, 1.0)], READINGS), _events(spark, [(1, "a", 0, "x")]))
+    sorts = [line.partition("Sort [")[2] for line in _plan(joined) if "Sort [" in line]
+    assert len(sorts) == 2 and not any(s.startswith(("l_id", "r_id")) for s in sorts)
