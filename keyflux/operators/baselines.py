Unusual temperatures (unusual_temperature_job): readings are joined by hour, not by value

Symptom: almost half of what the job shuffles is readings on their way to the join with their medians.
Evidence: dealing readings by value mixed the rows of a sensor's hour, so they compressed worse, and the join sorted them by sensor id first, whose texts start alike and compare slowly.
Fix: hours with an unusual value are joined by hour and sensor, in this order, and the difference is checked on the readings.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1095 -> 412 s, shuffle 3.74 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.78 GB, longest task 35 -> 11 s, peak JVM execution memory of a task 470 -> 436 MB; at 6 GB of input CPU 5689 -> 2539 s, shuffle 22.99 -> 17.99 GB, spill 0.00 -> 0.00 GB, read 4.67 -> 4.67 GB, longest task 52 -> 14 s, peak JVM execution memory of a task 503 -> 470 MB; with hot keys, at 1 GB of input CPU 1043 -> 579 s, shuffle 3.42 -> 2.69 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 33 -> 17 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -21,16 +21,17 @@ def unusual_values(readings: DataFrame, threshold: float = 10.0, days: int = 7,
 
     Readings are reduced to counts per key, hour and value, and a window over the
     counts gives each hour its median.  So the seven days that overlapping spans
-    share are read as counts, never as readings, and only values found unusual
-    are joined with the readings.
+    share are read as counts, never as readings, and only hours with an unusual
+    value are joined with the readings.
     """
     hour = F.floor(F.col(ts_col) / HOUR_MS)
     rows = readings.where(F.col(value).isNotNull())
     counts = rows.groupBy(F.col(key).alias("__key"), hour.alias("__hour"), F.col(value).alias("__value")).agg(
-        F.count(F.lit(1)).alias("__n"))
-    before = Window.partitionBy("__key", F.pmod("__hour", F.lit(24))).orderBy("__hour").rangeBetween(-24 * days, -1)
-    usual = counts.select("__key", "__hour", "__value", median_of_counts(F.col("__value"), F.col("__n")).over(before).alias("usual"),
-                          F.sum("__n").over(before).alias("basis"))
-    unusual = usual.where(F.abs(F.col("__value") - F.col("usual")) >= threshold)
-    same = (F.col(key) == F.col("__key")) & (hour == F.col("__hour")) & (F.col(value) == F.col("__value"))
-    return rows.join(unusual, on=same).select(*readings.columns, "usual", "basis")
+        F.count(F.lit(1)).alias("__n")).withColumn("__hour_of_day", F.pmod("__hour", F.lit(24)))
+    before = Window.partitionBy("__key", "__hour_of_day").orderBy("__hour").rangeBetween(-24 * days, -1)
+    usual = counts.select("__key", "__hour_of_day", "__hour", "__value", F.sum("__n").over(before).alias("basis"),
+                          median_of_counts(F.col("__value"), F.col("__n")).over(before).alias("usual"))
+    hours = usual.where(F.abs(F.col("__value") - F.col("usual")) >= threshold).drop("__value").distinct()
+    found = rows.join(hours, on=(hour == F.col("__hour")) & (F.col(key) == F.col("__key"))).where(
+        F.abs(F.col(value) - F.col("usual")) >= threshold)
+    return found.select(*readings.columns, "usual", "basis")

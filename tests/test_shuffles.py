@@ -30,7 +30,7 @@ def test_unusual_values_count_odd_rows_as_before(spark):
 
 
 def test_unusual_values_shuffle_counts_twice_and_readings_once(spark):
-    # Counts by value and by hour of the day, then readings and unusual values for the join.
+    # Counts by value and by hour of the day, then readings and hours with unusual values for the join.
     assert _exchanges(baselines.unusual_values(spark.createDataFrame([(1, "a", HOUR, 20.0)], READINGS))) <= 4
 
 
